@@ -108,12 +108,15 @@ def _date_invalid(c: str, as_of: Column) -> Column:
     return F.coalesce((F.col(c) > as_of) | (F.year(c) < MIN_VALID_YEAR), F.lit(False))
 
 
+def invalid_order_date_rows(orders: DataFrame, as_of: dt.datetime | str | None = None) -> DataFrame:
+    """Whole header rows whose order or ship date lies after ``as_of`` or before 2000."""
+    t = _as_of(as_of)
+    return orders.where(_date_invalid("order_date", t) | _date_invalid("ship_date", t))
+
+
 def invalid_order_dates(orders: DataFrame, as_of: dt.datetime | str | None = None) -> DataFrame:
     """Orders whose order or ship date lies after ``as_of`` or before the year 2000."""
-    t = _as_of(as_of)
-    return orders.where(_date_invalid("order_date", t) | _date_invalid("ship_date", t)).select(
-        "sales_order_id", "order_date", "ship_date"
-    )
+    return invalid_order_date_rows(orders, as_of).select("sales_order_id", "order_date", "ship_date")
 
 
 def invalid_order_dates_sql(as_of: str) -> str:
@@ -356,10 +359,14 @@ WHERE h.freight IS NULL OR h.freight < 0 OR h.tax_amt IS NULL OR h.tax_amt < 0
 """
 
 
+def invalid_product_price_rows(product: DataFrame) -> DataFrame:
+    """Whole product rows whose list price is NULL or below standard cost."""
+    return product.where(F.col("list_price").isNull() | (F.col("list_price") < F.col("standard_cost")))
+
+
 def invalid_product_prices(product: DataFrame) -> DataFrame:
     """Products whose list price is NULL or below standard cost (equal is valid)."""
-    bad = F.col("list_price").isNull() | (F.col("list_price") < F.col("standard_cost"))
-    return product.where(bad).select("product_id", "name", "standard_cost", "list_price")
+    return invalid_product_price_rows(product).select("product_id", "name", "standard_cost", "list_price")
 
 
 INVALID_PRODUCT_PRICES_SQL = """
@@ -428,18 +435,20 @@ FROM sales_customer c
 """
 
 
-def orphan_customers(customer: DataFrame, person: DataFrame, store: DataFrame) -> DataFrame:
-    """Customers whose person_id matches no person and whose store_id matches no store."""
+def orphan_customer_rows(customer: DataFrame, person: DataFrame, store: DataFrame) -> DataFrame:
+    """Whole customer rows whose person_id matches no person and store_id no store."""
     persons = person.select(F.col("business_entity_id").alias("person_id"))
     stores = store.select(F.col("business_entity_id").alias("store_id"))
-    return (
-        customer.select("customer_id", "person_id", "store_id")
-        .join(persons, "person_id", "left_anti")
-        .join(stores, "store_id", "left_anti")
-        .select("customer_id")
+    return customer.join(persons, "person_id", "left_anti").join(stores, "store_id", "left_anti").select(
+        *customer.columns
     )
 
 
+def orphan_customers(customer: DataFrame, person: DataFrame, store: DataFrame) -> DataFrame:
+    """Customers whose person_id matches no person and whose store_id matches no store."""
+    return orphan_customer_rows(customer, person, store).select("customer_id")
+
+
 ORPHAN_CUSTOMERS_SQL = """
 SELECT customer_id FROM sales_customer c
 WHERE NOT EXISTS (SELECT 1 FROM person p WHERE p.business_entity_id = c.person_id)

@@ -8,11 +8,16 @@ default to the latest order date compute it from the header.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import cleaning, customers, findings, products, sales, supply
 from orderlens.operators.cleaning import AUDIT_AS_OF
+from orderlens.plans import audit, load, publish
+from orderlens.session import output_root
 from orderlens.sources import SalesTables
+from orderlens.streaming import order_lines, territory_day
 
 
 def yoy_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -278,3 +283,72 @@ def approx_order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
 def order_total_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = SalesTables(spark, tables_dir)
     return sales.order_total_reconciliation(t.orders, t.lines)
+
+
+# Jobs that write tables. Outputs go under the session's output root (``orderlens.output.dir``,
+# else a folder in the shared checkpoint folder), one folder per job and extract folder.
+
+
+def _job_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
+    digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{output_root(spark)}/{job}/{digest}"
+
+
+def load_raw_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load.load_raw_tables(spark, tables_dir, _job_dir(spark, "load_raw_tables", tables_dir))
+
+
+def order_line_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = SalesTables(spark, tables_dir)
+    return order_lines.merge_lines(spark, t.lines, _job_dir(spark, "order_line_current", tables_dir))
+
+
+def data_quality_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = _job_dir(spark, "data_quality_audit", tables_dir)
+    return audit.data_quality_audit(spark, tables_dir, out, AUDIT_AS_OF)
+
+
+def order_header_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = _job_dir(spark, "order_header_quarantine", tables_dir)
+    return audit.order_header_quarantine(spark, tables_dir, out, AUDIT_AS_OF)
+
+
+def publish_cleaned_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return publish.publish_cleaned_views(spark, tables_dir, _job_dir(spark, "publish_cleaned_views", tables_dir))
+
+
+def cleaned_sales_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = _job_dir(spark, "cleaned_sales_fact", tables_dir)
+    return publish.write_cleaned_sales_fact(spark, tables_dir, out, AUDIT_AS_OF)
+
+
+def weekly_reorder_alert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return publish.weekly_reorder_alert(spark, tables_dir, _job_dir(spark, "weekly_reorder_alert", tables_dir))
+
+
+def analysis_report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return publish.analysis_report_run(spark, tables_dir, _job_dir(spark, "analysis_report_run", tables_dir))
+
+
+# Streams: each processes every extract file that has arrived (available-now trigger), then
+# returns its result table. Rerunning resumes from the checkpoint and adds nothing twice.
+
+
+def stream_order_line_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = _job_dir(spark, "stream_order_line_upsert", tables_dir)
+    order_lines.start_line_upsert(spark, tables_dir, f"{root}/table", f"{root}/checkpoint").awaitTermination()
+    return order_lines.current_line_table(spark, f"{root}/table")
+
+
+def stream_product_quantity_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = _job_dir(spark, "stream_product_quantity_current", tables_dir)
+    order_lines.start_line_upsert(spark, tables_dir, f"{root}/table", f"{root}/checkpoint").awaitTermination()
+    return order_lines.product_quantities(spark, f"{root}/table")
+
+
+def stream_revenue_by_territory_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = _job_dir(spark, "stream_revenue_by_territory_day", tables_dir)
+    territory_day.start_revenue_by_territory_day(
+        spark, tables_dir, f"{root}/table", f"{root}/checkpoint"
+    ).awaitTermination()
+    return spark.read.parquet(f"{root}/table")
