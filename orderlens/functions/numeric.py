@@ -4,9 +4,11 @@ Money stays in decimals end to end. Reports round half away from zero; Spark's `
 decimal already does that. Ratios need more care: Spark's decimal division of wide operands keeps
 as few as six fractional digits, so rounding its result again to 2 or 4 places can round twice
 (0.1249999 -> 0.125000 -> 0.13). ``div_round`` avoids that by working on integers: with ``N`` and
-``D`` the operands in units of 10^-6 and ``k = 10^scale * factor``, the rounded result in units of
+``D`` the operands in units of 10^-10 and ``k = 10^scale * factor``, the rounded result in units of
 10^-scale is ``sign(N*D) * ((2|N|k + |D|) div 2|D|)``, computed in decimal(38,0) so nothing
-overflows silently (Spark raises on decimal overflow under ANSI mode).
+overflows silently (Spark raises on decimal overflow under ANSI mode). Operands are taken in
+units of 10^-10, which keeps every digit of the amounts and of their products with rates, and
+leaves 28 integer digits.
 """
 
 from __future__ import annotations
@@ -17,8 +19,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# Amounts in the extracts carry at most 6 fractional digits; this is the common unit for ratios.
-_UNIT_DIGITS = 6
+# Common unit for ratio operands: 10^-10, finer than any amount or rate product in the extracts.
+_UNIT_DIGITS = 10
 
 
 def dec(precision: int, scale: int) -> DecimalType:
@@ -32,7 +34,7 @@ def half_up(col: Column | str, scale: int, precision: int = 38) -> Column:
 
 
 def _units(c: Column) -> Column:
-    """Exact integer count of 10^-6 units in a decimal or integer column."""
+    """Exact integer count of 10^-10 units in a decimal or integer column."""
     return (c.cast(DecimalType(38, _UNIT_DIGITS)) * F.lit(10**_UNIT_DIGITS)).cast(DecimalType(38, 0))
 
 
@@ -65,8 +67,8 @@ def mean_round(col: Column | str, scale: int, precision: int = 38) -> Column:
 
 def duck_div_round(num: str, den: str, scale: int, factor: int = 1, precision: int = 38) -> str:
     """The same rule as ``div_round`` as a DuckDB SQL expression, for independent checks."""
-    n = f"(CAST(CAST(({num}) AS DECIMAL(38,6)) * 1000000 AS HUGEINT))"
-    d = f"(CAST(CAST(({den}) AS DECIMAL(38,6)) * 1000000 AS HUGEINT))"
+    n = f"(CAST(CAST(({num}) AS DECIMAL(38,{_UNIT_DIGITS})) * {10**_UNIT_DIGITS} AS HUGEINT))"
+    d = f"(CAST(CAST(({den}) AS DECIMAL(38,{_UNIT_DIGITS})) * {10**_UNIT_DIGITS} AS HUGEINT))"
     k = 10**scale * factor
     q = f"((2 * abs({n}) * {k} + abs({d})) // (2 * abs({d})))"
     signed = f"(CASE WHEN ({n} < 0) <> ({d} < 0) THEN -{q} ELSE {q} END)"
