@@ -22,19 +22,26 @@ def line_totals_by_product(lines: DataFrame) -> DataFrame:
     )
 
 
-def _by_name(lines: DataFrame, product: DataFrame) -> DataFrame:
+def _by_name(lines: DataFrame, product: DataFrame, per_product: DataFrame | None = None) -> DataFrame:
+    sums = per_product if per_product is not None else line_totals_by_product(lines)
     return (
-        line_totals_by_product(lines)
+        sums
         .join(product.select("product_id", F.col("name").alias("product_name")), "product_id")
         .groupBy("product_name")
         .agg(F.sum("quantity").alias("quantity"), F.sum("revenue").alias("revenue"))
     )
 
 
-def top_products_by_quantity(product: DataFrame, lines: DataFrame, top: int = 5) -> DataFrame:
-    """The ``top`` product names by total ordered quantity; ties by name (binary order)."""
+def top_products_by_quantity(
+    product: DataFrame, lines: DataFrame, top: int = 5, per_product: DataFrame | None = None
+) -> DataFrame:
+    """The ``top`` product names by total ordered quantity; ties by name (binary order).
+
+    ``per_product`` may pass an already computed ``line_totals_by_product`` result (likewise
+    for the other line-revenue reports below).
+    """
     return (
-        _by_name(lines, product)
+        _by_name(lines, product, per_product)
         .orderBy(F.col("quantity").desc(), "product_name")
         .limit(top)
         .select("product_name", F.col("quantity").cast("bigint").alias("total_quantity"))
@@ -48,13 +55,13 @@ GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 5
 """
 
 
-def unsold_products(product: DataFrame, lines: DataFrame) -> DataFrame:
+def unsold_products(product: DataFrame, lines: DataFrame, per_product: DataFrame | None = None) -> DataFrame:
     """Products on no order line.
 
     The sold ids are de-duplicated first, so the anti join shuffles one row per sold product
     instead of every line of the hot product.
     """
-    sold = lines.select("product_id").distinct()
+    sold = (per_product if per_product is not None else lines).select("product_id").distinct()
     return (
         product.join(sold, "product_id", "left_anti")
         .select("product_id", F.col("name").alias("product_name"))
@@ -69,7 +76,7 @@ WHERE product_id NOT IN (SELECT product_id FROM sales_order_detail) ORDER BY 1
 
 
 def revenue_by_category(
-    subcategory: DataFrame, product: DataFrame, lines: DataFrame
+    subcategory: DataFrame, product: DataFrame, lines: DataFrame, per_product: DataFrame | None = None
 ) -> DataFrame:
     """Line revenue per product category; products without a known subcategory drop out.
 
@@ -77,7 +84,7 @@ def revenue_by_category(
     """
     cats = subcategory.select("product_subcategory_id", "category_name")
     return (
-        line_totals_by_product(lines)
+        (per_product if per_product is not None else line_totals_by_product(lines))
         .join(product.select("product_id", "product_subcategory_id"), "product_id")
         .join(F.broadcast(cats), "product_subcategory_id")
         .groupBy("category_name")
@@ -131,13 +138,15 @@ FROM product WHERE list_price > 0
 """
 
 
-def product_revenue_rank(product: DataFrame, lines: DataFrame) -> DataFrame:
+def product_revenue_rank(
+    product: DataFrame, lines: DataFrame, per_product: DataFrame | None = None
+) -> DataFrame:
     """Dense rank of product names by line revenue (to cents), highest first.
 
     Equal rounded revenues share a rank. The rank is computed by positioning the distinct
     revenue values in parallel, not by a global window.
     """
-    named = _by_name(lines, product).select("product_name", half_up("revenue", 2).alias("revenue"))
+    named = _by_name(lines, product, per_product).select("product_name", half_up("revenue", 2).alias("revenue"))
     return with_dense_rank(named, "revenue", "revenue_rank")
 
 
@@ -151,9 +160,11 @@ FROM n
 """
 
 
-def top_products_revenue_share(product: DataFrame, lines: DataFrame, top: int = 5) -> DataFrame:
+def top_products_revenue_share(
+    product: DataFrame, lines: DataFrame, top: int = 5, per_product: DataFrame | None = None
+) -> DataFrame:
     """The ``top`` product names by line revenue with their share and cumulative share of it."""
-    named = _by_name(lines, product)
+    named = _by_name(lines, product, per_product)
     total = named.agg(F.sum("revenue").alias("_all"))
     leaders = named.orderBy(F.col("revenue").desc(), "product_name").limit(top)
     running = Window.orderBy(F.col("revenue").desc(), "product_name").rowsBetween(

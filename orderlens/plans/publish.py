@@ -82,57 +82,73 @@ def weekly_reorder_alert(
 
 
 def analysis_reports(t: SalesTables, as_of: dt.datetime) -> dict[str, DataFrame]:
-    """Every analysis report over one snapshot; ``as_of`` anchors all time-relative reports."""
+    """Every analysis report over one snapshot; ``as_of`` anchors all time-relative reports.
+
+    Bases that several reports share are computed once and materialized in the checkpoint
+    folder: per-product line sums (one scan of the largest table instead of six), territory
+    margins (one line-to-order join instead of five), the RFM tilings, the inventory forecast,
+    cohort retention, yearly growth and the order anomalies. All are small - one row per
+    product, territory, customer, year or outlier - so later reports read them cheaply.
+    """
     o, lines, p = t.orders, t.lines, t.product
     terr, inv = t.sales_territory, t.product_inventory
     poh, pod, v = t.purchase_order_header, t.purchase_order_detail, t.vendor
+    per_product = products.line_totals_by_product(lines).checkpoint()
+    ranked = products.territory_profit_rank(terr, o, lines, p).checkpoint()
+    scores = customers.rfm_scores(o, as_of)
+    forecast = supply.inventory_forecast(lines, o, inv, as_of).checkpoint()
+    retention = customers.cohort_retention(o).checkpoint()
+    yoy = sales.yoy_growth(o).checkpoint()
+    anomalies = sales.order_anomalies(o).checkpoint()
     return {
         "total_revenue": sales.total_revenue(o),
         "average_order_value": sales.average_order_value(o),
         "total_freight": sales.total_freight(o),
         "total_tax": sales.total_tax(o),
         "revenue_by_year": sales.revenue_by_year(o),
-        "yoy_growth": sales.yoy_growth(o),
+        "yoy_growth": yoy,
         "orders_by_territory": sales.orders_by_territory(o, terr),
         "revenue_by_salesperson": sales.revenue_by_salesperson(o, t.person),
         "order_discounts": sales.order_discounts(o, lines),
         "revenue_by_territory_month": sales.revenue_by_territory_month(o, terr),
         "days_to_ship": sales.days_to_ship(o),
         "seasonal_trend": sales.seasonal_trend(o),
-        "order_anomalies": sales.order_anomalies(o),
+        "order_anomalies": anomalies,
         "peak_sales_month": sales.peak_sales_month(o),
         "unique_customers": customers.unique_customers(t.sales_customer, o),
         "customers_by_store": customers.customers_by_store(t.store, t.sales_customer),
         "top_customers_by_revenue": customers.top_customers_by_revenue(t.sales_customer, t.person, o),
         "churned_customers": customers.churned_customers(o, t.sales_customer, t.person, as_of),
         "customer_lifetime_value": customers.customer_lifetime_value(t.sales_customer, o, t.person),
-        "cohort_retention": customers.cohort_retention(o),
-        "first_year_churn": customers.first_year_churn(o),
-        "rfm_segments": customers.rfm_segments(o, as_of),
-        "rfm_segment_share": customers.rfm_segment_share(o, as_of),
-        "win_back_customers": customers.win_back_customers(o, as_of=as_of),
-        "customer_value_profile": customers.customer_value_profile(t.sales_customer, o, t.person, as_of),
-        "top_products_by_quantity": products.top_products_by_quantity(p, lines),
-        "unsold_products": products.unsold_products(p, lines),
-        "revenue_by_category": products.revenue_by_category(t.product_subcategory, p, lines),
+        "cohort_retention": retention,
+        "first_year_churn": customers.first_year_churn(o, retention),
+        "rfm_segments": customers.rfm_segments(o, as_of, scores),
+        "rfm_segment_share": customers.rfm_segment_share(o, as_of, scores),
+        "win_back_customers": customers.win_back_customers(o, as_of=as_of, scores=scores),
+        "customer_value_profile": customers.customer_value_profile(t.sales_customer, o, t.person, as_of, scores),
+        "top_products_by_quantity": products.top_products_by_quantity(p, lines, per_product=per_product),
+        "unsold_products": products.unsold_products(p, lines, per_product),
+        "revenue_by_category": products.revenue_by_category(t.product_subcategory, p, lines, per_product),
         "revenue_by_category_month": products.revenue_by_category_month(t.product_subcategory, p, lines, o),
         "product_margins": products.product_margins(p),
-        "product_revenue_rank": products.product_revenue_rank(p, lines),
-        "top_products_revenue_share": products.top_products_revenue_share(p, lines),
-        "territory_profit_rank": products.territory_profit_rank(terr, o, lines, p),
+        "product_revenue_rank": products.product_revenue_rank(p, lines, per_product),
+        "top_products_revenue_share": products.top_products_revenue_share(p, lines, per_product=per_product),
+        "territory_profit_rank": ranked,
         "vendor_average_order": supply.vendor_average_order(v, poh),
         "vendor_delay_rank": supply.vendor_delay_rank(poh, v, pod),
         "vendor_lead_time_summary": supply.vendor_lead_time_summary(poh, v, pod),
         "high_inventory_products": supply.high_inventory_products(p, inv),
-        "inventory_forecast": supply.inventory_forecast(lines, o, inv, as_of),
-        "inventory_alert_summary": supply.inventory_alert_summary(lines, o, inv, as_of),
-        "weakest_year": findings.weakest_year(o),
-        "territory_margin_extremes": findings.territory_margin_extremes(terr, o, lines, p),
-        "low_margin_territory_share": findings.low_margin_territory_share(terr, o, lines, p),
-        "anomaly_summary": findings.anomaly_summary(o),
-        "promotion_targets": findings.promotion_targets(terr, o, lines, p),
-        "territory_scorecard": findings.territory_scorecard(terr, o, lines, p),
-        "product_performance_profile": findings.product_performance_profile(p, lines, o, inv, as_of),
+        "inventory_forecast": forecast,
+        "inventory_alert_summary": supply.inventory_alert_summary(lines, o, inv, as_of, forecast),
+        "weakest_year": findings.weakest_year(o, yoy),
+        "territory_margin_extremes": findings.territory_margin_extremes(terr, o, lines, p, ranked),
+        "low_margin_territory_share": findings.low_margin_territory_share(terr, o, lines, p, ranked=ranked),
+        "anomaly_summary": findings.anomaly_summary(o, anomalies=anomalies),
+        "promotion_targets": findings.promotion_targets(terr, o, lines, p, ranked=ranked),
+        "territory_scorecard": findings.territory_scorecard(terr, o, lines, p, ranked),
+        "product_performance_profile": findings.product_performance_profile(
+            p, lines, o, inv, as_of, forecast, per_product
+        ),
     }
 
 

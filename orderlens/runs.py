@@ -285,7 +285,7 @@ def order_total_reconciliation(spark: SparkSession, tables_dir: str) -> DataFram
     return sales.order_total_reconciliation(t.orders, t.lines)
 
 
-# Jobs that write tables. Outputs go under the session's output root (``orderlens.output.dir``,
+# Jobs that write tables. Outputs go under the session's output root (``spark.orderlens.outputDir``,
 # else a folder in the shared checkpoint folder), one folder per job and extract folder.
 
 

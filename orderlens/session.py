@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
-OUTPUT_CONF = "orderlens.output.dir"
+OUTPUT_CONF = "spark.orderlens.outputDir"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -30,7 +30,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def output_root(spark: SparkSession) -> str:
     """Where jobs that publish tables write when the caller names no folder.
 
-    ``orderlens.output.dir`` if set, else a folder inside the shared checkpoint folder.
+    ``spark.orderlens.outputDir`` if set, else a folder inside the shared checkpoint folder.
     """
     configured = spark.conf.get(OUTPUT_CONF, None)
     if configured:

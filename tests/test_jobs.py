@@ -74,3 +74,16 @@ def test_weekly_alert_replaces_only_its_week(spark, data_root, out):
     assert weeks <= {dt.date(2023, 12, 18), dt.date(2023, 12, 4)}
     assert stored.where(F.col("alert_week") == F.lit(dt.date(2023, 12, 18))).count() == len(again)
     assert stored.where(F.col("alert_week") == F.lit(dt.date(2023, 12, 4))).count() == len(other)
+
+
+def test_report_run_matches_each_report_alone(spark, data_root, out):
+    from orderlens import runs
+
+    odd = os.path.join(data_root, "odd")
+    summary = {r["report_name"]: r["row_count"] for r in publish.analysis_report_run(spark, odd, out).collect()}
+    assert len(summary) == 46
+    for name, count in summary.items():
+        alone = normalized(getattr(runs, name)(spark, odd).collect())
+        written = normalized(spark.read.parquet(f"{out}/{name}").collect())
+        assert written == alone, name
+        assert count == len(alone), name
