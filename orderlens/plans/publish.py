@@ -172,3 +172,18 @@ def analysis_report_run(
             for name in reports
         ],
     )
+
+
+def register_cleaned_views(spark: SparkSession, tables_dir: str) -> list[str]:
+    """Register cleaned_products, cleaned_persons, cleaned_phones and sales_fact as temporary
+    views, so SQL users can query them by name; nothing is computed until a query reads them."""
+    t = SalesTables(spark, tables_dir)
+    views = {
+        "cleaned_products": cleaning.cleaned_products(t.product),
+        "cleaned_persons": cleaning.cleaned_persons(t.person),
+        "cleaned_phones": cleaning.cleaned_phones(t.person),
+        "sales_fact": cleaning.sales_fact(t.lines, t.orders, t.product),
+    }
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return list(views)

@@ -285,6 +285,11 @@ def order_total_reconciliation(spark: SparkSession, tables_dir: str) -> DataFram
     return sales.order_total_reconciliation(t.orders, t.lines)
 
 
+def vendor_fill_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = SalesTables(spark, tables_dir)
+    return supply.vendor_fill_rate(t.purchase_order_header, t.vendor, t.purchase_order_detail)
+
+
 # Jobs that write tables. Outputs go under the session's output root (``spark.orderlens.outputDir``,
 # else a folder in the shared checkpoint folder), one folder per job and extract folder.
 

@@ -87,3 +87,11 @@ def test_report_run_matches_each_report_alone(spark, data_root, out):
         written = normalized(spark.read.parquet(f"{out}/{name}").collect())
         assert written == alone, name
         assert count == len(alone), name
+
+
+def test_cleaned_views_are_queryable_by_name(spark, data_root):
+    odd = os.path.join(data_root, "odd")
+    names = publish.register_cleaned_views(spark, odd)
+    for name in names:
+        assert spark.sql(f"SELECT count(*) AS n FROM {name}").first()["n"] >= 0
+    assert spark.table("cleaned_products").count() == spark.read.parquet(f"{odd}/product.parquet").count()
