@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators import cleaning
-from orderlens.plans.io import write_table
+from orderlens.plans.io import run_concurrently, write_table
 from orderlens.sources import SalesTables
 
 
@@ -32,17 +32,25 @@ def audit_checks(t: SalesTables, as_of: dt.datetime | str | None) -> list[tuple[
 
 
 def data_quality_audit(
-    spark: SparkSession, tables_dir: str, out_dir: str, as_of: dt.datetime | str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str,
+    as_of: dt.datetime | str | None = None,
+    parallel_jobs: int = 4,
 ) -> DataFrame:
     """Run every check, write its violating rows to ``out_dir/<check>``, report the counts.
 
     Always one row per check, zero counts included.
     """
     t = SalesTables(spark, tables_dir)
+    checks = audit_checks(t, as_of)
+    run_concurrently(
+        {check: (lambda df=df, check=check: write_table(df, f"{out_dir}/{check}")) for check, _, df in checks},
+        parallel_jobs,
+    )
     rows = []
-    for check, table, violations in audit_checks(t, as_of):
+    for check, table, _ in checks:
         path = f"{out_dir}/{check}"
-        write_table(violations, path)
         rows.append(
             spark.read.parquet(path).agg(F.count(F.lit(1)).cast("bigint").alias("violations")).select(
                 F.lit(check).alias("check_name"), F.lit(table).alias("table_name"), "violations"

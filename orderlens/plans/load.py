@@ -12,24 +12,33 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.plans.io import write_table
+from orderlens.plans.io import run_concurrently, write_table
 from orderlens.sources.tables import SCHEMAS, TABLE_NAMES, read_table
 
 
-def load_raw_tables(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+def load_raw_tables(
+    spark: SparkSession, tables_dir: str, out_dir: str, parallel_jobs: int = 4
+) -> DataFrame:
     """Write ``out_dir/tables/<name>`` and ``out_dir/rejected/<name>``; report counts per table.
 
     All schemas are checked first, so a bad file stops the job with nothing half-loaded.
     Overwrite mode makes a rerun or a restart produce the same tables, never doubled rows.
     """
     frames = {name: read_table(spark, tables_dir, name) for name in TABLE_NAMES}
-    reports = []
+    writes = {}
     for name, df in frames.items():
-        key = SCHEMAS[name].fields[0].name
+        key = F.col(SCHEMAS[name].fields[0].name)
+        writes[f"{name} accepted"] = lambda df=df, key=key, name=name: write_table(
+            df.where(key.isNotNull()), f"{out_dir}/tables/{name}"
+        )
+        writes[f"{name} rejected"] = lambda df=df, key=key, name=name: write_table(
+            df.where(key.isNull()), f"{out_dir}/rejected/{name}"
+        )
+    run_concurrently(writes, parallel_jobs)
+    reports = []
+    for name in frames:
         accepted_path = f"{out_dir}/tables/{name}"
         rejected_path = f"{out_dir}/rejected/{name}"
-        write_table(df.where(F.col(key).isNotNull()), accepted_path)
-        write_table(df.where(F.col(key).isNull()), rejected_path)
         written = spark.read.parquet(accepted_path).agg(F.count(F.lit(1)).alias("w"))
         rejected = spark.read.parquet(rejected_path).agg(F.count(F.lit(1)).alias("r"))
         reports.append(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.dates import resolve_as_of
 from orderlens.operators import cleaning, customers, findings, products, sales, supply
-from orderlens.plans.io import write_table
+from orderlens.plans.io import run_concurrently, write_table
 from orderlens.sources import SalesTables
 
 
@@ -21,7 +21,9 @@ def _row_count(spark: SparkSession, path: str, name: str) -> DataFrame:
     )
 
 
-def publish_cleaned_views(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+def publish_cleaned_views(
+    spark: SparkSession, tables_dir: str, out_dir: str, parallel_jobs: int = 4
+) -> DataFrame:
     """Write cleaned_products, cleaned_persons, cleaned_phones and sales_fact under ``out_dir``.
 
     Each table replaces its previous version. Returns one row per table with its row count.
@@ -33,8 +35,10 @@ def publish_cleaned_views(spark: SparkSession, tables_dir: str, out_dir: str) ->
         "cleaned_phones": cleaning.cleaned_phones(t.person),
         "sales_fact": cleaning.sales_fact(t.lines, t.orders, t.product),
     }
-    for name, df in tables.items():
-        write_table(df, f"{out_dir}/{name}")
+    run_concurrently(
+        {name: (lambda df=df, name=name: write_table(df, f"{out_dir}/{name}")) for name, df in tables.items()},
+        parallel_jobs,
+    )
     return reduce(DataFrame.unionByName, [_row_count(spark, f"{out_dir}/{n}", n) for n in tables])
 
 
@@ -153,7 +157,11 @@ def analysis_reports(t: SalesTables, as_of: dt.datetime) -> dict[str, DataFrame]
 
 
 def analysis_report_run(
-    spark: SparkSession, tables_dir: str, out_dir: str, as_of: dt.datetime | str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str,
+    as_of: dt.datetime | str | None = None,
+    parallel_jobs: int = 4,
 ) -> DataFrame:
     """Run every analysis report over one snapshot, each written to ``out_dir/<report>``.
 
@@ -163,8 +171,10 @@ def analysis_report_run(
     t = SalesTables(spark, tables_dir)
     anchor = resolve_as_of(t.orders, as_of)
     reports = analysis_reports(t, anchor)
-    for name, df in reports.items():
-        write_table(df, f"{out_dir}/{name}")
+    run_concurrently(
+        {name: (lambda df=df, name=name: write_table(df, f"{out_dir}/{name}")) for name, df in reports.items()},
+        parallel_jobs,
+    )
     return reduce(
         DataFrame.unionByName,
         [
