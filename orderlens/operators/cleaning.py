@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.dates import ts_literal
 from orderlens.functions.numeric import dec, div_round, duck_div_round, half_up
 from orderlens.functions.text import full_name, phone_digits10, phone_last12, standardized_title
+from orderlens.functions.totals import with_scalars
 
 # Lowest plausible order year; earlier dates are data-entry faults.
 MIN_VALID_YEAR = 2000
@@ -301,7 +302,7 @@ def imputed_order_charges(orders: DataFrame, strategy: str = "zero") -> DataFram
         overall = orders.agg(*means(orders)).select(
             *[F.col(c).alias(c + "_all") for c in ("_sf", "_cf", "_st", "_ct")]
         )
-        filled = faulty.join(F.broadcast(per_territory), "territory_id", "left").crossJoin(F.broadcast(overall))
+        filled = with_scalars(faulty.join(F.broadcast(per_territory), "territory_id", "left"), overall)
 
         def pick(s: str, c: str) -> Column:
             own = div_round(F.col(s), F.col(c), 4, precision=19)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.numeric import dec, div_round, duck_div_round, half_up
+from orderlens.functions.totals import with_scalars
 from orderlens.operators.ranking import with_dense_rank, with_small_dense_rank
 
 
@@ -171,7 +172,7 @@ def top_products_revenue_share(
         Window.unboundedPreceding, 0
     )
     return (
-        leaders.crossJoin(F.broadcast(total))
+        with_scalars(leaders, total)
         .withColumn("_cum", F.sum("revenue").over(running))
         .select(
             "product_name",
@@ -318,7 +319,7 @@ def approx_heavy_products(lines: DataFrame, share: float = 0.01) -> DataFrame:
     per_product = lines.groupBy("product_id").agg(F.sum("order_qty").alias("q"))
     total = per_product.agg(F.sum("q").alias("_all"))
     return (
-        per_product.crossJoin(F.broadcast(total))
+        with_scalars(per_product, total)
         .where(F.col("q") >= F.lit(share) * F.col("_all"))
         .select("product_id", F.col("q").cast("double").alias("estimated_quantity"))
         .orderBy(F.col("estimated_quantity").desc(), "product_id")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.dates import day_diff, month_label
 from orderlens.functions.numeric import dec, div_round, duck_div_round, half_up, mean_round
 from orderlens.functions.text import full_name
+from orderlens.functions.totals import with_scalars
 
 
 def total_revenue(orders: DataFrame) -> DataFrame:
@@ -260,7 +261,7 @@ def seasonal_trend(orders: DataFrame) -> DataFrame:
     overall = orders.agg(F.sum("sub_total").alias("s_all"), F.count("sub_total").alias("c_all"))
     peak = F.col("s") * F.col("c_all") > F.col("s_all") * F.col("c")
     return (
-        monthly.crossJoin(F.broadcast(overall))
+        with_scalars(monthly, overall)
         .select(
             month_label(F.lit(2000), F.col("m"), "MMM").alias("month"),
             div_round(F.col("s"), F.col("c"), 2).alias("average_revenue"),
@@ -286,8 +287,8 @@ def order_anomalies(orders: DataFrame, threshold: float = 2) -> DataFrame:
     """Orders whose sub_total lies more than ``threshold`` sample deviations from the mean.
 
     Mean and deviation are rounded to cents first, as published; z = (sub_total - m) / s and the
-    test |z| > threshold is evaluated exactly as |sub_total - m| > threshold * s. One global
-    aggregate row is broadcast to every partition; no rows when s is 0 or NULL.
+    test |z| > threshold is evaluated exactly as |sub_total - m| > threshold * s. Mean and
+    deviation are one global aggregate, inlined as scalar subqueries; no rows when s is 0 or NULL.
     """
     stats = orders.agg(
         mean_round("sub_total", 2).alias("_m"),
@@ -296,8 +297,7 @@ def order_anomalies(orders: DataFrame, threshold: float = 2) -> DataFrame:
     t = F.lit(threshold).cast(dec(20, 6))
     diff = F.col("sub_total") - F.col("_m")
     return (
-        orders.select("sales_order_id", "sub_total")
-        .crossJoin(F.broadcast(stats))
+        with_scalars(orders.select("sales_order_id", "sub_total"), stats)
         .where((F.col("_s") > 0) & (F.abs(diff) > t * F.col("_s")))
         .select(
             "sales_order_id",

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.functions.totals import with_scalars
 from orderlens.plans.io import run_concurrently, write_table
 from orderlens.sources.tables import SCHEMAS, TABLE_NAMES, read_table
 
@@ -42,7 +43,7 @@ def load_raw_tables(
         written = spark.read.parquet(accepted_path).agg(F.count(F.lit(1)).alias("w"))
         rejected = spark.read.parquet(rejected_path).agg(F.count(F.lit(1)).alias("r"))
         reports.append(
-            written.crossJoin(rejected).select(
+            with_scalars(written, rejected).select(
                 F.lit(name).alias("table_name"),
                 (F.col("w") + F.col("r")).cast("bigint").alias("rows_read"),
                 F.col("r").cast("bigint").alias("rows_rejected"),
