@@ -8,14 +8,27 @@ Layout under a table root:
 * ``product_deltas/batch_id=<k>/`` - per product, what batch k changed: +1 line, +qty and
   +line_total for each accepted version, and the same subtracted for the version it replaced.
 
+* ``snapshots/upto=<k>/lines`` and ``.../products`` - every ``compact_every`` batches, the
+  latest accepted version per line id and the summed product deltas over batches 0..k. A
+  snapshot counts once its ``products`` folder carries the ``_SUCCESS`` marker.
+
 The current table is the latest accepted version per line id; product totals are the sums of
-the deltas. Each batch writes only its own folders (overwrite), and looks only at folders of
-earlier batches, so replaying a batch after a failure rewrites identical output. Writes are
-proportional to the batch, not to the table.
+the deltas. Readers start from the newest complete snapshot and add only the batch folders after
+it, so the work per batch follows the table size and the batches since the last snapshot, not
+the whole history. Snapshot files are sorted by line id and each batch filters the snapshot to
+its own id range, so Parquet row-group statistics skip the parts of the table a batch does not
+touch (new orders carry new, higher ids). Batch folders at or below a snapshot are no longer
+read; a retention policy on the store can expire them.
+
+Each batch writes only its own folders (overwrite) and looks only at folders of earlier batches;
+a snapshot is written once and never rewritten. Replaying a batch after a failure therefore
+rewrites identical output.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +37,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from orderlens.functions.numeric import dec
 from orderlens.operators.sales import ORDER_LINE_CURRENT_SQL, current_lines
-from orderlens.plans.io import child_names, write_table
+from orderlens.plans.io import child_names, path_exists, write_table
 from orderlens.sources.tables import SCHEMAS
 
 LINE_SCHEMA = SCHEMAS["sales_order_detail"]
@@ -39,33 +52,134 @@ _DELTA_SCHEMA = StructType(
         StructField("batch_id", LongType()),
     ]
 )
+_PRODUCT_SCHEMA = StructType(_DELTA_SCHEMA.fields[:-1])
+
+
+# Batches between two snapshots of the current table.
+COMPACT_EVERY = 20
+_ID = "sales_order_detail_id"
 
 
 def _batches(spark: SparkSession, path: str) -> list[int]:
     return sorted(int(n.split("=", 1)[1]) for n in child_names(spark, path) if n.startswith("batch_id="))
 
 
-def _read_log(spark: SparkSession, path: str, schema: StructType, before: int | None) -> DataFrame | None:
-    ids = [b for b in _batches(spark, path) if before is None or b < before]
+def _read_batches(
+    spark: SparkSession, path: str, schema: StructType, after: int | None, before: int | None
+) -> DataFrame | None:
+    """Rows of the batch folders with after < batch_id < before (open ends when None)."""
+    ids = [
+        b
+        for b in _batches(spark, path)
+        if (after is None or b > after) and (before is None or b < before)
+    ]
     if not ids:
         return None
-    return spark.read.schema(schema).parquet(path).where(F.col("batch_id").isin(ids))
+    folders = [f"{path}/batch_id={b}" for b in ids]
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders)
+
+
+def _snapshot(root: str, upto: int) -> str:
+    return f"{root}/snapshots/upto={upto}"
+
+
+def _snapshot_complete(spark: SparkSession, root: str, upto: int) -> bool:
+    return path_exists(spark, f"{_snapshot(root, upto)}/products/_SUCCESS")
+
+
+def latest_snapshot(spark: SparkSession, root: str, before: int | None = None) -> int | None:
+    """The newest complete snapshot covering only batches below ``before`` (any when None)."""
+    names = child_names(spark, f"{root}/snapshots")
+    ids = sorted((int(n.split("=", 1)[1]) for n in names if n.startswith("upto=")), reverse=True)
+    for upto in ids:
+        if (before is None or upto < before) and _snapshot_complete(spark, root, upto):
+            return upto
+    return None
 
 
 def committed_versions(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    """Accepted line versions of the batches before ``before`` (all when None); None if none."""
-    return _read_log(spark, f"{root}/line_versions", _LOGGED_SCHEMA, before)
+    """Accepted line versions of the batches before ``before`` (all when None); None if none.
 
+    The newest snapshot below ``before`` stands in for the batches it covers.
+    """
+    base = latest_snapshot(spark, root, before)
+    parts = []
+    if base is not None:
+        parts.append(spark.read.schema(LINE_SCHEMA).parquet(f"{_snapshot(root, base)}/lines"))
+    later = _read_batches(spark, f"{root}/line_versions", _LOGGED_SCHEMA, base, before)
+    if later is not None:
+        parts.append(later.select(*LINE_COLUMNS))
+    return reduce(DataFrame.unionByName, parts) if parts else None
+
+
+def _product_sums(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
+    """Summed product deltas of the batches before ``before`` (all when None); None if none."""
+    base = latest_snapshot(spark, root, before)
+    parts = []
+    if base is not None:
+        parts.append(spark.read.schema(_PRODUCT_SCHEMA).parquet(f"{_snapshot(root, base)}/products"))
+    later = _read_batches(spark, f"{root}/product_deltas", _DELTA_SCHEMA, base, before)
+    if later is not None:
+        parts.append(later.drop("batch_id"))
+    if not parts:
+        return None
+    return (
+        reduce(DataFrame.unionByName, parts)
+        .groupBy("product_id")
+        .agg(
+            F.sum("line_count").cast("bigint").alias("line_count"),
+            F.sum("total_quantity").cast("bigint").alias("total_quantity"),
+            F.sum("revenue").cast(dec(38, 6)).alias("revenue"),
+        )
+    )
 
-def apply_line_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
-    """Merge one batch of line rows into the table at ``root`` (idempotent per batch_id)."""
-    latest = current_lines(batch.select(*LINE_COLUMNS))
+
+def compact(spark: SparkSession, root: str, upto: int) -> None:
+    """Write the snapshot of batches 0..``upto``: latest version per line and product sums.
+
+    A complete snapshot is left as it is (its content is fixed by the committed batches), so a
+    replayed batch never rewrites a snapshot a reader may be using. Line files are sorted by
+    line id so that id-range filters skip row groups.
+    """
+    if _snapshot_complete(spark, root, upto):
+        return
+    target = _snapshot(root, upto)
+    versions = committed_versions(spark, root, before=upto + 1)
+    if versions is None:
+        return
+    write_table(current_lines(versions).sortWithinPartitions(_ID), f"{target}/lines")
+    write_table(_product_sums(spark, root, before=upto + 1), f"{target}/products")
+
+
+def apply_line_batch(
+    spark: SparkSession, batch: DataFrame, batch_id: int, root: str, compact_every: int = COMPACT_EVERY
+) -> None:
+    """Merge one batch of line rows into the table at ``root`` (idempotent per batch_id).
+
+    After every ``compact_every``-th batch the table is compacted into a snapshot.
+    """
+    # Read three times below (id range, lookup of earlier versions, join); kept once.
+    latest = current_lines(batch.select(*LINE_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _merge(spark, latest, batch_id, root)
+    finally:
+        latest.unpersist()
+    if compact_every > 0 and (batch_id + 1) % compact_every == 0:
+        compact(spark, root, batch_id)
+
+
+def _merge(spark: SparkSession, latest: DataFrame, batch_id: int, root: str) -> None:
+    """Write batch ``batch_id``'s accepted versions and product deltas, given its latest rows."""
     previous = committed_versions(spark, root, before=batch_id)
     old_cols = ["product_id", "order_qty", "line_total", "modified_date"]
     if previous is None:
         joined = latest.select("*", *[F.lit(None).alias("_old_" + c) for c in old_cols])
     else:
-        touched = previous.join(latest.select("sales_order_detail_id"), "sales_order_detail_id", "left_semi")
+        # The batch's id range as literals, so the scan of earlier versions skips row groups.
+        low, high = latest.agg(F.min(_ID), F.max(_ID)).first()
+        if low is not None:
+            previous = previous.where(F.col(_ID).between(low, high))
+        touched = previous.join(latest.select(_ID), _ID, "left_semi")
         prior = current_lines(touched.select(*LINE_COLUMNS)).select(
             "sales_order_detail_id", *[F.col(c).alias("_old_" + c) for c in old_cols]
         )
@@ -105,33 +219,27 @@ def current_line_table(spark: SparkSession, root: str) -> DataFrame:
     versions = committed_versions(spark, root)
     if versions is None:
         return spark.createDataFrame([], LINE_SCHEMA)
-    return current_lines(versions.select(*LINE_COLUMNS))
+    return current_lines(versions)
 
 
 def product_quantities(spark: SparkSession, root: str) -> DataFrame:
     """Per product among current lines: line count, total quantity and exact revenue."""
-    deltas = _read_log(spark, f"{root}/product_deltas", _DELTA_SCHEMA, None)
-    if deltas is None:
-        return spark.createDataFrame([], _DELTA_SCHEMA).drop("batch_id")
-    return (
-        deltas.groupBy("product_id")
-        .agg(
-            F.sum("line_count").cast("bigint").alias("line_count"),
-            F.sum("total_quantity").cast("bigint").alias("total_quantity"),
-            F.sum("revenue").cast(dec(38, 6)).alias("revenue"),
-        )
-        .where(F.col("line_count") > 0)
-    )
+    sums = _product_sums(spark, root)
+    if sums is None:
+        return spark.createDataFrame([], _PRODUCT_SCHEMA)
+    return sums.where(F.col("line_count") > 0)
 
 
-def merge_lines(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
+def merge_lines(
+    spark: SparkSession, lines: DataFrame, root: str, compact_every: int = COMPACT_EVERY
+) -> DataFrame:
     """Batch upsert: merge ``lines`` into the table at ``root`` as the next batch.
 
     Merging the same rows again accepts nothing new, so a rerun leaves the table unchanged.
     Returns the current table.
     """
     done = _batches(spark, f"{root}/line_versions")
-    apply_line_batch(spark, lines, (done[-1] + 1) if done else 0, root)
+    apply_line_batch(spark, lines, (done[-1] + 1) if done else 0, root, compact_every)
     return current_line_table(spark, root)
 
 
@@ -151,16 +259,17 @@ def start_line_upsert(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     processing_time: str = "1 minute",
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Start the stream that merges each micro-batch into the current-lines table at ``root``.
 
     With ``available_now`` it processes what has arrived and stops; otherwise it runs on a
     ``processing_time`` trigger. Restarting with the same ``checkpoint`` resumes after the last
-    committed batch.
+    committed batch. Every ``compact_every`` batches the table is compacted into a snapshot.
     """
 
     def each_batch(df: DataFrame, batch_id: int) -> None:
-        apply_line_batch(df.sparkSession, df, batch_id, root)
+        apply_line_batch(df.sparkSession, df, batch_id, root, compact_every)
 
     writer = (
         line_stream(spark, source_dir, max_files_per_trigger)

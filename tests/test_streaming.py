@@ -35,18 +35,22 @@ def workdir():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
 
-@pytest.mark.parametrize("parts", [1, 5])
-def test_line_upsert_and_product_totals_survive_restart(spark, data_root, workdir, parts):
+@pytest.mark.parametrize("parts,compact_every", [(1, 20), (5, 20), (5, 2)])
+def test_line_upsert_and_product_totals_survive_restart(spark, data_root, workdir, parts, compact_every):
     src = os.path.join(data_root, "odd", "sales_order_detail.parquet")
     chunks = _split(src, "sales_order_detail", parts, seed=parts)
     incoming, root, ckpt = (os.path.join(workdir, d) for d in ("in", "table", "ckpt"))
     os.makedirs(incoming)
     half = max(1, parts // 2)
     _write(chunks[:half], incoming, "sales_order_detail", 0)
-    order_lines.start_line_upsert(spark, incoming, root, ckpt, max_files_per_trigger=1).awaitTermination()
+    start = dict(max_files_per_trigger=1, compact_every=compact_every)
+    order_lines.start_line_upsert(spark, incoming, root, ckpt, **start).awaitTermination()
     # Stop, more files land, restart from the same checkpoint.
     _write(chunks[half:], incoming, "sales_order_detail", half)
-    order_lines.start_line_upsert(spark, incoming, root, ckpt, max_files_per_trigger=1).awaitTermination()
+    order_lines.start_line_upsert(spark, incoming, root, ckpt, **start).awaitTermination()
+    if compact_every == 2:
+        # Batches 0..4: snapshots after batches 1 and 3; readers start from the newer one.
+        assert order_lines.latest_snapshot(spark, root) == 3
 
     all_rows = spark.read.parquet(src)
     want_lines = current_lines(all_rows)
@@ -78,6 +82,38 @@ def test_replayed_batch_changes_nothing(spark, data_root, workdir):
     assert normalized(order_lines.product_quantities(spark, root).collect()) == before_products
 
 
+def test_replay_after_snapshot_changes_nothing(spark, data_root, workdir):
+    src = os.path.join(data_root, "odd", "sales_order_detail.parquet")
+    chunks = _split(src, "sales_order_detail", 4, seed=11)
+    incoming, root, ckpt = (os.path.join(workdir, d) for d in ("in", "table", "ckpt"))
+    os.makedirs(incoming)
+    _write(chunks, incoming, "sales_order_detail", 0)
+    order_lines.start_line_upsert(
+        spark, incoming, root, ckpt, max_files_per_trigger=1, compact_every=2
+    ).awaitTermination()
+    assert order_lines.latest_snapshot(spark, root) == 3
+    before_lines = normalized(order_lines.current_line_table(spark, root).collect())
+    before_products = normalized(order_lines.product_quantities(spark, root).collect())
+    # Re-deliver batch 3, which wrote the newest snapshot: it must read only the older one.
+    again = spark.read.parquet(os.path.join(incoming, "sales_order_detail-003.parquet"))
+    order_lines.apply_line_batch(spark, again, 3, root, compact_every=2)
+    assert normalized(order_lines.current_line_table(spark, root).collect()) == before_lines
+    assert normalized(order_lines.product_quantities(spark, root).collect()) == before_products
+    want = current_lines(spark.read.parquet(src))
+    assert before_lines == normalized(want.collect())
+
+
+def test_snapshot_scan_takes_the_id_range(spark, data_root, workdir):
+    lines = spark.read.parquet(os.path.join(data_root, "odd", "sales_order_detail.parquet"))
+    root = os.path.join(workdir, "current")
+    order_lines.merge_lines(spark, lines, root, compact_every=1)
+    assert order_lines.latest_snapshot(spark, root) == 0
+    previous = order_lines.committed_versions(spark, root, before=1)
+    plan = previous.where(F.col("sales_order_detail_id").between(10, 20))._jdf.queryExecution().executedPlan().toString()
+    assert "snapshots/upto=0/lines" in plan
+    assert "GreaterThanOrEqual(sales_order_detail_id,10)" in plan
+
+
 def test_batch_merge_is_idempotent(spark, data_root, workdir):
     lines = spark.read.parquet(os.path.join(data_root, "odd", "sales_order_detail.parquet"))
     root = os.path.join(workdir, "current")
