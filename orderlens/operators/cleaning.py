@@ -44,15 +44,18 @@ SELECT * FROM product WHERE size IS NULL OR color IS NULL OR style IS NULL OR cl
 """
 
 
-def cleaned_products(product: DataFrame) -> DataFrame:
-    """Product view with NULL size, color, style and class replaced by placeholder labels."""
+def cleaned_products(product: DataFrame, as_written: bool = False) -> DataFrame:
+    """Product view with NULL size, color, style and class replaced by placeholder labels.
+
+    ``as_written`` fills cleaned_class from size, as the original view does.
+    """
     return product.select(
         "product_id",
         F.col("name").alias("product_name"),
         F.coalesce("size", F.lit("No Size")).alias("cleaned_size"),
         F.coalesce("color", F.lit("No Color")).alias("cleaned_color"),
         F.coalesce("style", F.lit("No Style")).alias("cleaned_style"),
-        F.coalesce("class", F.lit("No Class")).alias("cleaned_class"),
+        F.coalesce("size" if as_written else "class", F.lit("No Class")).alias("cleaned_class"),
     )
 
 
@@ -445,9 +448,20 @@ def orphan_customer_rows(customer: DataFrame, person: DataFrame, store: DataFram
     )
 
 
-def orphan_customers(customer: DataFrame, person: DataFrame, store: DataFrame) -> DataFrame:
-    """Customers whose person_id matches no person and whose store_id matches no store."""
-    return orphan_customer_rows(customer, person, store).select("customer_id")
+def orphan_customers(
+    customer: DataFrame, person: DataFrame, store: DataFrame, as_written: bool = False
+) -> DataFrame:
+    """Customers whose person_id matches no person and whose store_id matches no store.
+
+    ``as_written`` reproduces the original check: the customer id itself is looked up among
+    person ids and among store ids, and a customer missing from either counts.
+    """
+    if not as_written:
+        return orphan_customer_rows(customer, person, store).select("customer_id")
+    ids = customer.select("customer_id")
+    in_person = ids.join(person.select(F.col("business_entity_id").alias("customer_id")), "customer_id", "left_semi")
+    in_store = ids.join(store.select(F.col("business_entity_id").alias("customer_id")), "customer_id", "left_semi")
+    return ids.join(in_person.join(in_store, "customer_id", "left_semi"), "customer_id", "left_anti")
 
 
 ORPHAN_CUSTOMERS_SQL = """

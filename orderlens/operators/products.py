@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.functions.grouping import name_keys
 from orderlens.functions.numeric import dec, div_round, duck_div_round, half_up
 from orderlens.functions.totals import with_scalars
 from orderlens.operators.ranking import with_dense_rank, with_small_dense_rank
@@ -23,29 +24,37 @@ def line_totals_by_product(lines: DataFrame) -> DataFrame:
     )
 
 
-def _by_name(lines: DataFrame, product: DataFrame, per_product: DataFrame | None = None) -> DataFrame:
+def _by_name(
+    lines: DataFrame, product: DataFrame, per_product: DataFrame | None = None, by: str = "name"
+) -> DataFrame:
     sums = per_product if per_product is not None else line_totals_by_product(lines)
     return (
         sums
         .join(product.select("product_id", F.col("name").alias("product_name")), "product_id")
-        .groupBy("product_name")
+        .groupBy(*name_keys("product_id", "product_name", by))
         .agg(F.sum("quantity").alias("quantity"), F.sum("revenue").alias("revenue"))
     )
 
 
 def top_products_by_quantity(
-    product: DataFrame, lines: DataFrame, top: int = 5, per_product: DataFrame | None = None
+    product: DataFrame,
+    lines: DataFrame,
+    top: int = 5,
+    per_product: DataFrame | None = None,
+    by: str = "name",
 ) -> DataFrame:
     """The ``top`` product names by total ordered quantity; ties by name (binary order).
 
     ``per_product`` may pass an already computed ``line_totals_by_product`` result (likewise
-    for the other line-revenue reports below).
+    for the other line-revenue reports below). ``by="id"`` ranks products instead of names and
+    adds product_id first.
     """
+    keys = name_keys("product_id", "product_name", by)
     return (
-        _by_name(lines, product, per_product)
-        .orderBy(F.col("quantity").desc(), "product_name")
+        _by_name(lines, product, per_product, by)
+        .orderBy(F.col("quantity").desc(), "product_name", *keys[:-1])
         .limit(top)
-        .select("product_name", F.col("quantity").cast("bigint").alias("total_quantity"))
+        .select(*keys, F.col("quantity").cast("bigint").alias("total_quantity"))
     )
 
 
@@ -140,14 +149,16 @@ FROM product WHERE list_price > 0
 
 
 def product_revenue_rank(
-    product: DataFrame, lines: DataFrame, per_product: DataFrame | None = None
+    product: DataFrame, lines: DataFrame, per_product: DataFrame | None = None, by: str = "name"
 ) -> DataFrame:
     """Dense rank of product names by line revenue (to cents), highest first.
 
     Equal rounded revenues share a rank. The rank is computed by positioning the distinct
-    revenue values in parallel, not by a global window.
+    revenue values in parallel, not by a global window. ``by="id"`` ranks products, with
+    product_id first.
     """
-    named = _by_name(lines, product, per_product).select("product_name", half_up("revenue", 2).alias("revenue"))
+    keys = name_keys("product_id", "product_name", by)
+    named = _by_name(lines, product, per_product, by).select(*keys, half_up("revenue", 2).alias("revenue"))
     return with_dense_rank(named, "revenue", "revenue_rank")
 
 

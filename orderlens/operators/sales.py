@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import day_diff, month_label
+from orderlens.functions.grouping import name_keys
 from orderlens.functions.numeric import dec, div_round, duck_div_round, half_up, mean_round
 from orderlens.functions.text import full_name
 from orderlens.functions.totals import with_scalars
@@ -149,8 +150,12 @@ GROUP BY t.name ORDER BY 1
 """
 
 
-def revenue_by_salesperson(orders: DataFrame, person: DataFrame) -> DataFrame:
-    """Revenue per salesperson full name, highest first; namesakes merge."""
+def revenue_by_salesperson(orders: DataFrame, person: DataFrame, by: str = "name") -> DataFrame:
+    """Revenue per salesperson full name, highest first; namesakes merge.
+
+    ``by="id"`` sums per salesperson, with sales_person_id first.
+    """
+    keys = name_keys("sales_person_id", "salesperson_name", by)
     per_id = orders.where(F.col("sales_person_id").isNotNull()).groupBy("sales_person_id").agg(
         F.sum("sub_total").alias("revenue")
     )
@@ -159,9 +164,9 @@ def revenue_by_salesperson(orders: DataFrame, person: DataFrame) -> DataFrame:
     )
     return (
         per_id.join(names, "sales_person_id")
-        .groupBy("salesperson_name")
+        .groupBy(*keys)
         .agg(half_up(F.sum("revenue"), 2).alias("total_revenue"))
-        .orderBy(F.col("total_revenue").desc(), "salesperson_name")
+        .orderBy(F.col("total_revenue").desc(), "salesperson_name", *keys[:-1])
     )
 
 
@@ -233,13 +238,18 @@ GROUP BY 1, 2
 """
 
 
-def days_to_ship(orders: DataFrame) -> DataFrame:
-    """Calendar days from order to shipment per order; order_date as text like '02 Jan 16'."""
-    return orders.select(
+def days_to_ship(orders: DataFrame, as_written: bool = False) -> DataFrame:
+    """Calendar days from order to shipment per order; order_date as text like '02 Jan 16'.
+
+    Unordered by default: a per-order listing needs no global sort. ``as_written`` sorts by the
+    date text, day of month first, as the original statement ends up doing.
+    """
+    listed = orders.select(
         "sales_order_id",
         F.date_format("order_date", "dd MMM yy").alias("order_date"),
         day_diff(F.col("order_date"), F.col("ship_date")).cast("int").alias("days_taken_to_ship"),
     )
+    return listed.orderBy("order_date") if as_written else listed
 
 
 DAYS_TO_SHIP_SQL = """
