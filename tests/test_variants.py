@@ -161,3 +161,12 @@ def test_lead_times_two_places(tables, con):
         """,
     )
     assert len(got) > 0 and got == want
+
+
+def test_forecast_two_places_brackets_truncated(tables):
+    args = (tables.lines, tables.orders, tables.product_inventory, "2023-11-15 12:00:00")
+    cut = {r["product_id"]: r["projected_sales"] for r in supply.inventory_forecast(*args).collect()}
+    kept = {r["product_id"]: r["projected_sales"] for r in supply.inventory_forecast(*args, truncate=False).collect()}
+    assert cut and cut.keys() == kept.keys()
+    assert all(0 <= kept[k] - cut[k] < 1 for k in cut)
+    assert any(kept[k] != cut[k] for k in cut)
