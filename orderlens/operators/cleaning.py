@@ -271,7 +271,8 @@ def imputed_order_charges(orders: DataFrame, strategy: str = "zero") -> DataFram
     tax_missing, tax_negative. Bad values become 0 under 'zero'; under 'territory_mean' they
     become the mean valid value of the column in the order's territory (over all orders when the
     territory is NULL or has no valid value), to 4 places. The means come from one small
-    aggregate per territory, broadcast back to the faulty rows.
+    aggregate per territory (bounded by the territory dimension), broadcast back to the faulty
+    rows.
     """
     if strategy not in ("zero", "territory_mean"):
         raise ValueError(f"unknown strategy {strategy!r}")
@@ -301,10 +302,11 @@ def imputed_order_charges(orders: DataFrame, strategy: str = "zero") -> DataFram
                 F.count(valid("tax_amt")).alias("_ct"),
             ]
 
-        per_territory = orders.where(F.col("territory_id").isNotNull()).groupBy("territory_id").agg(*means(orders))
-        overall = orders.agg(*means(orders)).select(
-            *[F.col(c).alias(c + "_all") for c in ("_sf", "_cf", "_st", "_ct")]
-        )
+        # One aggregate per territory (NULL included) feeds both the territory means and the
+        # overall means, so the header is scanned and shuffled once.
+        by_territory = orders.groupBy("territory_id").agg(*means(orders))
+        per_territory = by_territory.where(F.col("territory_id").isNotNull())
+        overall = by_territory.agg(*[F.sum(c).alias(c + "_all") for c in ("_sf", "_cf", "_st", "_ct")])
         filled = with_scalars(faulty.join(F.broadcast(per_territory), "territory_id", "left"), overall)
 
         def pick(s: str, c: str) -> Column:

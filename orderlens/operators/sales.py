@@ -263,12 +263,13 @@ def seasonal_trend(orders: DataFrame) -> DataFrame:
     """Mean order value per calendar month, all years pooled, marked 'Peak' or 'BelowAverage'.
 
     'Peak' when the unrounded monthly mean exceeds the mean of all orders; the comparison is
-    done exactly as sum_m * count_all > sum_all * count_m.
+    done exactly as sum_m * count_all > sum_all * count_m. The overall sums are taken from the
+    monthly sums, so the header is scanned and shuffled once.
     """
     monthly = orders.groupBy(F.month("order_date").alias("m")).agg(
         F.sum("sub_total").alias("s"), F.count("sub_total").alias("c")
     )
-    overall = orders.agg(F.sum("sub_total").alias("s_all"), F.count("sub_total").alias("c_all"))
+    overall = monthly.agg(F.sum("s").alias("s_all"), F.sum("c").alias("c_all"))
     peak = F.col("s") * F.col("c_all") > F.col("s_all") * F.col("c")
     return (
         with_scalars(monthly, overall)

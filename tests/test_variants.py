@@ -3,6 +3,8 @@ and two-place means instead of truncated ones, each checked against its own SQL.
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from orderlens.functions.numeric import duck_div_round
@@ -170,3 +172,43 @@ def test_forecast_two_places_brackets_truncated(tables):
     assert cut and cut.keys() == kept.keys()
     assert all(0 <= kept[k] - cut[k] < 1 for k in cut)
     assert any(kept[k] != cut[k] for k in cut)
+
+
+def _fill(col: str) -> str:
+    own = duck_div_round(f"v.s_{col}", f"v.c_{col}", 4, precision=19)
+    everyone = duck_div_round(f"a.s_{col}", f"a.c_{col}", 4, precision=19)
+    return (
+        f"CAST(CASE WHEN h.{col} IS NULL OR h.{col} < 0 THEN "
+        f"CASE WHEN coalesce(v.c_{col}, 0) > 0 THEN {own} ELSE {everyone} END "
+        f"ELSE h.{col} END AS DECIMAL(19,4))"
+    )
+
+
+def _valid_sums(col: str) -> str:
+    return (
+        f"sum(CASE WHEN {col} >= 0 THEN {col} END) AS s_{col}, "
+        f"count(CASE WHEN {col} >= 0 THEN {col} END) AS c_{col}"
+    )
+
+
+TERRITORY_MEAN_CHARGES_SQL = f"""
+WITH v AS (SELECT territory_id, {_valid_sums("freight")}, {_valid_sums("tax_amt")}
+           FROM sales_order_header WHERE territory_id IS NOT NULL GROUP BY 1),
+     a AS (SELECT {_valid_sums("freight")}, {_valid_sums("tax_amt")} FROM sales_order_header)
+SELECT h.sales_order_id, h.freight, h.tax_amt,
+       concat_ws(',', CASE WHEN h.freight IS NULL THEN 'freight_missing' END,
+                      CASE WHEN h.freight < 0 THEN 'freight_negative' END,
+                      CASE WHEN h.tax_amt IS NULL THEN 'tax_missing' END,
+                      CASE WHEN h.tax_amt < 0 THEN 'tax_negative' END),
+       {_fill("freight")}, {_fill("tax_amt")}
+FROM sales_order_header h LEFT JOIN v USING (territory_id) CROSS JOIN a
+WHERE h.freight IS NULL OR h.freight < 0 OR h.tax_amt IS NULL OR h.tax_amt < 0
+"""
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_territory_mean_imputation(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    df = cleaning.imputed_order_charges(SalesTables(spark, path).orders, strategy="territory_mean")
+    got, want = compare(df, duck(path), TERRITORY_MEAN_CHARGES_SQL)
+    assert len(got) > 0 and got == want
