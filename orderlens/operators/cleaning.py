@@ -180,8 +180,10 @@ def duplicate_emails(person: DataFrame, min_entities: int = 2) -> DataFrame:
     """Lower-cased email addresses held by at least ``min_entities`` distinct people.
 
     occurrences counts person rows; business_entity_ids lists the distinct ids ascending,
-    comma-separated. Addresses are first reduced to distinct (address, id) pairs by a shuffle,
-    so only groups that really are shared build an id list.
+    comma-separated. Rows are first reduced to distinct (address, id) pairs by a shuffle on
+    both columns, which spreads a heavily shared address over many tasks; the second shuffle
+    by address then carries one row per pair, partially aggregated on the map side, and
+    addresses with fewer distinct ids are dropped after the count.
     """
     emails = person.where(F.col("email_address").isNotNull()).select(
         F.lower("email_address").alias("email_address"), "business_entity_id"
