@@ -409,19 +409,23 @@ def approx_order_value_quantiles(
     ).select(F.col("z.quantile").alias("quantile"), F.col("z.value").cast(dec(19, 4)).alias("value"))
 
 
-def current_lines(lines: DataFrame) -> DataFrame:
+def current_lines(lines: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """The latest version of each order line: per sales_order_detail_id, the row with the
     latest modified_date. Rows sharing both are identical copies, so any of them will do.
 
     One aggregation keyed by the line id; a line has only a handful of versions, so no key is
-    hot, and ``max_by`` combines partially on the map side.
+    hot, and ``max_by`` combines partially on the map side. ``keys`` names further columns that
+    the line id determines (such as a storage block); grouping by them as well lets input
+    already partitioned by them skip the shuffle.
     """
-    cols = [c for c in lines.columns if c != "sales_order_detail_id"]
+    keys = list(keys or [])
+    group = [*keys, "sales_order_detail_id"]
+    cols = [c for c in lines.columns if c not in group]
     latest = F.max_by(F.struct(*cols), F.col("modified_date")).alias("_row")
     return (
-        lines.groupBy("sales_order_detail_id")
+        lines.groupBy(*group)
         .agg(latest)
-        .select("_row.sales_order_id", "sales_order_detail_id", *[f"_row.{c}" for c in cols[1:]])
+        .select(*group, *[f"_row.{c}" for c in cols])
         .select(*lines.columns)
     )
 

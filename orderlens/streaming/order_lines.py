@@ -10,15 +10,18 @@ Layout under a table root:
 
 * ``snapshots/upto=<k>/lines`` and ``.../products`` - every ``compact_every`` batches, the
   latest accepted version per line id and the summed product deltas over batches 0..k. A
-  snapshot counts once its ``products`` folder carries the ``_SUCCESS`` marker.
+  snapshot counts once its ``products`` folder carries the ``_SUCCESS`` marker. Snapshot lines
+  sit in id blocks, ``lines/block_ids=<w>/id_block=<b>/``, where block b holds the line ids
+  with ``id div w = b``; the width w is part of the path, so readers need no other setting.
 
 The current table is the latest accepted version per line id; product totals are the sums of
 the deltas. Readers start from the newest complete snapshot and add only the batch folders after
-it, so the work per batch follows the table size and the batches since the last snapshot, not
-the whole history. Snapshot files are sorted by line id and each batch filters the snapshot to
-its own id range, so Parquet row-group statistics skip the parts of the table a batch does not
-touch (new orders carry new, higher ids). Batch folders at or below a snapshot are no longer
-read; a retention policy on the store can expire them.
+it, so the work per batch follows the batch and the batches since the last snapshot, not the
+whole history. Each batch reads only the snapshot blocks its line ids fall in (partition pruning
+at file listing, whether the revised ids are new or scattered over old orders), and within them
+only its id range (files are sorted by line id, so row-group statistics skip the rest). Batch
+folders at or below a snapshot are no longer read; a retention policy on the store can expire
+them.
 
 Each batch writes only its own folders (overwrite) and looks only at folders of earlier batches;
 a snapshot is written once and never rewritten. Replaying a batch after a failure therefore
@@ -57,7 +60,13 @@ _PRODUCT_SCHEMA = StructType(_DELTA_SCHEMA.fields[:-1])
 
 # Batches between two snapshots of the current table.
 COMPACT_EVERY = 20
+# Line ids per snapshot block: one block is one folder of at most this many lines (a few
+# hundred MB of Parquet), written by one task.
+BLOCK_IDS = 1 << 22
+# A batch touching more blocks than this reads the whole snapshot instead of listing blocks.
+MAX_LISTED_BLOCKS = 1024
 _ID = "sales_order_detail_id"
+_BLOCK_COLUMNS = ["block_ids", "id_block"]
 
 
 def _batches(spark: SparkSession, path: str) -> list[int]:
@@ -97,15 +106,42 @@ def latest_snapshot(spark: SparkSession, root: str, before: int | None = None) -
     return None
 
 
-def committed_versions(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
+def _block_of(width: int):
+    """The snapshot block of a line id: integer division by the block width."""
+    return F.expr(f"{_ID} div {int(width)}")
+
+
+def _snapshot_lines(spark: SparkSession, root: str, upto: int, touching: DataFrame | None) -> DataFrame:
+    """The snapshot's lines; with ``touching`` (rows with a line id), only the blocks they hit.
+
+    The touched blocks are found by a distinct over the batch's ids; up to
+    ``MAX_LISTED_BLOCKS`` of them become a partition filter, so the scan lists and reads only
+    those folders. A batch spread over more blocks reads them all (still exact).
+    """
+    path = f"{_snapshot(root, upto)}/lines"
+    schema = StructType(LINE_SCHEMA.fields + [StructField(c, LongType()) for c in _BLOCK_COLUMNS])
+    lines = spark.read.schema(schema).option("basePath", path).parquet(path)
+    widths = {int(n.split("=", 1)[1]) for n in child_names(spark, path) if n.startswith("block_ids=")}
+    if touching is not None and len(widths) == 1:
+        width = widths.pop()
+        rows = touching.select(_block_of(width).alias("b")).distinct().limit(MAX_LISTED_BLOCKS + 1).collect()
+        if len(rows) <= MAX_LISTED_BLOCKS:
+            lines = lines.where(F.col("id_block").isin([r["b"] for r in rows]))
+    return lines.select(*LINE_COLUMNS)
+
+
+def committed_versions(
+    spark: SparkSession, root: str, before: int | None = None, touching: DataFrame | None = None
+) -> DataFrame | None:
     """Accepted line versions of the batches before ``before`` (all when None); None if none.
 
-    The newest snapshot below ``before`` stands in for the batches it covers.
+    The newest snapshot below ``before`` stands in for the batches it covers. With
+    ``touching``, snapshot blocks holding none of its line ids are left out.
     """
     base = latest_snapshot(spark, root, before)
     parts = []
     if base is not None:
-        parts.append(spark.read.schema(LINE_SCHEMA).parquet(f"{_snapshot(root, base)}/lines"))
+        parts.append(_snapshot_lines(spark, root, base, touching))
     later = _read_batches(spark, f"{root}/line_versions", _LOGGED_SCHEMA, base, before)
     if later is not None:
         parts.append(later.select(*LINE_COLUMNS))
@@ -134,12 +170,14 @@ def _product_sums(spark: SparkSession, root: str, before: int | None = None) ->
     )
 
 
-def compact(spark: SparkSession, root: str, upto: int) -> None:
+def compact(spark: SparkSession, root: str, upto: int, block_ids: int = BLOCK_IDS) -> None:
     """Write the snapshot of batches 0..``upto``: latest version per line and product sums.
 
     A complete snapshot is left as it is (its content is fixed by the committed batches), so a
-    replayed batch never rewrites a snapshot a reader may be using. Line files are sorted by
-    line id so that id-range filters skip row groups.
+    replayed batch never rewrites a snapshot a reader may be using. Lines are shuffled by their
+    id block and deduplicated within it (one shuffle; a block holds at most ``block_ids`` line
+    ids, so no task gets more), so each task writes whole blocks: one file per block, sorted
+    by line id so that id-range filters skip row groups.
     """
     if _snapshot_complete(spark, root, upto):
         return
@@ -147,30 +185,40 @@ def compact(spark: SparkSession, root: str, upto: int) -> None:
     versions = committed_versions(spark, root, before=upto + 1)
     if versions is None:
         return
-    write_table(current_lines(versions).sortWithinPartitions(_ID), f"{target}/lines")
+    blocked = versions.select(
+        "*", F.lit(int(block_ids)).cast("long").alias("block_ids"), _block_of(block_ids).alias("id_block")
+    ).repartition("id_block")
+    latest = current_lines(blocked, keys=_BLOCK_COLUMNS).sortWithinPartitions(*_BLOCK_COLUMNS, _ID)
+    write_table(latest, f"{target}/lines", partition_by=_BLOCK_COLUMNS)
     write_table(_product_sums(spark, root, before=upto + 1), f"{target}/products")
 
 
 def apply_line_batch(
-    spark: SparkSession, batch: DataFrame, batch_id: int, root: str, compact_every: int = COMPACT_EVERY
+    spark: SparkSession,
+    batch: DataFrame,
+    batch_id: int,
+    root: str,
+    compact_every: int = COMPACT_EVERY,
+    block_ids: int = BLOCK_IDS,
 ) -> None:
     """Merge one batch of line rows into the table at ``root`` (idempotent per batch_id).
 
-    After every ``compact_every``-th batch the table is compacted into a snapshot.
+    After every ``compact_every``-th batch the table is compacted into a snapshot with
+    ``block_ids`` line ids per block.
     """
-    # Read three times below (id range, lookup of earlier versions, join); kept once.
+    # Read four times below (touched blocks, id range, lookup of earlier versions, join); kept once.
     latest = current_lines(batch.select(*LINE_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         _merge(spark, latest, batch_id, root)
     finally:
         latest.unpersist()
     if compact_every > 0 and (batch_id + 1) % compact_every == 0:
-        compact(spark, root, batch_id)
+        compact(spark, root, batch_id, block_ids)
 
 
 def _merge(spark: SparkSession, latest: DataFrame, batch_id: int, root: str) -> None:
     """Write batch ``batch_id``'s accepted versions and product deltas, given its latest rows."""
-    previous = committed_versions(spark, root, before=batch_id)
+    previous = committed_versions(spark, root, before=batch_id, touching=latest)
     old_cols = ["product_id", "order_qty", "line_total", "modified_date"]
     if previous is None:
         joined = latest.select("*", *[F.lit(None).alias("_old_" + c) for c in old_cols])
@@ -231,7 +279,11 @@ def product_quantities(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_lines(
-    spark: SparkSession, lines: DataFrame, root: str, compact_every: int = COMPACT_EVERY
+    spark: SparkSession,
+    lines: DataFrame,
+    root: str,
+    compact_every: int = COMPACT_EVERY,
+    block_ids: int = BLOCK_IDS,
 ) -> DataFrame:
     """Batch upsert: merge ``lines`` into the table at ``root`` as the next batch.
 
@@ -239,7 +291,7 @@ def merge_lines(
     Returns the current table.
     """
     done = _batches(spark, f"{root}/line_versions")
-    apply_line_batch(spark, lines, (done[-1] + 1) if done else 0, root, compact_every)
+    apply_line_batch(spark, lines, (done[-1] + 1) if done else 0, root, compact_every, block_ids)
     return current_line_table(spark, root)
 
 
@@ -260,16 +312,18 @@ def start_line_upsert(
     max_files_per_trigger: int | None = None,
     processing_time: str = "1 minute",
     compact_every: int = COMPACT_EVERY,
+    block_ids: int = BLOCK_IDS,
 ) -> StreamingQuery:
     """Start the stream that merges each micro-batch into the current-lines table at ``root``.
 
     With ``available_now`` it processes what has arrived and stops; otherwise it runs on a
     ``processing_time`` trigger. Restarting with the same ``checkpoint`` resumes after the last
-    committed batch. Every ``compact_every`` batches the table is compacted into a snapshot.
+    committed batch. Every ``compact_every`` batches the table is compacted into a snapshot
+    with ``block_ids`` line ids per block.
     """
 
     def each_batch(df: DataFrame, batch_id: int) -> None:
-        apply_line_batch(df.sparkSession, df, batch_id, root, compact_every)
+        apply_line_batch(df.sparkSession, df, batch_id, root, compact_every, block_ids)
 
     writer = (
         line_stream(spark, source_dir, max_files_per_trigger)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 import pyarrow.parquet as pq
@@ -35,15 +36,20 @@ def workdir():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
 
-@pytest.mark.parametrize("parts,compact_every", [(1, 20), (5, 20), (5, 2)])
-def test_line_upsert_and_product_totals_survive_restart(spark, data_root, workdir, parts, compact_every):
+# Block width 1000 spreads the table's line ids over a few dozen snapshot blocks, so the
+# shuffled batches revise lines in many old blocks at once.
+@pytest.mark.parametrize(
+    "parts,compact_every,block_ids",
+    [(1, 20, order_lines.BLOCK_IDS), (5, 20, order_lines.BLOCK_IDS), (5, 2, order_lines.BLOCK_IDS), (5, 2, 1000)],
+)
+def test_line_upsert_and_product_totals_survive_restart(spark, data_root, workdir, parts, compact_every, block_ids):
     src = os.path.join(data_root, "odd", "sales_order_detail.parquet")
     chunks = _split(src, "sales_order_detail", parts, seed=parts)
     incoming, root, ckpt = (os.path.join(workdir, d) for d in ("in", "table", "ckpt"))
     os.makedirs(incoming)
     half = max(1, parts // 2)
     _write(chunks[:half], incoming, "sales_order_detail", 0)
-    start = dict(max_files_per_trigger=1, compact_every=compact_every)
+    start = dict(max_files_per_trigger=1, compact_every=compact_every, block_ids=block_ids)
     order_lines.start_line_upsert(spark, incoming, root, ckpt, **start).awaitTermination()
     # Stop, more files land, restart from the same checkpoint.
     _write(chunks[half:], incoming, "sales_order_detail", half)
@@ -114,6 +120,48 @@ def test_snapshot_scan_takes_the_id_range(spark, data_root, workdir):
     assert "GreaterThanOrEqual(sales_order_detail_id,10)" in plan
 
 
+def _blocks_of(df, width: int) -> set:
+    return {r[0] for r in df.select(F.expr(f"sales_order_detail_id div {width}")).distinct().collect()}
+
+
+def test_snapshot_scan_reads_only_touched_blocks(spark, data_root, workdir):
+    lines = spark.read.parquet(os.path.join(data_root, "odd", "sales_order_detail.parquet"))
+    root = os.path.join(workdir, "current")
+    order_lines.merge_lines(spark, lines, root, compact_every=1, block_ids=1000)
+    assert len(_blocks_of(lines, 1000)) > 10
+    # Three revised lines far apart: one near the start, one in the middle, one near the end.
+    ids = [r[0] for r in lines.select("sales_order_detail_id").distinct().orderBy("sales_order_detail_id").collect()]
+    picked = [ids[1], ids[len(ids) // 2], ids[-2]]
+    touching = lines.where(F.col("sales_order_detail_id").isin(picked))
+    previous = order_lines.committed_versions(spark, root, before=1, touching=touching)
+    plan = previous._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*id_block", plan)
+    # Only the three blocks are read, and they hold the current version of every picked line.
+    assert _blocks_of(previous, 1000) == {i // 1000 for i in picked}
+    want = current_lines(lines).where(F.col("sales_order_detail_id").isin(picked))
+    got = previous.where(F.col("sales_order_detail_id").isin(picked))
+    assert normalized(got.collect()) == normalized(want.collect())
+
+
+def test_batch_over_many_blocks_reads_the_whole_snapshot(spark, data_root, workdir, monkeypatch):
+    src = os.path.join(data_root, "odd", "sales_order_detail.parquet")
+    chunks = _split(src, "sales_order_detail", 2, seed=3)
+    incoming = os.path.join(workdir, "in")
+    os.makedirs(incoming)
+    _write(chunks, incoming, "sales_order_detail", 0)
+    root = os.path.join(workdir, "current")
+    monkeypatch.setattr(order_lines, "MAX_LISTED_BLOCKS", 2)
+    first = spark.read.parquet(os.path.join(incoming, "sales_order_detail-000.parquet"))
+    second = spark.read.parquet(os.path.join(incoming, "sales_order_detail-001.parquet"))
+    order_lines.merge_lines(spark, first, root, compact_every=1, block_ids=1000)
+    assert len(_blocks_of(second, 1000)) > 2
+    previous = order_lines.committed_versions(spark, root, before=1, touching=second)
+    assert _blocks_of(previous, 1000) == _blocks_of(first, 1000)
+    order_lines.merge_lines(spark, second, root, compact_every=1, block_ids=1000)
+    want = current_lines(spark.read.parquet(src))
+    assert normalized(order_lines.current_line_table(spark, root).collect()) == normalized(want.collect())
+
+
 def test_batch_merge_is_idempotent(spark, data_root, workdir):
     lines = spark.read.parquet(os.path.join(data_root, "odd", "sales_order_detail.parquet"))
     root = os.path.join(workdir, "current")
