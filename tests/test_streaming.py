@@ -162,6 +162,17 @@ def test_batch_over_many_blocks_reads_the_whole_snapshot(spark, data_root, workd
     assert normalized(order_lines.current_line_table(spark, root).collect()) == normalized(want.collect())
 
 
+def test_empty_batch_snapshot_then_lines(spark, data_root, workdir):
+    lines = spark.read.parquet(os.path.join(data_root, "odd", "sales_order_detail.parquet"))
+    root = os.path.join(workdir, "current")
+    # The first batch is empty, so its snapshot has no block folders at all.
+    empty = spark.createDataFrame([], order_lines.LINE_SCHEMA)
+    order_lines.merge_lines(spark, empty, root, compact_every=1, block_ids=1000)
+    assert order_lines.latest_snapshot(spark, root) == 0
+    got = order_lines.merge_lines(spark, lines, root, compact_every=1, block_ids=1000)
+    assert normalized(got.collect()) == normalized(current_lines(lines).collect())
+
+
 def test_batch_merge_is_idempotent(spark, data_root, workdir):
     lines = spark.read.parquet(os.path.join(data_root, "odd", "sales_order_detail.parquet"))
     root = os.path.join(workdir, "current")
