@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,15 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % folds, F.lit(0))
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` evaluated a single time for each row.
+
+    The optimizer may copy an expression to every place that names it. Inside a lambda function
+    that would repeat it for every element, so it is bound to a lambda variable here.
+    """
+    return F.transform(F.array(value), use)[0]
+
+
 def saved(df: DataFrame) -> DataFrame:
     """``df`` computed once and stored in the shared checkpoint folder, cutting its lineage."""
     checkpoint_dir(df.sparkSession)

@@ -7,7 +7,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.common import WHITE_SPACE, saved
+from orderlens.llm.common import WHITE_SPACE, once, saved
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -29,27 +29,30 @@ def word_list(text: Column) -> Column:
 
 def shingle_hashes(words: Column) -> Column:
     """Hashes of all runs of five words, in order; empty for fewer words."""
-    last = F.size(words) - SHINGLE_WORDS
-    return F.when(
-        last >= 0,
-        F.transform(
-            F.sequence(F.lit(0), F.greatest(last, F.lit(0))),
-            lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(SHINGLE_WORDS)]),
-        ),
-    ).otherwise(F.array().cast("array<bigint>"))
+
+    def hashes(w: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.size(w) - SHINGLE_WORDS)
+        return F.when(
+            F.size(w) >= SHINGLE_WORDS,
+            F.transform(starts, lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(SHINGLE_WORDS)])),
+        ).otherwise(F.array().cast("array<bigint>"))
+
+    return once(words, hashes)
 
 
 def simhash(hashes: Column) -> Column:
     """64 bits, each set if it is set in more than half of the hashes."""
-
     none, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
 
-    def with_bit(bits: Column, at: Column) -> Column:
-        ones = F.size(F.filter(hashes, lambda h: F.getbit(h, at) == 1))
-        bit = F.call_function("shiftleft", one, at)
-        return bits.bitwiseOR(F.when(2 * ones > F.size(hashes), bit).otherwise(none))
+    def bits_of(h: Column) -> Column:
+        def with_bit(bits: Column, at: Column) -> Column:
+            ones = F.size(F.filter(h, lambda x: F.getbit(x, at) == 1))
+            bit = F.call_function("shiftleft", one, at)
+            return bits.bitwiseOR(F.when(2 * ones > F.size(h), bit).otherwise(none))
+
+        return F.aggregate(F.sequence(F.lit(0), F.lit(63)), none, with_bit)
 
-    return F.aggregate(F.sequence(F.lit(0), F.lit(63)), none, with_bit)
+    return once(hashes, bits_of)
 
 
 def _blocks(fingerprint: Column, flips: int) -> Column:
@@ -122,22 +125,24 @@ def _windows(docs: DataFrame, items: DataFrame) -> DataFrame:
         .groupBy("hit_id", "hit_hash")
         .agg(F.collect_set("window").alias("windows"))
     )
-    cut = F.transform(
-        "windows",
-        lambda w: F.struct(
-            w["start"].alias("start"),
-            w["n_words"].alias("n_words"),
-            F.slice("hashes", w["start"] + 1, w["n_words"] - SHINGLE_WORDS + 1).alias("hashes"),
-        ),
-    )
+
+    def cut(hashes: Column) -> Column:
+        return F.transform(
+            "windows",
+            lambda w: F.struct(
+                w["start"].alias("start"),
+                w["n_words"].alias("n_words"),
+                F.slice(hashes, w["start"] + 1, w["n_words"] - SHINGLE_WORDS + 1).alias("hashes"),
+            ),
+        )
+
     return (
         texts.join(
             hits,
             F.col("doc_id").eqNullSafe(F.col("hit_id"))
             & (F.col("text_hash") == F.col("hit_hash")),
         )
-        .select("doc_id", "text_hash", "windows", shingle_hashes(F.col("words")).alias("hashes"))
-        .select("doc_id", "text_hash", F.inline(cut))
+        .select("doc_id", "text_hash", F.inline(once(shingle_hashes(F.col("words")), cut)))
         .distinct()
     )
 
