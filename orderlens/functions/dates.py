@@ -33,10 +33,14 @@ def day_diff(start: Column, end: Column) -> Column:
 
 
 def ts_literal(value: dt.datetime | str) -> Column:
-    """A timestamp_ntz literal, so comparisons stay literal and push down into the scan."""
+    """A timestamp_ntz literal, so comparisons stay literal and push down into the scan.
+
+    Made from text: a datetime object would become a zoned timestamp first and shift with the
+    session's time zone.
+    """
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
-    return F.lit(value).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def latest_order_date(orders: DataFrame) -> dt.datetime | None:

@@ -107,15 +107,21 @@ FROM t
 """
 
 
+def _date_outside(c: str, as_of: Column) -> Column:
+    """Date after ``as_of`` or before 2000, NULL for a NULL date; plain comparisons that a scan
+    can use to skip rows."""
+    return (F.col(c) > as_of) | (F.col(c) < ts_literal(dt.datetime(MIN_VALID_YEAR, 1, 1)))
+
+
 def _date_invalid(c: str, as_of: Column) -> Column:
-    """Date after ``as_of`` or in a year before 2000; a NULL date is never invalid."""
-    return F.coalesce((F.col(c) > as_of) | (F.year(c) < MIN_VALID_YEAR), F.lit(False))
+    """Date after ``as_of`` or before 2000; a NULL date is never invalid."""
+    return F.coalesce(_date_outside(c, as_of), F.lit(False))
 
 
 def invalid_order_date_rows(orders: DataFrame, as_of: dt.datetime | str | None = None) -> DataFrame:
     """Whole header rows whose order or ship date lies after ``as_of`` or before 2000."""
     t = _as_of(as_of)
-    return orders.where(_date_invalid("order_date", t) | _date_invalid("ship_date", t))
+    return orders.where(_date_outside("order_date", t) | _date_outside("ship_date", t))
 
 
 def invalid_order_dates(orders: DataFrame, as_of: dt.datetime | str | None = None) -> DataFrame:
@@ -566,8 +572,29 @@ def unknown_product_lines(lines: DataFrame, product: DataFrame) -> DataFrame:
 
 
 def duplicate_email_holders(person: DataFrame) -> DataFrame:
-    """Person rows whose lower-cased address is shared by two or more distinct people."""
-    shared = duplicate_emails(person).select("email_address")
-    return person.join(
-        shared, F.lower(person["email_address"]) == shared["email_address"], "left_semi"
+    """Every person row with its address and whether someone else has it too.
+
+    Addresses are compared in lower case, untrimmed; a NULL address is never a duplicate. Only
+    the least and the greatest id per address are needed, so a widely shared address costs one
+    small row per task.
+    """
+    holders = person.select("business_entity_id", "email_address", F.lower("email_address").alias("_address"))
+    shared = (
+        holders.where(F.col("_address").isNotNull())
+        .groupBy("_address")
+        .agg(F.min("business_entity_id").alias("_low"), F.max("business_entity_id").alias("_high"))
+        .where("_low != _high")
+        .select("_address", F.lit(True).alias("_shared"))
+    )
+    return holders.join(shared, "_address", "left").select(
+        "business_entity_id", "email_address", F.coalesce("_shared", F.lit(False)).alias("is_duplicate")
     )
+
+
+DUPLICATE_EMAIL_HOLDERS_SQL = """
+SELECT business_entity_id, email_address,
+       coalesce(lower(email_address) IN (
+         SELECT lower(email_address) FROM person WHERE email_address IS NOT NULL
+         GROUP BY 1 HAVING count(DISTINCT business_entity_id) > 1), false) AS is_duplicate
+FROM person
+"""

@@ -335,3 +335,47 @@ def approx_heavy_products(lines: DataFrame, share: float = 0.01) -> DataFrame:
         .select("product_id", F.col("q").cast("double").alias("estimated_quantity"))
         .orderBy(F.col("estimated_quantity").desc(), "product_id")
     )
+
+
+def products_bought_together(lines: DataFrame, min_orders: int = 10) -> DataFrame:
+    """Pairs of products that at least ``min_orders`` orders hold together, with their lift.
+
+    Repeated rows, later versions and quantities do not matter. Products in fewer orders than
+    that cannot form such a pair and are dropped before orders are joined with themselves. A lift
+    above 1 means more often together than by chance.
+    """
+    held = lines.select("sales_order_id", "product_id").distinct()
+    orders_of = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders")).where(
+        F.col("orders") >= min_orders
+    )
+    common = held.join(orders_of.select("product_id"), "product_id", "left_semi")
+    a = common.select("sales_order_id", F.col("product_id").alias("product_a"))
+    b = common.select("sales_order_id", F.col("product_id").alias("product_b"))
+    pairs = (
+        a.join(b, "sales_order_id")
+        .where("product_a < product_b")
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("order_count"))
+        .where(F.col("order_count") >= min_orders)
+    )
+    total = lines.agg(F.countDistinct("sales_order_id").alias("total"))
+    counted = pairs.join(
+        orders_of.select(F.col("product_id").alias("product_a"), F.col("orders").alias("_a")), "product_a"
+    ).join(orders_of.select(F.col("product_id").alias("product_b"), F.col("orders").alias("_b")), "product_b")
+    lift = F.col("order_count").cast("double") * F.col("total") / (F.col("_a").cast("double") * F.col("_b"))
+    return with_scalars(counted, total).select("product_a", "product_b", "order_count", lift.alias("lift"))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH h AS (SELECT DISTINCT sales_order_id, product_id FROM sales_order_detail),
+n AS (SELECT product_id, count(*) AS orders FROM h GROUP BY 1),
+p AS (
+  SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS order_count
+  FROM h a JOIN h b ON a.sales_order_id = b.sales_order_id AND a.product_id < b.product_id
+  GROUP BY 1, 2 HAVING count(*) >= 10
+)
+SELECT product_a, product_b, order_count,
+       order_count::DOUBLE * (SELECT count(DISTINCT sales_order_id) FROM h)
+         / (na.orders::DOUBLE * nb.orders::DOUBLE) AS lift
+FROM p JOIN n na ON na.product_id = product_a JOIN n nb ON nb.product_id = product_b
+"""

@@ -170,6 +170,54 @@ def revenue_by_salesperson(orders: DataFrame, person: DataFrame, by: str = "name
     )
 
 
+def salesperson_quota_attainment(orders: DataFrame, quotas: DataFrame, person: DataFrame) -> DataFrame:
+    """Revenue per salesperson and calendar year against that year's quota.
+
+    A row for every id and year with orders, a quota or both; revenue is 0 without orders. The
+    attainment is NULL where the quota is missing or not positive, the name where the id names
+    no person.
+    """
+    sold = (
+        orders.where(F.col("sales_person_id").isNotNull())
+        .groupBy("sales_person_id", F.year("order_date").alias("order_year"))
+        .agg(F.sum("sub_total").alias("_revenue"))
+    )
+    planned = quotas.select("sales_person_id", F.col("quota_year").alias("order_year"), "sales_quota")
+    names = person.select(
+        F.col("business_entity_id").alias("sales_person_id"), full_name().alias("salesperson_name")
+    )
+    revenue, quota = F.coalesce("_revenue", F.lit(0)).cast(dec(38, 4)), F.col("sales_quota")
+    return (
+        sold.join(planned, ["sales_person_id", "order_year"], "full")
+        .join(names, "sales_person_id", "left")
+        .select(
+            "sales_person_id",
+            "order_year",
+            "salesperson_name",
+            half_up(revenue, 2).alias("revenue"),
+            "sales_quota",
+            F.when(quota > 0, div_round(revenue, quota, 2, factor=100)).alias("attainment_percent"),
+        )
+    )
+
+
+SALESPERSON_QUOTA_ATTAINMENT_SQL = f"""
+WITH s AS (
+  SELECT sales_person_id, year(order_date) AS order_year, sum(sub_total) AS revenue
+  FROM sales_order_header WHERE sales_person_id IS NOT NULL GROUP BY 1, 2
+), q AS (SELECT sales_person_id, quota_year AS order_year, sales_quota FROM sales_person_quota)
+SELECT sales_person_id, CAST(order_year AS INT) AS order_year,
+       CASE WHEN p.business_entity_id IS NOT NULL
+            THEN concat_ws(' ', p.first_name, p.middle_name, p.last_name) END AS salesperson_name,
+       CAST(round(coalesce(revenue, 0), 2) AS DECIMAL(38,2)) AS revenue, sales_quota,
+       CASE WHEN sales_quota > 0
+            THEN {duck_div_round("coalesce(revenue, 0)", "sales_quota", 2, factor=100)} END
+         AS attainment_percent
+FROM s FULL JOIN q USING (sales_person_id, order_year)
+LEFT JOIN person p ON p.business_entity_id = sales_person_id
+"""
+
+
 REVENUE_BY_SALESPERSON_SQL = """
 SELECT concat_ws(' ', p.first_name, p.middle_name, p.last_name) AS salesperson_name,
        CAST(round(sum(h.sub_total), 2) AS DECIMAL(38,2)) AS total_revenue
@@ -413,21 +461,12 @@ def current_lines(lines: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """The latest version of each order line: per sales_order_detail_id, the row with the
     latest modified_date. Rows sharing both are identical copies, so any of them will do.
 
-    One aggregation keyed by the line id; a line has only a handful of versions, so no key is
-    hot, and ``max_by`` combines partially on the map side. ``keys`` names further columns that
-    the line id determines (such as a storage block); grouping by them as well lets input
-    already partitioned by them skip the shuffle.
+    One shuffle and one sort by line id and date; a line has only a handful of versions, so no
+    key is hot. ``keys`` names further columns that the line id determines (such as a storage
+    block); input already partitioned by them skips the shuffle.
     """
-    keys = list(keys or [])
-    group = [*keys, "sales_order_detail_id"]
-    cols = [c for c in lines.columns if c not in group]
-    latest = F.max_by(F.struct(*cols), F.col("modified_date")).alias("_row")
-    return (
-        lines.groupBy(*group)
-        .agg(latest)
-        .select(*group, *[f"_row.{c}" for c in cols])
-        .select(*lines.columns)
-    )
+    versions = Window.partitionBy(*(keys or []), "sales_order_detail_id").orderBy(F.desc("modified_date"))
+    return lines.withColumn("_version", F.row_number().over(versions)).where("_version = 1").drop("_version")
 
 
 ORDER_LINE_CURRENT_SQL = """
@@ -444,10 +483,9 @@ def order_total_reconciliation(orders: DataFrame, lines: DataFrame) -> DataFrame
     An order without lines has a line sum of 0; lines of unknown orders are ignored.
     """
     latest = (
-        lines.groupBy("sales_order_detail_id")
-        .agg(F.max_by(F.struct("sales_order_id", "line_total"), F.col("modified_date")).alias("r"))
-        .groupBy(F.col("r.sales_order_id").alias("sales_order_id"))
-        .agg(F.sum("r.line_total").alias("line_sum"))
+        current_lines(lines.select("sales_order_detail_id", "modified_date", "sales_order_id", "line_total"))
+        .groupBy("sales_order_id")
+        .agg(F.sum("line_total").alias("line_sum"))
     )
     line_sum = half_up(F.coalesce(F.col("line_sum"), F.lit(0)), 4)
     return (

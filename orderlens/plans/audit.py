@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators import cleaning
 from orderlens.plans.io import run_concurrently, write_table
+from orderlens.session import checkpoint_dir
 from orderlens.sources import SalesTables
 
 
@@ -90,9 +91,13 @@ def order_header_quarantine(
     Each header row lands in exactly one table: faultless rows unchanged in the clean table,
     faulty rows with all columns plus ``reasons`` in the quarantine table. Both are replaced on
     a rerun. Returns (sales_order_id, reasons) of the quarantined rows, read back.
+
+    The header is read and judged once, against one reading of the clock if no ``as_of`` is
+    given, and both tables are written from the stored outcome.
     """
     t = SalesTables(spark, tables_dir)
-    flagged = header_faults(t.orders, t.sales_customer, as_of)
+    checkpoint_dir(spark)
+    flagged = header_faults(t.orders, t.sales_customer, as_of).checkpoint()
     write_table(flagged.where(F.col("reasons") == "").drop("reasons"), f"{out_dir}/clean_orders")
     write_table(flagged.where(F.col("reasons") != ""), f"{out_dir}/quarantine")
     return spark.read.parquet(f"{out_dir}/quarantine").select("sales_order_id", "reasons")

@@ -118,6 +118,10 @@ def analysis_reports(t: SalesTables, as_of: dt.datetime) -> dict[str, DataFrame]
         "days_to_ship": sales.days_to_ship(o),
         "seasonal_trend": sales.seasonal_trend(o),
         "order_anomalies": anomalies,
+        "order_total_reconciliation": sales.order_total_reconciliation(o, lines),
+        "approx_distinct_customers_by_month": sales.approx_distinct_customers_by_month(o),
+        "approx_order_value_quantiles": sales.approx_order_value_quantiles(o),
+        "approx_heavy_products": products.approx_heavy_products(lines),
         "peak_sales_month": sales.peak_sales_month(o),
         "unique_customers": customers.unique_customers(t.sales_customer, o),
         "customers_by_store": customers.customers_by_store(t.store, t.sales_customer),
@@ -141,6 +145,7 @@ def analysis_reports(t: SalesTables, as_of: dt.datetime) -> dict[str, DataFrame]
         "vendor_average_order": supply.vendor_average_order(v, poh),
         "vendor_delay_rank": supply.vendor_delay_rank(poh, v, pod),
         "vendor_lead_time_summary": supply.vendor_lead_time_summary(poh, v, pod),
+        "vendor_fill_rate": supply.vendor_fill_rate(poh, v, pod),
         "high_inventory_products": supply.high_inventory_products(p, inv),
         "inventory_forecast": forecast,
         "inventory_alert_summary": supply.inventory_alert_summary(lines, o, inv, as_of, forecast),

@@ -1,9 +1,9 @@
 """One entry per named report: ``name(spark, tables_dir) -> DataFrame``.
 
 Each reads the extract tables of ``tables_dir`` (``<table>.parquet`` files) with their declared
-schemas and returns the report as a lazy DataFrame; nothing runs until an action. Reports whose
-take a snapshot time without a natural default are run at ``AUDIT_AS_OF``; reports that
-default to the latest order date compute it from the header.
+schemas. Plain reports are lazy; rankings and reports that default to the latest order date run
+small jobs when called, and jobs that write tables run whole. Reports that take a snapshot time
+without a natural default are run at ``AUDIT_AS_OF``.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from orderlens.operators.cleaning import AUDIT_AS_OF
 from orderlens.plans import audit, load, publish
 from orderlens.session import output_root
 from orderlens.sources import SalesTables
+from orderlens.sources.tables import table_path
 from orderlens.streaming import order_lines, territory_day
 
 
@@ -285,6 +286,22 @@ def order_total_reconciliation(spark: SparkSession, tables_dir: str) -> DataFram
     return sales.order_total_reconciliation(t.orders, t.lines)
 
 
+def duplicate_email_holders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = SalesTables(spark, tables_dir)
+    return cleaning.duplicate_email_holders(t.person)
+
+
+def salesperson_quota_attainment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = SalesTables(spark, tables_dir)
+    quotas = spark.read.parquet(table_path(tables_dir, "sales_person_quota"))
+    return sales.salesperson_quota_attainment(t.orders, quotas, t.person)
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = SalesTables(spark, tables_dir)
+    return products.products_bought_together(t.lines)
+
+
 def vendor_fill_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = SalesTables(spark, tables_dir)
     return supply.vendor_fill_rate(t.purchase_order_header, t.vendor, t.purchase_order_detail)

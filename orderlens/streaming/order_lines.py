@@ -42,6 +42,7 @@ from orderlens.functions.numeric import dec
 from orderlens.operators.sales import ORDER_LINE_CURRENT_SQL, current_lines
 from orderlens.plans.io import child_names, path_exists, write_table
 from orderlens.sources.tables import SCHEMAS
+from orderlens.streaming.files import extract_stream, refuse_replaced_files
 
 LINE_SCHEMA = SCHEMAS["sales_order_detail"]
 LINE_COLUMNS = LINE_SCHEMA.fieldNames()
@@ -287,20 +288,19 @@ def merge_lines(
 ) -> DataFrame:
     """Batch upsert: merge ``lines`` into the table at ``root`` as the next batch.
 
-    Merging the same rows again accepts nothing new, so a rerun leaves the table unchanged.
-    Returns the current table.
+    Merging the same rows again accepts nothing new, so a rerun leaves the table unchanged. A
+    batch counts once its product totals, written last, are complete; a merge that stopped
+    earlier is done again under the same number. Returns the current table.
     """
-    done = _batches(spark, f"{root}/line_versions")
+    deltas = f"{root}/product_deltas"
+    done = [b for b in _batches(spark, deltas) if path_exists(spark, f"{deltas}/batch_id={b}/_SUCCESS")]
     apply_line_batch(spark, lines, (done[-1] + 1) if done else 0, root, compact_every, block_ids)
     return current_line_table(spark, root)
 
 
 def line_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of order-line extract files (``sales_order_detail*.parquet``)."""
-    reader = spark.readStream.schema(LINE_SCHEMA).option("pathGlobFilter", "sales_order_detail*.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return extract_stream(spark, source_dir, "sales_order_detail", max_files_per_trigger)
 
 
 def start_line_upsert(
@@ -319,8 +319,9 @@ def start_line_upsert(
     With ``available_now`` it processes what has arrived and stops; otherwise it runs on a
     ``processing_time`` trigger. Restarting with the same ``checkpoint`` resumes after the last
     committed batch. Every ``compact_every`` batches the table is compacted into a snapshot
-    with ``block_ids`` line ids per block.
+    with ``block_ids`` line ids per block. Refuses to start if a file it has read was replaced.
     """
+    refuse_replaced_files(spark, source_dir, "sales_order_detail", checkpoint)
 
     def each_batch(df: DataFrame, batch_id: int) -> None:
         apply_line_batch(df.sparkSession, df, batch_id, root, compact_every, block_ids)

@@ -14,17 +14,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.functions.numeric import dec
 from orderlens.plans.io import write_table
-from orderlens.sources.tables import SCHEMAS
+from orderlens.streaming.files import extract_stream, refuse_replaced_files
 
 
 def order_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of order-header extract files (``sales_order_header*.parquet``)."""
-    reader = spark.readStream.schema(SCHEMAS["sales_order_header"]).option(
-        "pathGlobFilter", "sales_order_header*.parquet"
-    )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return extract_stream(spark, source_dir, "sales_order_header", max_files_per_trigger)
 
 
 def revenue_by_territory_day(orders: DataFrame) -> DataFrame:
@@ -55,7 +50,11 @@ def start_revenue_by_territory_day(
     max_files_per_trigger: int | None = None,
     processing_time: str = "1 minute",
 ) -> StreamingQuery:
-    """Start the running aggregate; after each micro-batch ``out_path`` holds the full result."""
+    """Start the running aggregate; after each micro-batch ``out_path`` holds the full result.
+
+    Refuses to start if a file it has read was replaced.
+    """
+    refuse_replaced_files(spark, source_dir, "sales_order_header", checkpoint)
 
     def each_batch(df: DataFrame, batch_id: int) -> None:
         write_table(df, out_path)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.sales import current_lines
 from orderlens.streaming import order_lines, territory_day
+from orderlens.streaming.files import ReplacedFile
 from tests.compare import normalized
 
 
@@ -192,3 +193,63 @@ def test_territory_day_counts_late_rows_across_restart(spark, data_root, workdir
     territory_day.start_revenue_by_territory_day(spark, incoming, out, ckpt, max_files_per_trigger=1).awaitTermination()
     want = territory_day.revenue_by_territory_day(spark.read.parquet(src))
     assert normalized(spark.read.parquet(out).collect()) == normalized(want.collect())
+
+
+def _orders(data_root: str):
+    return pq.read_table(os.path.join(data_root, "odd", "sales_order_header.parquet"))
+
+
+def _territory_days(spark, incoming: str, workdir: str):
+    out, ckpt = os.path.join(workdir, "out"), os.path.join(workdir, "ckpt")
+    territory_day.start_revenue_by_territory_day(spark, incoming, out, ckpt).awaitTermination()
+    return normalized(spark.read.parquet(out).collect())
+
+
+def test_old_files_and_folders_of_part_files_count(spark, data_root, workdir):
+    """A file dated a month back arrives second, and a third part is a folder of part files."""
+    orders, incoming = _orders(data_root), os.path.join(workdir, "in")
+    third = orders.num_rows // 3
+    os.makedirs(os.path.join(incoming, "sales_order_header-c.parquet"))
+    pq.write_table(orders.slice(0, third), f"{incoming}/sales_order_header-a.parquet")
+    _territory_days(spark, incoming, workdir)
+    late = f"{incoming}/sales_order_header-b.parquet"
+    pq.write_table(orders.slice(third, third), late)
+    month_ago = os.path.getmtime(late) - 30 * 86_400
+    os.utime(late, (month_ago, month_ago))
+    pq.write_table(orders.slice(2 * third), f"{incoming}/sales_order_header-c.parquet/part-0.parquet")
+    got = _territory_days(spark, incoming, workdir)
+    src = spark.read.parquet(os.path.join(data_root, "odd", "sales_order_header.parquet"))
+    assert got == normalized(territory_day.revenue_by_territory_day(src).collect())
+
+
+def test_replaced_file_is_refused(spark, data_root, workdir):
+    orders, incoming = _orders(data_root), os.path.join(workdir, "in")
+    os.makedirs(incoming)
+    path = f"{incoming}/sales_order_header.parquet"
+    pq.write_table(orders.slice(0, 100), path)
+    _territory_days(spark, incoming, workdir)
+    _territory_days(spark, incoming, workdir)  # nothing new is fine
+    pq.write_table(orders, path)
+    later = os.path.getmtime(path) + 5
+    os.utime(path, (later, later))
+    with pytest.raises(ReplacedFile):
+        _territory_days(spark, incoming, workdir)
+
+
+def test_merge_stopped_between_its_writes_is_done_again(spark, data_root, workdir, monkeypatch):
+    lines = spark.read.parquet(os.path.join(data_root, "odd", "sales_order_detail.parquet"))
+    write = order_lines.write_table
+
+    def stopped(df, path, *args, **kwargs):
+        if "product_deltas" in path:
+            raise InterruptedError("stopped")
+        write(df, path, *args, **kwargs)
+
+    monkeypatch.setattr(order_lines, "write_table", stopped)
+    with pytest.raises(InterruptedError):
+        order_lines.merge_lines(spark, lines, workdir)
+    monkeypatch.undo()
+    current = order_lines.merge_lines(spark, lines, workdir)
+    totals = order_lines.product_quantities(spark, workdir)
+    assert current.count() == current_lines(lines).count()
+    assert totals.agg(F.sum("line_count")).first()[0] == current.count()
