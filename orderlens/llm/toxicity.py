@@ -17,7 +17,7 @@ from orderlens.llm.common import hashed_sample, saved
 #: Labelled documents that terms, label model and classifier are fitted on (a bound up to chance).
 SAMPLE_DOCUMENTS = 20_000
 #: Terms in the learned lexicons, and in how many toxic documents of the sample each must occur.
-MAX_TERMS, MIN_TOXIC_DOCUMENTS = 600, 8
+MAX_TERMS, MIN_TOXIC_DOCUMENTS = 600, 5
 #: Beginnings of words by which inflected and compound forms are found.
 STEM_LENGTHS = (4, 5, 6)
 #: Lexicons learned per kind of term; voters over separate terms can check each other.
@@ -137,16 +137,16 @@ def fit_labels(
     Rows are patterns of votes with the known label (1, 0, or -1 for none) and their number of
     documents. Given the label, each voter depends on one other at most: the tree that explains
     most of their common errors. Expectation maximisation alternates between the labels of the
-    unlabelled rows and the probabilities of votes in the tree.
+    unlabelled rows and the probabilities of votes, first without and then with the tree.
     """
     bits = (votes[:, None] >> np.arange(voters) & 1).astype(float)
     truth = np.where(toxic >= 0, toxic, np.clip(0.02 + 0.3 * bits.sum(axis=1), 0, 0.98))
-    for _ in range(rounds):
+    for done in range(2 * rounds):
         weights = np.stack([documents * (1 - truth), documents * truth])
         both = np.einsum("cr,ri,rj->cij", weights, bits, bits)
         totals = weights.sum(axis=1)
         one = (np.einsum("cii->ci", both) + 0.1) / (totals[:, None] + 1)
-        parent = _tree(both, totals)
+        parent = _tree(both, totals) if done >= rounds else [-1] * voters
         log = np.log((totals + 1) / (totals.sum() + 2))[:, None].repeat(len(bits), axis=1)
         for i, j in enumerate(parent):
             if j < 0:
@@ -188,7 +188,7 @@ def _tree(both: np.ndarray, totals: np.ndarray) -> list[int]:
         outside = [i for i in range(n) if i not in inside]
         best = gain[np.ix_(outside, inside)]
         i, j = np.unravel_index(best.argmax(), best.shape)
-        if best[i, j] > 1e-4:
+        if best[i, j] > 1e-3:
             parent[outside[i]] = inside[j]
         inside.append(outside[i])
     return parent
