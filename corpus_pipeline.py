@@ -24,12 +24,7 @@ from orderlens.session import output_root
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents without a letter or unlike every language that the corpus labels."""
     model = language_id.fit_languages(docs, F.lit(True))
-    rejected = (
-        language_id.identify_languages(docs, model)
-        .where("rejected")
-        .select(F.col("doc_id").alias("rejected_id"))
-    )
-    return docs.join(rejected, F.col("doc_id").eqNullSafe(F.col("rejected_id")), "left_anti")
+    return language_id.in_known_language(docs, model)
 
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -40,8 +35,7 @@ def unrepeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near duplicates."""
-    copies = simhash_dedup.near_duplicates(docs).where("doc_id != component_id")
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return simhash_dedup.without_near_duplicates(docs)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.common import hashed_sample, saved
@@ -146,38 +146,41 @@ def fit_languages(docs: DataFrame, training: Column) -> LanguageModel:
     )
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """(doc_id, lang_pred, score, rejected) for every row of ``docs`` (doc_id, text, ...).
+def nearest_language(text: Column, model: LanguageModel) -> Column:
+    """struct(lang_pred, score, rejected) of a text.
 
     ``lang_pred`` is the language of the most similar centroid (ties: the first by name), score
     its cosine. Null texts and texts without a letter are ``und`` with score 0. ``rejected``
     marks those and texts too far from every centroid.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = SparkSession.active().sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("lang_pred string, score double, rejected boolean")
+    def nearest(texts: pa.Array) -> pa.Array:
         idf, centroids, languages = shared.value
-        for batch in batches:
-            for start in range(0, batch.num_rows, 512):
-                part = batch.slice(start, 512)
-                counts = [ngram_counts(text.as_py()) for text in part.column(1)]
-                found = [i for i, c in enumerate(counts) if c is not None and languages]
-                predicted, score = [UNKNOWN] * len(counts), np.zeros(len(counts))
-                if found:
-                    cosines = _vectors([counts[i] for i in found], idf) @ centroids.T
-                    for i, nearest in zip(found, cosines.argmax(axis=1)):
-                        predicted[i] = languages[nearest]
-                    score[found] = np.clip(cosines.max(axis=1), 0, 1)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column(0),
-                        pa.array(predicted, pa.string()),
-                        pa.array(score),
-                        pa.array(score < LEAST_SIMILARITY),
-                    ],
-                    ["doc_id", "lang_pred", "score", "rejected"],
-                )
-
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id bigint, lang_pred string, score double, rejected boolean"
-    )
+        predicted, score = [UNKNOWN] * len(texts), np.zeros(len(texts))
+        for start in range(0, len(texts), 512):
+            counts = enumerate((ngram_counts(t.as_py()) for t in texts[start : start + 512]), start)
+            found = {i: c for i, c in counts if c is not None and languages}
+            if found:
+                cosines = _vectors(list(found.values()), idf) @ centroids.T
+                for i, best in zip(found, cosines.argmax(axis=1)):
+                    predicted[i] = languages[best]
+                score[list(found)] = np.clip(cosines.max(axis=1), 0, 1)
+        return pa.StructArray.from_arrays(
+            [pa.array(predicted, pa.string()), pa.array(score), pa.array(score < LEAST_SIMILARITY)],
+            ["lang_pred", "score", "rejected"],
+        )
+
+    return nearest(text.cast("string"))
+
+
+def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """(doc_id, lang_pred, score, rejected) for every row of ``docs`` (doc_id, text, ...)."""
+    found = nearest_language(F.col("text"), model).alias("found")
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), found).select("doc_id", "found.*")
+
+
+def in_known_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of ``docs`` (text, ...) whose text is not rejected, with all their columns."""
+    return docs.where(~nearest_language(F.col("text"), model)["rejected"])

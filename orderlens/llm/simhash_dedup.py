@@ -53,7 +53,8 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """(doc_id, fingerprint) of every row of ``docs``; the 64 bits are kept as a signed bigint."""
+    """(doc_id, text_hash, fingerprint) of every row of ``docs``; the 64 bits are kept as a signed
+    bigint."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -61,11 +62,13 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
                 (fingerprint(text.as_py(), shingle_words) for text in batch.column(1)), np.uint64
             )
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(prints.view(np.int64))], ["doc_id", "fingerprint"]
+                [batch.column(0), batch.column(2), pa.array(prints.view(np.int64))],
+                ["doc_id", "text_hash", "fingerprint"],
             )
 
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id bigint, fingerprint bigint"
+    text = F.col("text").cast("string")
+    return docs.select(F.col("doc_id").cast("bigint"), text, F.xxhash64(text)).mapInArrow(
+        run, "doc_id bigint, text_hash bigint, fingerprint bigint"
     )
 
 
@@ -81,9 +84,9 @@ def bit_count_point(bits: Column) -> Column:
 
 
 def near_links(prints: DataFrame) -> DataFrame:
-    """(a, b): ids of all pairs of different fingerprints at most two bits apart, each pair once.
+    """(a, b): all pairs of different fingerprints at most two bits apart, each pair once.
 
-    ``prints`` has one row (id, fingerprint) per fingerprint. The Manhattan distance between bit
+    ``prints`` has one row (fingerprint) per fingerprint. The Manhattan distance between bit
     counts per segment is never more than the number of differing bits. Two points at most two
     steps apart share a point within one step of both, so every fingerprint is entered at its own
     grid point and the neighbouring ones, points are joined, and the differing bits are counted.
@@ -101,8 +104,8 @@ def near_links(prints: DataFrame) -> DataFrame:
             F.struct(down.alias("cell"), F.lit(-i - 1).alias("step")),
         ]
     grid = (
-        prints.select("id", "fingerprint", bit_count_point(F.col("fingerprint")).alias("point"))
-        .select("id", "fingerprint", F.inline(F.array(*entered)))
+        prints.select("fingerprint", bit_count_point(F.col("fingerprint")).alias("point"))
+        .select("fingerprint", F.inline(F.array(*entered)))
         .where("cell is not null")
     )
     a, b = grid.alias("a"), grid.alias("b")
@@ -119,21 +122,47 @@ def near_links(prints: DataFrame) -> DataFrame:
         & (F.col("a.fingerprint") < F.col("b.fingerprint"))
         & near
         & met_once,
-    ).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
+    ).select(F.col("a.fingerprint").alias("a"), F.col("b.fingerprint").alias("b"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """(doc_id, fingerprint, component_id) for every row of ``docs`` (doc_id, text, ...).
+    """(doc_id, text_hash, fingerprint, group, component_id) for every row of ``docs`` (doc_id,
+    text, ...).
 
-    Documents link when their fingerprints differ in at most two bits; the component is the
-    smallest doc_id reachable by links, the document's own included. Null and empty texts have
-    fingerprint 0 and link like any other. A row without an id takes the component of the rows
-    with its fingerprint, null if none of them has an id. Repeated rows stay.
+    Documents link when their fingerprints differ in at most two bits. ``group`` is the smallest
+    fingerprint reachable by links, ``component_id`` the smallest doc_id, the document's own
+    included (null if no row of the group has an id). Null and empty texts have fingerprint 0 and
+    link like any other. Repeated rows stay; different texts under one id are told apart.
     """
     prints = saved(fingerprints(docs, shingle_words))
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id"))
-    parts = connected_components(near_links(distinct.where("id is not null")))
-    owners = distinct.join(parts, F.col("id") == F.col("node"), "left").select(
-        "fingerprint", F.coalesce("component", "id").alias("component_id")
+    distinct = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id")))
+    parts = connected_components(near_links(distinct.select("fingerprint")))
+    grouped = distinct.join(parts, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", F.coalesce("component", "fingerprint").alias("group"), "id"
     )
-    return prints.join(owners, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    owners = grouped.groupBy("group").agg(F.min("id").alias("component_id"))
+    return prints.join(grouped.join(owners, "group").drop("id"), "fingerprint").select(
+        "doc_id", "text_hash", "fingerprint", "group", "component_id"
+    )
+
+
+def without_near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
+    """One row of every group of near duplicates in ``docs``, with all its columns.
+
+    The row with the smallest doc_id stays (rows without an id come last; of different texts under
+    that id, the one with the smallest hash; of equal rows, any).
+    """
+    key, last = ["key_id", "key_hash"], F.lit((1 << 63) - 1)
+    chosen = (
+        near_duplicates(docs, shingle_words)
+        .where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+        .groupBy("group", F.coalesce("doc_id", last).alias("key_id"))
+        .agg(F.min("text_hash").alias("key_hash"))
+        .select(*key)
+    )
+    rows = docs.select(
+        F.struct("*").alias("row"),
+        F.coalesce(F.col("doc_id").cast("bigint"), last).alias("key_id"),
+        F.xxhash64(F.col("text").cast("string")).alias("key_hash"),
+    )
+    return rows.join(chosen, key).dropDuplicates(key).select("row.*")
