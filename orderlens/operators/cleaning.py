@@ -419,17 +419,23 @@ FROM product
 """
 
 
+def _store_key() -> Column:
+    """store_id; where it is null, a negative number that no store has. Most customers have no
+    store, and null keys would all meet in one task of a join."""
+    return F.coalesce("store_id", -1 - F.abs("customer_id"))
+
+
 def customer_completeness(customer: DataFrame, person: DataFrame, store: DataFrame) -> DataFrame:
     """Per customer: whether its person link and its store link resolve.
 
     The id lists are de-duplicated before the outer joins so each customer gets exactly one row.
     """
     persons = person.select(F.col("business_entity_id").alias("person_id")).distinct().withColumn("_p", F.lit(True))
-    stores = store.select(F.col("business_entity_id").alias("store_id")).distinct().withColumn("_s", F.lit(True))
+    stores = store.select(F.col("business_entity_id").alias("_store")).distinct().withColumn("_s", F.lit(True))
     flagged = (
         customer.select("customer_id", "person_id", "store_id")
         .join(persons, "person_id", "left")
-        .join(stores, "store_id", "left")
+        .join(stores, _store_key() == F.col("_store"), "left")
         .select(
             "customer_id",
             F.coalesce("_p", F.lit(False)).alias("has_person"),
@@ -452,10 +458,9 @@ FROM sales_customer c
 def orphan_customer_rows(customer: DataFrame, person: DataFrame, store: DataFrame) -> DataFrame:
     """Whole customer rows whose person_id matches no person and store_id no store."""
     persons = person.select(F.col("business_entity_id").alias("person_id"))
-    stores = store.select(F.col("business_entity_id").alias("store_id"))
-    return customer.join(persons, "person_id", "left_anti").join(stores, "store_id", "left_anti").select(
-        *customer.columns
-    )
+    stores = store.select(F.col("business_entity_id").alias("_store"))
+    nobody = customer.join(persons, "person_id", "left_anti")
+    return nobody.join(stores, _store_key() == F.col("_store"), "left_anti").select(*customer.columns)
 
 
 def orphan_customers(

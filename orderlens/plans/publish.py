@@ -202,3 +202,13 @@ def register_cleaned_views(spark: SparkSession, tables_dir: str) -> list[str]:
     for name, df in views.items():
         df.createOrReplaceTempView(name)
     return list(views)
+
+
+def write_campaign_lists(
+    spark: SparkSession, tables_dir: str, out_dir: str, as_of: dt.datetime | str | None = None, min_days: int = 180
+) -> DataFrame:
+    """Write one mailing list per campaign (``out_dir/campaign=<name>``) and return them all."""
+    t = SalesTables(spark, tables_dir)
+    lists = customers.campaign_mailing_list(t.orders, t.sales_customer, t.person, as_of, min_days)
+    write_table(lists, out_dir, partition_by=["campaign"])
+    return spark.read.schema(lists.schema).parquet(out_dir).select(lists.columns)

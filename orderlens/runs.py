@@ -302,6 +302,14 @@ def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     return products.products_bought_together(t.lines)
 
 
+def overstock_return_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = SalesTables(spark, tables_dir)
+    return supply.overstock_return_list(
+        t.lines, t.orders, t.product_inventory, t.product,
+        t.purchase_order_header, t.purchase_order_detail, t.vendor, AUDIT_AS_OF,
+    )
+
+
 def vendor_fill_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = SalesTables(spark, tables_dir)
     return supply.vendor_fill_rate(t.purchase_order_header, t.vendor, t.purchase_order_detail)
@@ -344,6 +352,11 @@ def cleaned_sales_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish.write_cleaned_sales_fact(spark, tables_dir, out, AUDIT_AS_OF)
 
 
+def campaign_mailing_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = _job_dir(spark, "campaign_mailing_list", tables_dir)
+    return publish.write_campaign_lists(spark, tables_dir, out, AUDIT_AS_OF)
+
+
 def weekly_reorder_alert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish.weekly_reorder_alert(spark, tables_dir, _job_dir(spark, "weekly_reorder_alert", tables_dir))
 
