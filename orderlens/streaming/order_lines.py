@@ -11,17 +11,18 @@ Layout under a table root:
 * ``snapshots/upto=<k>/lines`` and ``.../products`` - every ``compact_every`` batches, the
   latest accepted version per line id and the summed product deltas over batches 0..k. A
   snapshot counts once its ``products`` folder carries the ``_SUCCESS`` marker. Snapshot lines
-  sit in id blocks, ``lines/block_ids=<w>/id_block=<b>/``, where block b holds the line ids
-  with ``id div w = b``; the width w is part of the path, so readers need no other setting.
+  sit in id blocks, ``lines/id_block=<b>/``, where block b holds the line ids with
+  ``id div w = b``. A snapshot writes only the blocks that changed since the one before; its
+  ``blocks`` table names, for every block, the snapshot that holds its newest lines.
 
 The current table is the latest accepted version per line id; product totals are the sums of
 the deltas. Readers start from the newest complete snapshot and add only the batch folders after
 it, so the work per batch follows the batch and the batches since the last snapshot, not the
-whole history. Each batch reads only the snapshot blocks its line ids fall in (partition pruning
-at file listing, whether the revised ids are new or scattered over old orders), and within them
+whole history. Each batch reads only the snapshot blocks its line ids fall in (no other folder is
+listed, whether the revised ids are new or scattered over old orders), and within them
 only its id range (files are sorted by line id, so row-group statistics skip the rest). Batch
-folders at or below a snapshot are no longer read; a retention policy on the store can expire
-them.
+folders at or below a snapshot are no longer read, nor are blocks that a later snapshot wrote anew;
+a retention policy on the store can expire them.
 
 Each batch writes only its own folders (overwrite) and looks only at folders of earlier batches;
 a snapshot is written once and never rewritten. Replaying a batch after a failure therefore
@@ -64,10 +65,8 @@ COMPACT_EVERY = 20
 # Line ids per snapshot block: one block is one folder of at most this many lines (a few
 # hundred MB of Parquet), written by one task.
 BLOCK_IDS = 1 << 22
-# A batch touching more blocks than this reads the whole snapshot instead of listing blocks.
-MAX_LISTED_BLOCKS = 1024
 _ID = "sales_order_detail_id"
-_BLOCK_COLUMNS = ["block_ids", "id_block"]
+_BLOCKS_SCHEMA = "id_block bigint, block_ids bigint, upto bigint"
 
 
 def _batches(spark: SparkSession, path: str) -> list[int]:
@@ -108,27 +107,33 @@ def latest_snapshot(spark: SparkSession, root: str, before: int | None = None) -
 
 
 def _block_of(width: int):
-    """The snapshot block of a line id: integer division by the block width."""
-    return F.expr(f"{_ID} div {int(width)}")
+    """The snapshot block of a line id: integer division by the block width; -1 for no id."""
+    return F.coalesce(F.expr(f"{_ID} div {int(width)}"), F.lit(-1)).cast("long")
 
 
-def _snapshot_lines(spark: SparkSession, root: str, upto: int, touching: DataFrame | None) -> DataFrame:
-    """The snapshot's lines; with ``touching`` (rows with a line id), only the blocks they hit.
+def _blocks_hit(lines: DataFrame, width: int) -> set[int]:
+    """The blocks that line ids fall in; at most one number per ``width`` ids of the table."""
+    return {r[0] for r in lines.select(_block_of(width)).distinct().collect()}
 
-    The touched blocks are found by a distinct over the batch's ids; up to
-    ``MAX_LISTED_BLOCKS`` of them become a partition filter, so the scan lists and reads only
-    those folders. A batch spread over more blocks reads them all (still exact).
-    """
-    path = f"{_snapshot(root, upto)}/lines"
-    schema = StructType(LINE_SCHEMA.fields + [StructField(c, LongType()) for c in _BLOCK_COLUMNS])
-    lines = spark.read.schema(schema).option("basePath", path).parquet(path)
-    widths = {int(n.split("=", 1)[1]) for n in child_names(spark, path) if n.startswith("block_ids=")}
-    if touching is not None and len(widths) == 1:
-        width = widths.pop()
-        rows = touching.select(_block_of(width).alias("b")).distinct().limit(MAX_LISTED_BLOCKS + 1).collect()
-        if len(rows) <= MAX_LISTED_BLOCKS:
-            lines = lines.where(F.col("id_block").isin([r["b"] for r in rows]))
-    return lines.select(*LINE_COLUMNS)
+
+def _newest_blocks(spark: SparkSession, root: str, upto: int | None) -> tuple[dict[int, int], int | None]:
+    """For every block the snapshot that holds its lines as of snapshot ``upto``, and the width."""
+    if upto is None:
+        return {}, None
+    rows = spark.read.schema(_BLOCKS_SCHEMA).parquet(f"{_snapshot(root, upto)}/blocks").collect()
+    return {r["id_block"]: r["upto"] for r in rows}, rows[0]["block_ids"] if rows else None
+
+
+def _snapshot_lines(spark: SparkSession, root: str, upto: int, touching: DataFrame | None) -> DataFrame:
+    """The snapshot's lines; with ``touching`` (rows with a line id), only the blocks they hit."""
+    newest, width = _newest_blocks(spark, root, upto)
+    if touching is not None and newest:
+        hit = _blocks_hit(touching, width)
+        newest = {block: at for block, at in newest.items() if block in hit}
+    if not newest:
+        return spark.createDataFrame([], LINE_SCHEMA)
+    folders = [f"{_snapshot(root, at)}/lines/id_block={block}" for block, at in sorted(newest.items())]
+    return spark.read.schema(LINE_SCHEMA).parquet(*folders)
 
 
 def committed_versions(
@@ -174,6 +179,9 @@ def _product_sums(spark: SparkSession, root: str, before: int | None = None) ->
 def compact(spark: SparkSession, root: str, upto: int, block_ids: int = BLOCK_IDS) -> None:
     """Write the snapshot of batches 0..``upto``: latest version per line and product sums.
 
+    Only blocks with lines accepted since the last snapshot are read and written; the others stay
+    where they are. The first snapshot with lines fixes the block width of the table.
+
     A complete snapshot is left as it is (its content is fixed by the committed batches), so a
     replayed batch never rewrites a snapshot a reader may be using. Lines are shuffled by their
     id block and deduplicated within it (one shuffle; a block holds at most ``block_ids`` line
@@ -182,15 +190,21 @@ def compact(spark: SparkSession, root: str, upto: int, block_ids: int = BLOCK_ID
     """
     if _snapshot_complete(spark, root, upto):
         return
-    target = _snapshot(root, upto)
-    versions = committed_versions(spark, root, before=upto + 1)
-    if versions is None:
+    target, base = _snapshot(root, upto), latest_snapshot(spark, root, before=upto)
+    later = _read_batches(spark, f"{root}/line_versions", _LOGGED_SCHEMA, base, upto + 1)
+    if later is None:
         return
-    blocked = versions.select(
-        "*", F.lit(int(block_ids)).cast("long").alias("block_ids"), _block_of(block_ids).alias("id_block")
-    ).repartition("id_block")
-    latest = current_lines(blocked, keys=_BLOCK_COLUMNS).sortWithinPartitions(*_BLOCK_COLUMNS, _ID)
-    write_table(latest, f"{target}/lines", partition_by=_BLOCK_COLUMNS)
+    newest, width = _newest_blocks(spark, root, base)
+    width = width or int(block_ids)
+    changed = _blocks_hit(later, width)
+    if changed:
+        versions = committed_versions(spark, root, before=upto + 1, touching=later)
+        blocked = versions.select("*", _block_of(width).alias("id_block")).repartition("id_block")
+        latest = current_lines(blocked, keys=["id_block"]).sortWithinPartitions("id_block", _ID)
+        write_table(latest, f"{target}/lines", partition_by=["id_block"])
+    newest |= dict.fromkeys(changed, upto)
+    rows = [(block, width, at) for block, at in sorted(newest.items())]
+    write_table(spark.createDataFrame(rows, _BLOCKS_SCHEMA).coalesce(1), f"{target}/blocks")
     write_table(_product_sums(spark, root, before=upto + 1), f"{target}/products")
 
 

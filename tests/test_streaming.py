@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import re
 import tempfile
 
 import pyarrow.parquet as pq
@@ -135,8 +134,6 @@ def test_snapshot_scan_reads_only_touched_blocks(spark, data_root, workdir):
     picked = [ids[1], ids[len(ids) // 2], ids[-2]]
     touching = lines.where(F.col("sales_order_detail_id").isin(picked))
     previous = order_lines.committed_versions(spark, root, before=1, touching=touching)
-    plan = previous._jdf.queryExecution().executedPlan().toString()
-    assert re.search(r"PartitionFilters: \[[^\]]*id_block", plan)
     # Only the three blocks are read, and they hold the current version of every picked line.
     assert _blocks_of(previous, 1000) == {i // 1000 for i in picked}
     want = current_lines(lines).where(F.col("sales_order_detail_id").isin(picked))
@@ -144,23 +141,17 @@ def test_snapshot_scan_reads_only_touched_blocks(spark, data_root, workdir):
     assert normalized(got.collect()) == normalized(want.collect())
 
 
-def test_batch_over_many_blocks_reads_the_whole_snapshot(spark, data_root, workdir, monkeypatch):
-    src = os.path.join(data_root, "odd", "sales_order_detail.parquet")
-    chunks = _split(src, "sales_order_detail", 2, seed=3)
-    incoming = os.path.join(workdir, "in")
-    os.makedirs(incoming)
-    _write(chunks, incoming, "sales_order_detail", 0)
+def test_snapshot_writes_only_changed_blocks(spark, data_root, workdir):
+    lines = spark.read.parquet(os.path.join(data_root, "odd", "sales_order_detail.parquet"))
     root = os.path.join(workdir, "current")
-    monkeypatch.setattr(order_lines, "MAX_LISTED_BLOCKS", 2)
-    first = spark.read.parquet(os.path.join(incoming, "sales_order_detail-000.parquet"))
-    second = spark.read.parquet(os.path.join(incoming, "sales_order_detail-001.parquet"))
-    order_lines.merge_lines(spark, first, root, compact_every=1, block_ids=1000)
-    assert len(_blocks_of(second, 1000)) > 2
-    previous = order_lines.committed_versions(spark, root, before=1, touching=second)
-    assert _blocks_of(previous, 1000) == _blocks_of(first, 1000)
-    order_lines.merge_lines(spark, second, root, compact_every=1, block_ids=1000)
-    want = current_lines(spark.read.parquet(src))
-    assert normalized(order_lines.current_line_table(spark, root).collect()) == normalized(want.collect())
+    order_lines.merge_lines(spark, lines, root, compact_every=1, block_ids=1000)
+    one = lines.where("sales_order_detail_id is not null").orderBy("sales_order_detail_id").limit(1)
+    revised = one.withColumn("modified_date", F.expr("modified_date + interval 9000 days"))
+    got = order_lines.merge_lines(spark, revised, root, compact_every=1, block_ids=1000)
+    assert order_lines.latest_snapshot(spark, root) == 1
+    written = [n for n in os.listdir(f"{root}/snapshots/upto=1/lines") if n.startswith("id_block=")]
+    assert written == [f"id_block={one.first()['sales_order_detail_id'] // 1000}"]
+    assert normalized(got.collect()) == normalized(current_lines(lines.union(revised)).collect())
 
 
 def test_empty_batch_snapshot_then_lines(spark, data_root, workdir):
