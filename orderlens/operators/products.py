@@ -8,7 +8,7 @@ the product catalogue, which then meets one row per product.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.grouping import name_keys
@@ -236,6 +236,12 @@ def territory_line_margins(
     )
 
 
+def _profit_margin() -> Column:
+    """Margin in percent from revenue and cost; the share is rounded to two places first."""
+    share = div_round(F.col("revenue") - F.col("cost"), F.col("revenue"), 2)
+    return (share * 100).cast(dec(38, 2))
+
+
 def territory_profit_rank(
     territory: DataFrame, orders: DataFrame, lines: DataFrame, product: DataFrame
 ) -> DataFrame:
@@ -245,10 +251,7 @@ def territory_profit_rank(
     tie; NULL when revenue is 0. At most one row per territory reaches the ranking window.
     """
     margins = territory_line_margins(territory, orders, lines, product).select(
-        "territory_name",
-        (div_round(F.col("revenue") - F.col("cost"), F.col("revenue"), 2) * 100)
-        .cast(dec(38, 2))
-        .alias("profit_margin"),
+        "territory_name", _profit_margin().alias("profit_margin")
     )
     return with_small_dense_rank(margins, "profit_margin", "profit_rank").orderBy(
         "profit_rank", "territory_name"
@@ -274,6 +277,85 @@ FROM m ORDER BY 3, 1
 """
 
 
+def territory_margin_drivers(
+    territory: DataFrame, orders: DataFrame, lines: DataFrame, product: DataFrame, max_margin: int = 30
+) -> DataFrame:
+    """What eats each territory's profit margin: discounts, sales below cost or freight.
+
+    ``low_margin`` marks margins below ``max_margin`` percent. Discounts are a share of the list
+    value of all lines, sales below standard cost a share of line revenue, freight (faulty freight
+    counts as 0) a share of the subtotals of all orders, those without lines included. Every
+    detail row counts. Lines are summed per territory, product and price before they meet the
+    product's cost, so a product that is sold very often is a few rows by then.
+    """
+    price, discount = F.col("unit_price"), F.col("unit_price_discount").cast(dec(9, 4))
+    order_territory = orders.select("sales_order_id", "territory_id")
+    per_price = (
+        lines.join(order_territory, "sales_order_id")
+        .groupBy("territory_id", "product_id", "unit_price", "unit_price_discount")
+        .agg(F.sum("line_total").alias("revenue"), F.sum("order_qty").alias("qty"))
+    )
+    listed = (price * F.col("qty")).cast(dec(28, 4))
+    paid = price * (1 - discount)
+    names = F.broadcast(territory.select("territory_id", F.col("name").alias("territory_name")))
+    margins = (
+        per_price.join(product.select("product_id", "standard_cost"), "product_id")
+        .join(names, "territory_id")
+        .groupBy("territory_name")
+        .agg(
+            F.sum("revenue").alias("revenue"),
+            F.sum(F.col("standard_cost") * F.col("qty")).alias("cost"),
+            F.sum(listed).alias("listed"),
+            F.sum((listed * discount).cast(dec(38, 8))).alias("discount"),
+            F.sum(F.when(paid < F.col("standard_cost"), F.col("revenue"))).alias("below_cost"),
+        )
+    )
+    freight = F.when(F.col("freight") > 0, F.col("freight")).otherwise(0)
+    charges = (
+        orders.groupBy("territory_id")
+        .agg(F.sum(freight).alias("freight"), F.sum("sub_total").alias("sub_total"))
+        .join(names, "territory_id")
+        .groupBy("territory_name")
+        .agg(F.sum("freight").alias("freight"), F.sum("sub_total").alias("sub_total"))
+    )
+    margin = _profit_margin()
+    below_cost = F.coalesce("below_cost", F.lit(0))
+    return margins.join(charges, "territory_name").select(
+        "territory_name",
+        margin.alias("profit_margin"),
+        (margin < max_margin).alias("low_margin"),
+        div_round(F.col("discount"), F.col("listed"), 2, factor=100).alias("discount_percent"),
+        div_round(below_cost, F.col("revenue"), 2, factor=100).alias("below_cost_percent"),
+        div_round(F.col("freight"), F.col("sub_total"), 2, factor=100).alias("freight_percent"),
+    )
+
+
+TERRITORY_MARGIN_DRIVERS_SQL = f"""
+WITH m AS ({TERRITORY_MARGINS_SQL}),
+l AS (
+  SELECT t.name AS territory_name, sum(d.line_total) AS revenue,
+         sum(d.unit_price * d.order_qty) AS listed,
+         sum(CAST(d.unit_price * d.order_qty AS DECIMAL(24,4)) * CAST(d.unit_price_discount AS DECIMAL(9,4))) AS discount,
+         coalesce(sum(d.line_total) FILTER (
+           CAST(d.unit_price AS DECIMAL(19,4)) * CAST(1 - d.unit_price_discount AS DECIMAL(9,4)) < p.standard_cost), 0)
+           AS below_cost
+  FROM sales_order_detail d
+  JOIN sales_order_header h ON d.sales_order_id = h.sales_order_id
+  JOIN sales_territory t ON h.territory_id = t.territory_id
+  JOIN product p ON d.product_id = p.product_id
+  GROUP BY 1
+), f AS (
+  SELECT t.name AS territory_name, sum(greatest(coalesce(freight, 0), 0)) AS freight, sum(sub_total) AS sub_total
+  FROM sales_order_header h JOIN sales_territory t ON h.territory_id = t.territory_id GROUP BY 1
+)
+SELECT territory_name, profit_margin, profit_margin < 30 AS low_margin,
+       {duck_div_round("discount", "listed", 2, 100)} AS discount_percent,
+       {duck_div_round("below_cost", "revenue", 2, 100)} AS below_cost_percent,
+       {duck_div_round("freight", "sub_total", 2, 100)} AS freight_percent
+FROM m JOIN l USING (territory_name) JOIN f USING (territory_name)
+"""
+
+
 def revenue_by_category_month(
     subcategory: DataFrame, product: DataFrame, lines: DataFrame, orders: DataFrame
 ) -> DataFrame:

@@ -12,7 +12,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import cleaning, customers, findings, products, sales, supply
+from orderlens.operators import cleaning, customers, findings, forecasts, products, sales, supply
 from orderlens.operators.cleaning import AUDIT_AS_OF
 from orderlens.plans import audit, load, publish
 from orderlens.session import output_root
@@ -310,6 +310,21 @@ def overstock_return_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def territory_margin_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = SalesTables(spark, tables_dir)
+    return products.territory_margin_drivers(t.sales_territory, t.orders, t.lines, t.product)
+
+
+def territory_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = SalesTables(spark, tables_dir)
+    return forecasts.territory_revenue_forecast(t.orders, t.sales_territory)
+
+
+def customer_return_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = SalesTables(spark, tables_dir)
+    return forecasts.customer_return_scores(t.orders)
+
+
 def vendor_fill_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = SalesTables(spark, tables_dir)
     return supply.vendor_fill_rate(t.purchase_order_header, t.vendor, t.purchase_order_detail)
