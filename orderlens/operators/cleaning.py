@@ -486,17 +486,30 @@ WHERE NOT EXISTS (SELECT 1 FROM person p WHERE p.business_entity_id = c.person_i
 """
 
 
+#: Join keys that the lines of one product are spread over.
+PRODUCT_PARTS = 16
+
+
 def sales_fact(lines: DataFrame, orders: DataFrame, product: DataFrame) -> DataFrame:
     """Line-grain sales fact: each detail row with its order header and product.
 
     Lines without a known order or product drop out; repeated and superseded rows each give a
     row. Amounts are rounded to cents. The order's freight repeats on each of its lines, so it
     must not be summed over lines.
+
+    One product can hold a large share of all lines, so the lines of each product are spread over
+    ``PRODUCT_PARTS`` join keys by their order; the far smaller catalogue is repeated for each.
     """
+    names = product.select(
+        "product_id",
+        F.col("name").alias("cleaned_product_name"),
+        F.explode(F.sequence(F.lit(0), F.lit(PRODUCT_PARTS - 1))).alias("_part"),
+    )
     return (
         lines.select("sales_order_id", "product_id", "line_total")
         .join(orders.select("sales_order_id", "order_date", "customer_id", "freight"), "sales_order_id")
-        .join(product.select("product_id", F.col("name").alias("cleaned_product_name")), "product_id")
+        .withColumn("_part", F.pmod(F.hash("sales_order_id"), F.lit(PRODUCT_PARTS)))
+        .join(names, ["product_id", "_part"])
         .select(
             "sales_order_id",
             "order_date",
