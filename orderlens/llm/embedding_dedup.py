@@ -213,13 +213,18 @@ def _linked(entries: DataFrame, min_cosine: float) -> tuple[DataFrame, DataFrame
         )
     )
     placed = saved(placed)
-    sizes = placed.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / VECTORS_PER_BLOCK).alias("parts"))
+    sizes = saved(
+        placed.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / VECTORS_PER_BLOCK).alias("parts"))
+    )
+    # Blocks of a full cell are compared in several tasks; its neighbours are sent to each of them.
+    slots = F.ceil(F.sqrt("parts"))
     blocks = saved(
         placed.join(sizes, keys)
         .withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
-        .groupBy(*keys, "part")
+        .withColumn("slot", F.pmod("part", slots))
+        .groupBy(*keys, "part", "slot")
         .agg(F.collect_list(F.struct("id", "copies", "vector")).alias("entries"))
-        .select(*keys, "part", F.struct(*[F.col(f"entries.{c}").alias(c) for c in ("id", "copies", "vector")]).alias("block"))
+        .select(*keys, "part", "slot", F.struct(*[F.col(f"entries.{c}").alias(c) for c in ("id", "copies", "vector")]).alias("block"))
     )
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -233,11 +238,15 @@ def _linked(entries: DataFrame, min_cosine: float) -> tuple[DataFrame, DataFrame
         placed.select("cell").distinct().mapInArrow(walk, "cell bigint, near array<bigint>")
         .select("cell", F.explode("near").alias("other")).where("other >= cell")
     )
-    a = blocks.join(neighbours, "cell").select(
-        F.col("label"), F.col("length"), F.col("other").alias("cell"),
+    others = sizes.select(
+        "label", "length", F.col("cell").alias("other"), F.explode(F.sequence(F.lit(0), slots - 1)).alias("slot")
+    )
+    targets = sizes.drop("parts").join(neighbours, "cell").join(others, ["label", "length", "other"])
+    a = blocks.drop("slot").join(targets, keys).select(
+        F.col("label"), F.col("length"), F.col("other").alias("cell"), "slot",
         F.struct("cell", "part").alias("at_a"), F.col("block").alias("a"),
     )
-    pairs = a.join(blocks, keys).where(
+    pairs = a.join(blocks, [*keys, "slot"]).where(
         (F.col("at_a.cell") < F.col("cell")) | (F.col("at_a.part") <= F.col("part"))
     ).select(
         "a", F.col("block").alias("b"),
