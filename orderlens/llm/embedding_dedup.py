@@ -20,6 +20,10 @@ SAMPLE_VECTORS = 10_000
 TARGET_RECALL = 0.999
 #: Vectors in a cell of the grid, on average over all labels, and at most in a block of a cell.
 VECTORS_PER_CELL, VECTORS_PER_BLOCK = 512, 512
+#: A cell of more blocks is compared in several tasks.
+BLOCKS_PER_TASK = 4
+#: Join keys that the vectors of one cell are spread over while they are dealt to blocks.
+CELL_KEYS = 16
 
 
 class MultiIndex(NamedTuple):
@@ -119,12 +123,17 @@ def _usable(vector: Column) -> Column:
     return vector.isNotNull() & finite & F.exists(vector, lambda x: x != 0)
 
 
-def _links_of_blocks(a: pa.StructScalar, b: pa.StructScalar, same: bool, width: int, cosine: float):
+def _block_matrix(block: pa.StructScalar) -> np.ndarray:
+    vectors = block["vector"].as_py()
+    return np.frombuffer(b"".join(vectors)).reshape(len(vectors), -1)
+
+
+def _links_of_blocks(a: pa.StructScalar, b: pa.StructScalar, same: bool, cosine: float):
     """For two blocks: ids with the number of vectors linked to each, and the smallest id tied to
     it by these links. At most one row per vector comes out, however many pairs there are."""
     ids = [np.array(x["id"].as_py()) for x in (a, b)]
     sizes = [np.array(x["copies"].as_py()) for x in (a, b)]
-    left, right = (_matrix(x["vector"].values, width) for x in (a, b))
+    left, right = (_block_matrix(x) for x in (a, b))
     linked = left @ right.T >= cosine
     if same:
         np.fill_diagonal(linked, False)
@@ -198,9 +207,12 @@ def _linked(entries: DataFrame, min_cosine: float) -> tuple[DataFrame, DataFrame
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells = index.cells(_matrix(batch.column("vector"), width)) if len(batch) else []
+            unit = _matrix(batch.column("vector"), width)
+            cells = index.cells(unit) if len(batch) else []
+            packed = [row[:n].tobytes() for row, n in zip(unit, batch.column("length").to_pylist())]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(cells, pa.int64())], [*batch.schema.names, "cell"]
+                [*batch.columns[:-1], pa.array(packed, pa.binary()), pa.array(cells, pa.int64())],
+                [*batch.schema.names, "cell"],
             )
 
     keys = ["label", "length", "cell"]
@@ -209,7 +221,7 @@ def _linked(entries: DataFrame, min_cosine: float) -> tuple[DataFrame, DataFrame
         .mapInArrow(
             place,
             f"label {entries.schema['label'].dataType.simpleString()}, length int, id bigint, "
-            "copies bigint, vector array<double>, cell bigint",
+            "copies bigint, vector binary, cell bigint",
         )
     )
     placed = saved(placed)
@@ -217,9 +229,11 @@ def _linked(entries: DataFrame, min_cosine: float) -> tuple[DataFrame, DataFrame
         placed.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / VECTORS_PER_BLOCK).alias("parts"))
     )
     # Blocks of a full cell are compared in several tasks; its neighbours are sent to each of them.
-    slots = F.ceil(F.sqrt("parts"))
+    slots = F.ceil(F.sqrt(F.col("parts") / BLOCKS_PER_TASK))
+    spread = F.explode(F.sequence(F.lit(0), F.lit(CELL_KEYS - 1))).alias("key")
     blocks = saved(
-        placed.join(sizes, keys)
+        placed.withColumn("key", F.pmod(F.hash("id"), F.lit(CELL_KEYS)))
+        .join(sizes.select("*", spread), [*keys, "key"])
         .withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
         .withColumn("slot", F.pmod("part", slots))
         .groupBy(*keys, "part", "slot")
@@ -256,7 +270,7 @@ def _linked(entries: DataFrame, min_cosine: float) -> tuple[DataFrame, DataFrame
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for one, two, same in zip(*batch.columns):
-                found = _links_of_blocks(one, two, same.as_py(), width, min_cosine)
+                found = _links_of_blocks(one, two, same.as_py(), min_cosine)
                 if found:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(x.astype(np.int64)) for x in found], ["id", "n", "low"]
