@@ -1,14 +1,14 @@
-"""Log-probability of texts under a smoothed word n-gram model with backoff."""
+"""Log-probability of texts under a smoothed model of neighbouring words."""
 
 from __future__ import annotations
 
 import math
-from collections import Counter
-from collections.abc import Iterator
+import zlib
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,25 +17,12 @@ from orderlens.llm.common import saved
 
 #: Ends every text and stands before its first word. No word holds a space.
 END = b" "
-#: Words that make up at least this share of all tokens get a state of their own, and pairs of
-#: them an arc. There can be no more than the inverse number of either, however large the corpus.
-STATE_SHARE, ARC_SHARE = 2e-5, 2e-6
-#: Taken from the count of every pair and given to the failure arc of its first word.
+#: Taken from the count of every pair and shared out over all words by their own frequency.
 DISCOUNT = 0.75
-#: Characters of text that are scored as one group, together with the counts of their words.
+#: Characters of text that are counted and scored as one group.
 CHARS_PER_GROUP = 6_000_000
-
-
-class Automaton(NamedTuple):
-    """States of frequent words. ``arcs`` leads from state * len(states) + next state to the
-    log-probability of the next word; where it has none, the failure arc of the state weighs
-    ``failure`` and leads to the root, which knows every word."""
-
-    states: dict[bytes | int, int]
-    arcs: dict[int, float]
-    failure: list[float]
-    tokens: int
-    vocabulary: int
+#: So many groups have about as many distinct pairs as one task counts at once.
+GROUPS_PER_BUCKET = 3
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -49,149 +36,199 @@ def word_key(word: bytes) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
-def _counts(texts: DataFrame) -> DataFrame:
-    """(word, n) of all tokens of ``texts`` (text). Tasks count their own words first."""
+class _Numbers(dict):
+    """Numbers words in the order of their first use."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        return number
+
+
+class _Group(NamedTuple):
+    """The texts of a group as one path from word to word, which passes END between two texts.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = Counter()
-            for text in batch.column(0):
-                counts.update(tokens(text.as_py()))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(map(word_key, counts), pa.int64()), pa.array(counts.values(), pa.int64())],
-                ["word", "n"],
-            )
+    All orders follow from the keys of the words alone, so they are the same in every pass.
+    """
+
+    words: np.ndarray  # sorted keys of the distinct words
+    lengths: np.ndarray  # tokens of each text
+    path: np.ndarray  # place in ``words`` of every token
+    context: np.ndarray  # for each distinct pair, the places of its first
+    following: np.ndarray  # and its second word
+    pair_at: np.ndarray  # the pair that ends in each token
+    bucket: np.ndarray  # the bucket that counts each pair
+    keys: np.ndarray  # each pair as a 64-bit number
+
+
+def _group(texts: pa.ChunkedArray, buckets: int) -> _Group:
+    numbers = _Numbers({END: 0})
+    parts = [
+        np.array([numbers[word] for word in tokens(text.as_py())], np.int64) for text in texts
+    ]
+    keys = np.fromiter(map(word_key, numbers), np.int64, len(numbers))
+    words, place = np.unique(keys, return_inverse=True)
+    path = place[np.concatenate([[0], *parts])]
+    pairs, pair_at = np.unique(path[:-1] * len(words) + path[1:], return_inverse=True)
+    context, following = pairs // len(words), pairs % len(words)
+    unsigned = words.view(np.uint64)
+    pair_keys = unsigned[context] * np.uint64(0x9E3779B97F4A7C15) + unsigned[following]
+    return _Group(
+        words,
+        np.array([len(part) for part in parts]),
+        path[1:],
+        context,
+        following,
+        pair_at,
+        (pair_keys % np.uint64(buckets)).astype(np.int64),
+        pair_keys,
+    )
 
-    return texts.mapInArrow(run, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
+def _pack(numbers: np.ndarray) -> bytes:
+    return zlib.compress(numbers.astype(np.int64).tobytes(), 1)
 
-def _pair_counts(texts: DataFrame, states: dict[int, int]) -> DataFrame:
-    """(arc, n) of all pairs of neighbouring tokens that both have a state."""
-    shared = texts.sparkSession.sparkContext.broadcast(states)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, size = shared.value, len(shared.value)
-        state_of: dict[bytes, int] = {}
-        for batch in batches:
-            arcs = []
-            for text in batch.column(0):
-                words = tokens(text.as_py())
-                for word in set(words).difference(state_of):
-                    state_of[word] = known.get(word_key(word), -1)
-                path = np.fromiter(map(state_of.__getitem__, [END, *words]), np.int64)
-                both = (path[:-1] >= 0) & (path[1:] >= 0)
-                arcs.append((path[:-1] * size + path[1:])[both])
-            arc, n = np.unique(np.concatenate(arcs or [[]]).astype(np.int64), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(arc), pa.array(n)], ["arc", "n"])
-            state_of.clear()
+def _unpack(packed: pa.ChunkedArray) -> list[np.ndarray]:
+    return [np.frombuffer(zlib.decompress(x.as_py()), np.int64) for x in packed]
 
-    return texts.mapInArrow(run, "arc bigint, n bigint").groupBy("arc").agg(F.sum("n").alias("n"))
 
+def _pair_counts(grouped: DataFrame, buckets: int) -> DataFrame:
+    """Training counts of all pairs of neighbouring tokens.
 
-def _automaton(texts: DataFrame, counts: DataFrame) -> Automaton:
-    """Turns frequent words into states and their pairs into arcs.
+    A row with a ``part`` answers that group: ``counts`` holds the corpus-wide counts of its pairs
+    in ``bucket``, in the order of the group. The others hold ``words``: how often each occurs and
+    how many different words follow it, as far as the pairs of one bucket tell.
 
-    P(next | word) is the discounted share of the pair plus the failure weight of the word times
-    the next word's own probability, so the probabilities after every word sum to one.
+    Each group sends every distinct pair once, to a bucket chosen by a hash of both words. A
+    frequent word or pair therefore weighs on no single task, and no pair is left out.
     """
-    total, vocabulary = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    if not total:
-        return Automaton({}, {}, [], 0, 0)
-    frequent = counts.where(F.col("n") >= total * STATE_SHARE).toArrow()
-    count_of = dict(zip(frequent["word"].to_pylist(), frequent["n"].to_pylist()))
-    states = {word: i for i, word in enumerate(sorted(count_of))}
-    seen = [count_of[word] for word in states]
-    least = max(2, total * ARC_SHARE)
-    pairs = _pair_counts(texts, states).where(F.col("n") >= least).toArrow()
-    arc, n = pairs["arc"].to_numpy(), pairs["n"].to_numpy()
-    context, following = arc // len(states), arc % len(states)
-    share = (n - DISCOUNT) / np.array(seen)[context]
-    rest = 1 - np.bincount(context, share, minlength=len(states))
-    own = (np.array(seen)[following] + 1) / (total + vocabulary + 1)
-    weights = np.log10(share + rest[context] * own)
-    return Automaton(
-        states,
-        dict(zip(arc.tolist(), weights.tolist())),
-        np.log10(rest).tolist(),
-        total,
-        vocabulary,
-    )
 
+    def send(table: pa.Table) -> pa.Table:
+        group = _group(table["text"], buckets)
+        training = np.repeat(table["training"].to_numpy(), group.lengths)
+        n = np.bincount(group.pair_at, training, len(group.keys))
+        order = np.argsort(group.bucket, kind="stable")
+        to, starts = np.unique(group.bucket[order], return_index=True)
+        places = np.split(order, starts[1:])
+        return pa.table(
+            {
+                "part": np.full(len(to), table["part"][0].as_py()),
+                "bucket": to,
+                "pairs": pa.array([group.keys[p].tobytes() for p in places], pa.binary()),
+                "contexts": pa.array([group.words[group.context[p]].tobytes() for p in places], pa.binary()),
+                "n": pa.array([_pack(n[p]) for p in places], pa.binary()),
+            }
+        )
+
+    def count(table: pa.Table) -> pa.Table:
+        sent = [np.frombuffer(x.as_py(), np.int64) for x in table["pairs"]]
+        contexts = np.concatenate([np.frombuffer(x.as_py(), np.int64) for x in table["contexts"]])
+        _, first, at = np.unique(np.concatenate(sent), return_index=True, return_inverse=True)
+        n = np.bincount(at, np.concatenate(_unpack(table["n"]))).astype(np.int64)
+        answers = np.split(n[at], np.cumsum([len(x) for x in sent])[:-1])
+        word, place = np.unique(contexts[first][n > 0], return_inverse=True)
+        words = pa.StructArray.from_arrays(
+            [
+                pa.array(word),
+                pa.array(np.bincount(place, n[n > 0], len(word)).astype(np.int64)),
+                pa.array(np.bincount(place, minlength=len(word)).astype(np.int64)),
+            ],
+            ["word", "n", "followers"],
+        )
+        rows = len(answers)
+        return pa.table(
+            {
+                "part": pa.array([*table["part"].to_pylist(), None], pa.int64()),
+                "bucket": pa.array([table["bucket"][0].as_py()] * (rows + 1), pa.int64()),
+                "counts": pa.array([*map(_pack, answers), None], pa.binary()),
+                "words": pa.ListArray.from_arrays(pa.array([0] * (rows + 1) + [len(word)], pa.int32()), words),
+            }
+        )
 
-def _score(words: list[bytes], model: Automaton, known: dict[bytes, tuple[int, float]]) -> float:
-    """One walk through the automaton; ``known`` has state and log-probability of each word."""
-    arcs, failure, size = model.arcs, model.failure, len(model.states)
-    state, score = known[END][0], 0.0
-    for word in words:
-        after, own = known[word]
-        if state < 0:
-            score += own
-        elif (weight := arcs.get(state * size + after) if after >= 0 else None) is not None:
-            score += weight
-        else:
-            score += failure[state] + own
-        state = after
-    return score
+    return (
+        grouped.groupBy("part")
+        .applyInArrow(send, "part bigint, bucket bigint, pairs binary, contexts binary, n binary")
+        .groupBy("bucket")
+        .applyInArrow(
+            count,
+            "part bigint, bucket bigint, counts binary, "
+            "words array<struct<word: bigint, n: bigint, followers: bigint>>",
+        )
+    )
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     """Scores every row of ``docs`` (doc_id, text, ...) by a model of its ``training`` rows.
 
     Returns doc_id, n_tokens, n_known (tokens that occur in training), train_tokens, base_score
-    (log10 probability under add-one smoothed word frequencies) and score (log10 probability under
-    the model). Null and empty texts consist of their end only. Without training rows every
+    (log10 probability under add-one smoothed word frequencies) and score (log10 probability given
+    the word before). Null and empty texts consist of their end only. Without training rows every
     token has probability one.
 
-    Counts of all words stay distributed: texts are grouped by a hash into groups of bounded
-    size, and each group is joined with the counts of its own words. Only the automaton, whose
-    size is bounded by the shares above, is sent to every task.
+    P(next | word) is the discounted share of the pair plus what the discounts of the word leave
+    times the next word's own probability, so the probabilities after every word sum to one.
+
+    Every pair seen in training counts, however rare. The counts stay distributed: texts are
+    grouped by a hash into groups of bounded size, and each group gets the counts of its own words
+    and pairs.
     """
-    rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string").alias("text"))
-    texts = docs.where(F.coalesce(training, F.lit(False))).select(F.col("text").cast("string"))
-    counts = saved(_counts(texts))
-    model = _automaton(texts, counts)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    rows = docs.select(
+        F.col("doc_id").cast("bigint"),
+        F.col("text").cast("string").alias("text"),
+        F.coalesce(training, F.lit(False)).cast("bigint").alias("training"),
+    )
     chars = rows.agg(F.sum(F.length("text"))).first()[0] or 0
     groups = math.ceil((chars + 1) / CHARS_PER_GROUP)
+    buckets = math.ceil(groups / GROUPS_PER_BUCKET)
     grouped = rows.withColumn("part", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)))
+    pair_counts = saved(_pair_counts(grouped, buckets))
+    words = saved(
+        pair_counts.selectExpr("inline(words)")
+        .groupBy("word")
+        .agg(F.sum("n").alias("n"), F.sum("followers").alias("followers"))
+    )
+    total, vocabulary = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
 
     def words_of(table: pa.Table) -> pa.Table:
-        words = {word_key(END)}
+        found = {END}
         for text in table["text"]:
-            words.update(map(word_key, set(tokens(text.as_py()))))
-        part = np.full(len(words), table["part"][0].as_py())
-        return pa.table({"part": part, "word": pa.array(words, pa.int64())})
+            found.update(tokens(text.as_py()))
+        keys = np.unique(np.fromiter(map(word_key, found), np.int64, len(found)))
+        return pa.table({"part": np.full(len(keys), table["part"][0].as_py()), "word": keys})
 
-    group_counts = (
+    word_counts = (
         grouped.groupBy("part").applyInArrow(words_of, "part bigint, word bigint")
-        .join(counts, "word", "left")
-        .select("part", "word", F.coalesce("n", F.lit(0)).alias("n"))
+        .join(words, "word", "left")
+        .select("part", "word", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("followers", F.lit(0)).alias("followers"))
     )
-
-    def score(texts_: pa.Table, counts_: pa.Table) -> pa.Table:
-        model = shared.value
-        total = math.log10(model.tokens + model.vocabulary + 1)
-        count_of = dict(zip(counts_["word"].to_pylist(), counts_["n"].to_pylist()))
-        known: dict[bytes, tuple[int, float]] = {}
-        seen: dict[bytes, bool] = {}
-        out = []
-        for text in texts_["text"]:
-            words = tokens(text.as_py())
-            for word in set(words).union([END]).difference(known):
-                key = word_key(word)
-                n = count_of[key]
-                known[word] = model.states.get(key, -1), math.log10(n + 1) - total
-                seen[word] = n > 0
-            base = math.fsum(known[word][1] for word in words)
-            n_known = sum(map(seen.__getitem__, words))
-            out.append((len(words), n_known, model.tokens, base, _score(words, model, known)))
-        names = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
-        columns = dict(zip(names, map(list, zip(*out))))
-        return pa.table({"doc_id": texts_["doc_id"], **columns})
+    answers = pair_counts.where("part is not null").select("part", "bucket", "counts")
+
+    def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
+        group = _group(texts["text"], buckets)
+        of_words = counts.filter(pc.is_valid(counts["word"])).sort_by("word")
+        of_pairs = counts.filter(pc.is_valid(counts["counts"])).sort_by("bucket")
+        n, followers = of_words["n"].to_numpy(), of_words["followers"].to_numpy()
+        pair_n = np.empty(len(group.keys))
+        pair_n[np.argsort(group.bucket, kind="stable")] = np.concatenate(_unpack(of_pairs["counts"]))
+        own = (n + 1) / (total + vocabulary + 1)
+        seen = np.maximum(n, 1)[group.context]
+        rest = np.where(n > 0, DISCOUNT * followers / np.maximum(n, 1), 1.0)[group.context]
+        weights = np.log10(np.maximum(pair_n - DISCOUNT, 0) / seen + rest * own[group.following])
+        starts = np.cumsum(group.lengths) - group.lengths
+        return pa.table(
+            {
+                "doc_id": texts["doc_id"],
+                "n_tokens": group.lengths,
+                "n_known": np.add.reduceat((n > 0).astype(np.int64)[group.path], starts),
+                "train_tokens": np.full(len(starts), total),
+                "base_score": np.add.reduceat(np.log10(own)[group.path], starts),
+                "score": np.add.reduceat(weights[group.pair_at], starts),
+            }
+        )
 
     return (
         grouped.groupBy("part")
-        .cogroup(group_counts.groupBy("part"))
+        .cogroup(word_counts.unionByName(answers, allowMissingColumns=True).groupBy("part"))
         .applyInArrow(
             score,
             "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, "

@@ -86,6 +86,28 @@ def test_language_model_scores(spark):
     assert got[33]["score"] < 0
 
 
+@pytest.mark.parametrize("chars_per_group", [6_000_000, 40])
+def test_language_model_knows_every_pair_seen_in_training(spark, monkeypatch, chars_per_group):
+    monkeypatch.setattr(lm_scoring, "CHARS_PER_GROUP", chars_per_group)
+    texts = ["a b a c", "b a once only", "a b b a d", "once only", "d unseen only", "only once"]
+    docs = _docs(spark, texts)
+    got = {r["doc_id"]: r["score"] for r in lm_scoring.score_texts(docs, F.col("doc_id") < 3).collect()}
+    paths = [["", *text.split(), ""] for text in texts]
+    words = Counter(word for path in paths[:3] for word in path[1:])
+    pairs = Counter(pair for path in paths[:3] for pair in zip(path, path[1:]))
+    followers = Counter(first for first, _ in pairs)
+
+    def probability(first, second):
+        own = (words[second] + 1) / (sum(words.values()) + len(words) + 1)
+        if not words[first]:
+            return own
+        return (max(pairs[first, second] - 0.75, 0) + 0.75 * followers[first] * own) / words[first]
+
+    for i, path in enumerate(paths):
+        want = sum(math.log10(probability(*pair)) for pair in zip(path, path[1:]))
+        assert got[i] == pytest.approx(want, abs=1e-9)
+
+
 def test_benchmark_items_in_documents(spark):
     item = " ".join(f"q{i}" for i in range(60))
     changed = item.replace("q30", "other")
