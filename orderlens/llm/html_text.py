@@ -127,9 +127,10 @@ def _density(node: _Node, body: _Node) -> float:
 def _main_parts(body: _Node) -> list[_Node]:
     """The subtree whose children have the largest sum of densities, with its article.
 
-    The least density on the way from the body to that subtree is the threshold: subtrees beside
-    the way that reach it belong to the text as well, in page order. Inside an article element
-    the whole article is the text.
+    Inside an article element the whole article is the text. The least density on the way from
+    the body to it is the threshold: subtrees beside the way that reach it belong to the text as
+    well, in page order. Without an article, everything beside the way does but blocks that are
+    mostly links.
     """
     nodes = _measured(body)
     density = {id(node): _density(node, body) for node in nodes}
@@ -144,6 +145,14 @@ def _main_parts(body: _Node) -> list[_Node]:
     if articles := [node for node in way if node.tag == "article"]:
         best = articles[-1]
         way = way[way.index(best) :]
+    else:
+        for node in way[1:]:
+            node.parts = [
+                p
+                for p in node.parts
+                if isinstance(p, str) or p in way or p.tag not in BLOCK_TAGS or 2 * p.link_chars <= p.chars
+            ]
+        return [body]
     threshold = min(density[id(node)] for node in way)
     before, after = [], []
     for node, below in zip(way[:0:-1], way[-2::-1]):

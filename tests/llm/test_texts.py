@@ -43,6 +43,14 @@ def test_page_text():
     assert html_text.main_text("<div>" * 3000 + "deep") == "deep"
 
 
+def test_page_text_of_sections_with_unequal_density():
+    long, short = ("".join(f"<p>{c * n}</p>" for c in "abcde") for n in (400, 200))
+    menu = "<ul><li><a href=/1>One</a></li><li><a href=/2>Two</a></li></ul>"
+    page = f"<body><div>{menu}</div><main>Intro<section>{long}</section><section>{short}</section></main></body>"
+    want = ["Intro", *(c * 400 for c in "abcde"), *(c * 200 for c in "abcde")]
+    assert html_text.main_text(page).split("\n") == want
+
+
 def test_urls(spark):
     urls = {
         "http://www.Example.com/en/1?x=/fr/": ("www.example.com", "/en/1", "www.example.com/en/", "allow"),
