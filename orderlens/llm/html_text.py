@@ -23,6 +23,14 @@ DROPPED_NAMES = frozenset(
     "nav navbar navigation newsletter notice popup promo related search share sidebar social "
     "sponsor sponsored subscribe".split()
 )
+#: A class, id or role is one of these words, or a usual form of one such as site-footer or
+#: comment-list. Names of wrappers, such as has-sidebar or content-sidebar-wrap, are not.
+_LISTED = "|".join(sorted(DROPPED_NAMES))
+_DROPPED_NAME = re.compile(
+    rf"(?:(?:site|page|main|top|bottom|left|right|primary|secondary|global|mobile|user|reader)[_-]+)*(?:{_LISTED})"
+    rf"(?:[_-]+(?:{_LISTED}|area|bar|block|box|buttons?|form|icons?|items?|links?|list|media|posts?|articles|"
+    r"results|section|signup|slot|text|top|bottom|left|right|unit|widget|\d+(?:x\d+)?))*"
+)
 #: Elements that end the running block of text.
 BLOCK_TAGS = frozenset(
     "address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 "
@@ -42,10 +50,11 @@ SCOPE_TAGS = frozenset("html body table ul ol dl article section div main".split
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "parts", "dropped", "chars", "link_chars", "tags", "link_tags")
+    __slots__ = ("tag", "parent", "parts", "dropped", "named", "chars", "link_chars", "tags", "link_tags")
 
     def __init__(self, tag: str, parent: _Node | None, dropped: bool):
         self.tag, self.parent, self.dropped = tag, parent, dropped
+        self.named = False
         self.parts: list[_Node | str] = []
         self.chars = self.link_chars = self.tags = self.link_tags = 0
 
@@ -64,10 +73,10 @@ class _Tree(HTMLParser):
         if tag in ENDED_BY:
             self._end(ENDED_BY[tag])
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
-        named = tag not in ("html", "body", "main") and not DROPPED_NAMES.isdisjoint(
-            re.split(r"[\s_-]+", names)
+        node = _Node(tag, self.at, self.at.dropped or tag in DROPPED_TAGS)
+        node.named = tag not in ("html", "body", "main", "article") and any(
+            map(_DROPPED_NAME.fullmatch, names.split())
         )
-        node = _Node(tag, self.at, self.at.dropped or tag in DROPPED_TAGS or named)
         if not node.dropped:
             self.at.parts.append(node)
         if tag == "body" and self.body is None:
@@ -94,6 +103,22 @@ class _Tree(HTMLParser):
             self.at.parts.append(data)
 
 
+def _drop_named(top: _Node) -> None:
+    """Takes out elements with a dropped name, unless they hold the page's article."""
+    nodes = [(top, False)]
+    for node, in_article in nodes:
+        inside = in_article or node.tag == "article"
+        nodes += [(part, inside) for part in node.parts if isinstance(part, _Node)]
+    holders: set[int] = set()
+    for node, in_article in reversed(nodes):
+        if node.tag == "article" or id(node) in holders:
+            holders.add(id(node.parent))
+        if node.named and (in_article or id(node) not in holders):
+            node.dropped = True
+    for node, _ in nodes:
+        node.parts = [p for p in node.parts if isinstance(p, str) or not p.dropped]
+
+
 def _measured(top: _Node) -> list[_Node]:
     """All nodes below and with ``top``, parents first, with the counts of their subtrees."""
     nodes = [top]
@@ -197,6 +222,7 @@ def main_text(html: str | None) -> str:
     tree = _Tree()
     tree.feed(html or "")
     tree.close()
+    _drop_named(tree.body or tree.root)
     blocks: list[list[str]] = []
     for part in _main_parts(tree.body or tree.root):
         _blocks(part, blocks)

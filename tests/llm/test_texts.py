@@ -51,6 +51,23 @@ def test_page_text_of_sections_with_unequal_density():
     assert html_text.main_text(page).split("\n") == want
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class='content-sidebar-wrap'>{}</div>",
+        "<div class='has-sidebar'>{}</div>",
+        "<div class='sidebar'>{}</div>",
+        "<div class='layout no-comments'><p>Text of the page</p></div>",
+    ],
+)
+def test_page_text_in_wrappers_named_after_other_parts(page):
+    article = (
+        "<article class='post no-comments'><p>Text of the page</p><div id=comments class=comment-list>"
+        "<article><p>Nice!</p></article></div></article><div class='site-footer'>(c)</div>"
+    )
+    assert html_text.main_text(f"<body>{page.format(article)}</body>") == "Text of the page"
+
+
 def test_urls(spark):
     urls = {
         "http://www.Example.com/en/1?x=/fr/": ("www.example.com", "/en/1", "www.example.com/en/", "allow"),
