@@ -22,6 +22,7 @@ from orderlens.llm import (
     source_mixing,
     toxicity,
     url_filter,
+    vector_codes,
 )
 from orderlens.llm.common import fold
 from orderlens.llm.url_filter import Rule
@@ -116,3 +117,16 @@ def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents without passages that occur earlier, and chunks_removed."""
     return line_dedup.without_repeated_passages(_table(spark, tables_dir, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """vec_id, code, error, label_error and codebooks_sha256 of every usable vector."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    codebooks = vector_codes.fit_codebooks(vectors)
+    return vector_codes.encode_vectors(vectors, codebooks).select(
+        "vec_id",
+        "code",
+        "error",
+        "label_error",
+        F.lit(vector_codes.codebooks_digest(codebooks)).alias("codebooks_sha256"),
+    )
