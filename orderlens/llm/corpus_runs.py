@@ -20,6 +20,7 @@ from orderlens.llm import (
     lm_scoring,
     simhash_dedup,
     source_mixing,
+    substring_dedup,
     toxicity,
     url_filter,
     vector_codes,
@@ -119,6 +120,13 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     return line_dedup.without_repeated_passages(_table(spark, tables_dir, "documents"))
 
 
+def documents_without_repeated_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """doc_id, n_words, n_removed and kept_sha256 (of the words left) of every document."""
+    docs = substring_dedup.without_repeated_sequences(_table(spark, tables_dir, "documents"))
+    kept = F.sha2(F.coalesce("text", F.lit("")), 256)
+    return docs.select("doc_id", "n_words", "n_removed", kept.alias("kept_sha256"))
+
+
 def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """vec_id, code, error, label_error and codebooks_sha256 of every usable vector."""
     vectors = _table(spark, tables_dir, "embeddings")
