@@ -18,16 +18,16 @@ from pyspark.sql import types as T
 from orderlens.llm.common import hashed_sample
 
 #: Consecutive words that must repeat, and words hashed together to find their minimiser.
-WINDOW_WORDS, MINIMISER_WORDS = 35, 4
+WINDOW_WORDS, MINIMISER_WORDS = 35, 2
 #: Texts from which the frequent words and sequences are taken (a bound up to chance). They only
 #: make the packed strings short and the buckets even; every word of every text is counted.
-SAMPLE_TEXTS = 5_000
+SAMPLE_TEXTS = 10_000
 #: A sequence in so many texts of the sample is frequent.
 FREQUENT_TEXTS = 20
 #: Frequent words travel as two bytes; this number stands for a word that is spelled out.
 SPELLED = (1 << 16) - 1
 #: Characters of text that are packed at once, and that one bucket counts.
-CHARS_AT_ONCE, CHARS_PER_BUCKET = 6_000_000, 6_000_000
+CHARS_AT_ONCE, CHARS_PER_BUCKET = 6_000_000, 4_000_000
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BACK = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -209,7 +209,7 @@ def _pack(texts: pa.Table, packing: Packing, buckets: int) -> pa.Table:
             "doc_id": texts["doc_id"].take(pa.array(owner)),
             "text_key": texts["text_key"].take(pa.array(owner)),
             "start": begin - offset,
-            "end": np.concatenate([last, end]) - offset,
+            "length": np.concatenate([last, end]) - begin,
             "packed": pa.array(strings + [None] * len(one), pa.binary()),
         }
     )
@@ -218,7 +218,7 @@ def _pack(texts: pa.Table, packing: Packing, buckets: int) -> pa.Table:
 def _count(table: pa.Table) -> pa.Table:
     """The spans of a bucket that are covered by windows which occur more than once."""
     travelled = table.filter(table["packed"].is_valid())
-    lengths = (travelled["end"].to_numpy() - travelled["start"].to_numpy()).astype(np.int64)
+    lengths = travelled["length"].to_numpy()
     packed = travelled["packed"].to_pylist()
     codes = b"".join(x[: 2 * n] for x, n in zip(packed, lengths.tolist()))
     ids = np.frombuffer(codes, "<u2").astype(np.int64)
@@ -243,7 +243,7 @@ def _count(table: pa.Table) -> pa.Table:
                     "doc_id": travelled["doc_id"].take(pa.array(owner)),
                     "text_key": travelled["text_key"].take(pa.array(owner)),
                     "start": first + offset,
-                    "end": last + offset,
+                    "length": last - first,
                 }
             ),
         ]
@@ -251,7 +251,7 @@ def _count(table: pa.Table) -> pa.Table:
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_key, start, end): places in words of all sequences of at least 35 words in
+    """(doc_id, text_key, start, length): places in words of all sequences of at least 35 words in
     ``docs`` (doc_id, text, ...) of which every 35 words in a row also start anywhere else.
 
     Spans of one text may overlap. Words are runs without ASCII white space, compared byte by
@@ -259,7 +259,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """
     packing = fit_packing(docs)
     text = F.col("text").cast("string")
-    rows = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64(text).alias("text_key"), text.alias("text"))
+    rows = docs.select(F.col("doc_id").cast("bigint"), F.hash(text).alias("text_key"), text.alias("text"))
     chars = rows.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = math.ceil((chars + 1) / CHARS_PER_BUCKET)
 
@@ -274,10 +274,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     return (
         rows.mapInArrow(
-            pack, "bucket bigint, doc_id bigint, text_key bigint, start bigint, end bigint, packed binary"
+            pack, "bucket bigint, doc_id bigint, text_key int, start bigint, length bigint, packed binary"
         )
         .groupBy("bucket")
-        .applyInArrow(_count, "doc_id bigint, text_key bigint, start bigint, end bigint")
+        .applyInArrow(_count, "doc_id bigint, text_key int, start bigint, length bigint")
     )
 
 
@@ -285,15 +285,15 @@ _KEPT = T.StructType().add("text", T.StringType()).add("n_words", T.LongType()).
 
 
 @F.arrow_udf(_KEPT)
-def _without(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+def _without(texts: pa.Array, starts: pa.Array, lengths: pa.Array) -> pa.Array:
     kept, n_words, n_removed = [], [], []
-    for text, start, end in zip(texts.to_pylist(), starts.to_pylist(), ends.to_pylist()):
+    for text, start, length in zip(*map(pa.Array.to_pylist, (texts, starts, lengths))):
         words = (text or "").encode().split()
         n_words.append(len(words))
         left, at = [], 0
-        for a, b in sorted(zip(start or [], end or [])):
+        for a, n in sorted(zip(start or [], length or [])):
             left += words[at:a]
-            at = max(at, b)
+            at = max(at, a + n)
         left += words[at:]
         n_removed.append(len(words) - len(left))
         kept.append(None if text is None else b" ".join(left).decode())
@@ -312,21 +312,20 @@ def without_repeated_sequences(docs: DataFrame) -> DataFrame:
     """
     cuts = (
         repeated_spans(docs)
-        .groupBy(F.col("doc_id").alias("cut_id"), F.col("text_key").alias("cut_key"))
-        .agg(F.collect_set(F.struct("start", "end")).alias("cut"))
+        .groupBy("doc_id", "text_key")
+        .agg(F.collect_set(F.struct("start", "length")).alias("spans"))
     )
-    text = F.col("text").cast("string")
-    rows = docs.select(
-        F.struct("*").alias("row"),
-        F.col("doc_id").cast("bigint").alias("row_id"),
-        F.xxhash64(text).alias("row_key"),
-        text.alias("row_text"),
-    ).join(
-        cuts,
-        F.col("row_id").eqNullSafe(F.col("cut_id")) & (F.col("row_key") == F.col("cut_key")),
+    text = F.col("row.text").cast("string")
+    rows = docs.alias("row").join(
+        cuts.alias("cut"),
+        F.col("row.doc_id").cast("bigint").eqNullSafe(F.col("cut.doc_id"))
+        & (F.hash(text) == F.col("cut.text_key")),
         "left",
     )
-    shortened = rows.select("row", _without("row_text", "cut.start", "cut.end").alias("kept"))
+    shortened = rows.select(
+        F.struct("row.*").alias("row"),
+        _without(text, "cut.spans.start", "cut.spans.length").alias("kept"),
+    )
     added = ["n_words", "n_removed"]
     return shortened.select(
         *[
