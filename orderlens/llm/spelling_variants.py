@@ -21,9 +21,9 @@ MIN_RATIO = 10
 #: Letters are counted in so many groups, by their code point modulo this number.
 LETTER_GROUPS = 16
 #: Words searched by one task, and words of one group that are searched together.
-WORDS_PER_PART, WORDS_PER_SLICE = 200_000, 50_000
+WORDS_PER_PART, WORDS_PER_SLICE = 25_000, 50_000
 #: Words that descend the trie together, which bounds the memory of a search.
-WORDS_AT_ONCE = 20_000
+WORDS_AT_ONCE = 2_000
 
 
 def count_words(docs: DataFrame) -> DataFrame:
