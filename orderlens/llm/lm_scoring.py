@@ -8,7 +8,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,11 +16,11 @@ from orderlens.llm.common import saved
 
 #: Ends every text and stands before its first word. No word holds a space.
 END = b" "
-#: Taken from the count of every pair and shared out over all words by their own frequency.
-DISCOUNT = 0.75
+#: Occurrences of a word after which what followed it weighs as much as words by themselves.
+PRIOR = 30
 #: Characters of text that are counted and scored as one group.
 CHARS_PER_GROUP = 6_000_000
-#: So many groups have about as many distinct pairs as one task counts at once.
+#: So many groups have about as many distinct word sequences as one task counts at once.
 GROUPS_PER_BUCKET = 3
 
 
@@ -30,12 +29,6 @@ def tokens(text: str | None) -> list[bytes]:
     return [*(text or "").encode().lower().split(), END]
 
 
-def word_key(word: bytes) -> int:
-    """A word as a signed 64-bit number."""
-    value = xxhash.xxh3_64_intdigest(word)
-    return value - (1 << 64) if value >> 63 else value
-
-
 class _Numbers(dict):
     """Numbers words in the order of their first use."""
 
@@ -47,43 +40,47 @@ class _Numbers(dict):
 class _Group(NamedTuple):
     """The texts of a group as one path from word to word, which passes END between two texts.
 
-    All orders follow from the keys of the words alone, so they are the same in every pass.
+    Keys of single words are odd, keys of pairs even. All orders follow from the keys alone, so
+    they are the same in every pass.
     """
 
-    words: np.ndarray  # sorted keys of the distinct words
     lengths: np.ndarray  # tokens of each text
-    path: np.ndarray  # place in ``words`` of every token
-    context: np.ndarray  # for each distinct pair, the places of its first
-    following: np.ndarray  # and its second word
-    pair_at: np.ndarray  # the pair that ends in each token
-    bucket: np.ndarray  # the bucket that counts each pair
-    keys: np.ndarray  # each pair as a 64-bit number
+    path: np.ndarray  # the word at every place: its number among the sorted distinct words
+    before: np.ndarray  # for each distinct pair, its first
+    after: np.ndarray  # and its second word
+    pair_at: np.ndarray  # the pair that ends at every place
+    keys: np.ndarray  # the words', then the pairs' keys as 64-bit numbers
 
 
-def _group(texts: pa.ChunkedArray, buckets: int) -> _Group:
+def _group(texts: pa.ChunkedArray) -> _Group:
     numbers = _Numbers({END: 0})
     parts = [
         np.array([numbers[word] for word in tokens(text.as_py())], np.int64) for text in texts
     ]
-    keys = np.fromiter(map(word_key, numbers), np.int64, len(numbers))
-    words, place = np.unique(keys, return_inverse=True)
+    keys = np.fromiter(map(xxhash.xxh3_64_intdigest, numbers), np.uint64, len(numbers))
+    words, place = np.unique(keys | np.uint64(1), return_inverse=True)
     path = place[np.concatenate([[0], *parts])]
     pairs, pair_at = np.unique(path[:-1] * len(words) + path[1:], return_inverse=True)
-    context, following = pairs // len(words), pairs % len(words)
-    unsigned = words.view(np.uint64)
-    pair_keys = unsigned[context] * np.uint64(0x9E3779B97F4A7C15) + unsigned[following]
+    before, after = pairs // len(words), pairs % len(words)
+    mixed = (words[before] ^ (words[before] >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15)
+    pair_keys = (mixed + words[after]) & ~np.uint64(1)
     return _Group(
-        words,
         np.array([len(part) for part in parts]),
         path[1:],
-        context,
-        following,
+        before,
+        after,
         pair_at,
-        (pair_keys % np.uint64(buckets)).astype(np.int64),
-        pair_keys,
+        np.concatenate([words, pair_keys]),
     )
 
 
+def _by_bucket(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of ``keys`` ordered by the bucket that counts them, and the buckets."""
+    bucket = ((keys >> np.uint64(1)) % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    return order, bucket[order]
+
+
 def _pack(numbers: np.ndarray) -> bytes:
     return zlib.compress(numbers.astype(np.int64).tobytes(), 1)
 
@@ -92,71 +89,93 @@ def _unpack(packed: pa.ChunkedArray) -> list[np.ndarray]:
     return [np.frombuffer(zlib.decompress(x.as_py()), np.int64) for x in packed]
 
 
-def _pair_counts(grouped: DataFrame, buckets: int) -> DataFrame:
-    """Training counts of all pairs of neighbouring tokens.
+def _counts(grouped: DataFrame, buckets: int) -> DataFrame:
+    """(part, bucket, counts, new_words): the training counts of all words and pairs of a group.
 
-    A row with a ``part`` answers that group: ``counts`` holds the corpus-wide counts of its pairs
-    in ``bucket``, in the order of the group. The others hold ``words``: how often each occurs and
-    how many different words follow it, as far as the pairs of one bucket tell.
+    ``counts`` answers the group ``part`` for its words and pairs in ``bucket``, in their order.
+    ``new_words`` adds up to the number of different training words.
 
-    Each group sends every distinct pair once, to a bucket chosen by a hash of both words. A
-    frequent word or pair therefore weighs on no single task, and no pair is left out.
+    Each group sends every distinct word and pair once, to a bucket chosen by a hash. A frequent
+    one therefore weighs on no single task, and none is left out.
     """
 
     def send(table: pa.Table) -> pa.Table:
-        group = _group(table["text"], buckets)
+        group = _group(table["text"])
         training = np.repeat(table["training"].to_numpy(), group.lengths)
-        n = np.bincount(group.pair_at, training, len(group.keys))
-        order = np.argsort(group.bucket, kind="stable")
-        to, starts = np.unique(group.bucket[order], return_index=True)
+        n_words = len(group.keys) - len(group.before)
+        n = np.concatenate(
+            [
+                np.bincount(group.path, training, n_words),
+                np.bincount(group.pair_at, training, len(group.before)),
+            ]
+        )
+        order, bucket = _by_bucket(group.keys, buckets)
+        to, starts = np.unique(bucket, return_index=True)
         places = np.split(order, starts[1:])
         return pa.table(
             {
                 "part": np.full(len(to), table["part"][0].as_py()),
                 "bucket": to,
-                "pairs": pa.array([group.keys[p].tobytes() for p in places], pa.binary()),
-                "contexts": pa.array([group.words[group.context[p]].tobytes() for p in places], pa.binary()),
+                "keys": pa.array([group.keys[p].tobytes() for p in places], pa.binary()),
                 "n": pa.array([_pack(n[p]) for p in places], pa.binary()),
             }
         )
 
     def count(table: pa.Table) -> pa.Table:
-        sent = [np.frombuffer(x.as_py(), np.int64) for x in table["pairs"]]
-        contexts = np.concatenate([np.frombuffer(x.as_py(), np.int64) for x in table["contexts"]])
-        _, first, at = np.unique(np.concatenate(sent), return_index=True, return_inverse=True)
+        sent = [np.frombuffer(x.as_py(), np.uint64) for x in table["keys"]]
+        keys, at = np.unique(np.concatenate(sent), return_inverse=True)
         n = np.bincount(at, np.concatenate(_unpack(table["n"]))).astype(np.int64)
         answers = np.split(n[at], np.cumsum([len(x) for x in sent])[:-1])
-        word, place = np.unique(contexts[first][n > 0], return_inverse=True)
-        words = pa.StructArray.from_arrays(
-            [
-                pa.array(word),
-                pa.array(np.bincount(place, n[n > 0], len(word)).astype(np.int64)),
-                pa.array(np.bincount(place, minlength=len(word)).astype(np.int64)),
-            ],
-            ["word", "n", "followers"],
-        )
-        rows = len(answers)
+        words = int(((keys & np.uint64(1) == 1) & (n > 0)).sum())
         return pa.table(
             {
-                "part": pa.array([*table["part"].to_pylist(), None], pa.int64()),
-                "bucket": pa.array([table["bucket"][0].as_py()] * (rows + 1), pa.int64()),
-                "counts": pa.array([*map(_pack, answers), None], pa.binary()),
-                "words": pa.ListArray.from_arrays(pa.array([0] * (rows + 1) + [len(word)], pa.int32()), words),
+                "part": table["part"],
+                "bucket": table["bucket"],
+                "counts": pa.array(map(_pack, answers), pa.binary()),
+                "new_words": [words] + [0] * (len(answers) - 1),
             }
         )
 
     return (
         grouped.groupBy("part")
-        .applyInArrow(send, "part bigint, bucket bigint, pairs binary, contexts binary, n binary")
+        .applyInArrow(send, "part bigint, bucket bigint, keys binary, n binary")
         .groupBy("bucket")
-        .applyInArrow(
-            count,
-            "part bigint, bucket bigint, counts binary, "
-            "words array<struct<word: bigint, n: bigint, followers: bigint>>",
-        )
+        .applyInArrow(count, "part bigint, bucket bigint, counts binary, new_words bigint")
     )
 
 
+class Automaton(NamedTuple):
+    """A backoff automaton over the words of a group, with log10 weights.
+
+    After a word that training has seen, the automaton is in that word's state. A pair seen in
+    training is an arc from the state of its first word. For any other word, the state's failure
+    arc leads to the root, which has an arc for every word. Probabilities of all words after a
+    state sum to one.
+    """
+
+    root: np.ndarray  # weight of the root's arc for each word
+    failure: np.ndarray  # weight of the failure arc of each word's state (0: no state, the root)
+    arcs: np.ndarray  # weight of the arc of each pair, NaN without one
+
+    @classmethod
+    def of(cls, group: _Group, counts: np.ndarray, total: int) -> Automaton:
+        n, pairs = np.split(counts, [len(counts) - len(group.before)])
+        own = np.maximum(n, 1) / (total + 1)
+        seen = pairs + PRIOR * own[group.after]
+        arcs = np.log10(seen / (n[group.before] + PRIOR))
+        return cls(
+            np.log10(own), np.log10(PRIOR / (n + PRIOR)), np.where(pairs > 0, arcs, np.nan)
+        )
+
+    def walk(self, group: _Group) -> np.ndarray:
+        """The weight of every step on the path through all texts, from left to right.
+
+        A state is the last word alone, so the steps can be weighed all at once."""
+        arc = self.arcs[group.pair_at]
+        back = self.failure[group.before[group.pair_at]] + self.root[group.path]
+        return np.where(np.isnan(arc), back, arc)
+
+
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     """Scores every row of ``docs`` (doc_id, text, ...) by a model of its ``training`` rows.
 
@@ -165,8 +184,8 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     the word before). Null and empty texts consist of their end only. Without training rows every
     token has probability one.
 
-    P(next | word) is the discounted share of the pair plus what the discounts of the word leave
-    times the next word's own probability, so the probabilities after every word sum to one.
+    P(next | word) is (n(word, next) + 30 P(next)) / (n(word) + 30). P(next) is the word's share of
+    all training tokens, with one token set aside for all unseen words.
 
     Every pair seen in training counts, however rare. The counts stay distributed: texts are
     grouped by a hash into groups of bounded size, and each group gets the counts of its own words
@@ -177,61 +196,51 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         F.col("text").cast("string").alias("text"),
         F.coalesce(training, F.lit(False)).cast("bigint").alias("training"),
     )
-    chars = rows.agg(F.sum(F.length("text"))).first()[0] or 0
+    n_tokens = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)) + 1
+    chars, total = rows.agg(
+        F.coalesce(F.sum(F.length("text")), F.lit(0)),
+        F.coalesce(F.sum(n_tokens * F.col("training")), F.lit(0)),
+    ).first()
     groups = math.ceil((chars + 1) / CHARS_PER_GROUP)
     buckets = math.ceil(groups / GROUPS_PER_BUCKET)
     grouped = rows.withColumn("part", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)))
-    pair_counts = saved(_pair_counts(grouped, buckets))
-    words = saved(
-        pair_counts.selectExpr("inline(words)")
-        .groupBy("word")
-        .agg(F.sum("n").alias("n"), F.sum("followers").alias("followers"))
-    )
-    total, vocabulary = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-
-    def words_of(table: pa.Table) -> pa.Table:
-        found = {END}
-        for text in table["text"]:
-            found.update(tokens(text.as_py()))
-        keys = np.unique(np.fromiter(map(word_key, found), np.int64, len(found)))
-        return pa.table({"part": np.full(len(keys), table["part"][0].as_py()), "word": keys})
-
-    word_counts = (
-        grouped.groupBy("part").applyInArrow(words_of, "part bigint, word bigint")
-        .join(words, "word", "left")
-        .select("part", "word", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("followers", F.lit(0)).alias("followers"))
-    )
-    answers = pair_counts.where("part is not null").select("part", "bucket", "counts")
-
-    def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
-        group = _group(texts["text"], buckets)
-        of_words = counts.filter(pc.is_valid(counts["word"])).sort_by("word")
-        of_pairs = counts.filter(pc.is_valid(counts["counts"])).sort_by("bucket")
-        n, followers = of_words["n"].to_numpy(), of_words["followers"].to_numpy()
-        pair_n = np.empty(len(group.keys))
-        pair_n[np.argsort(group.bucket, kind="stable")] = np.concatenate(_unpack(of_pairs["counts"]))
-        own = (n + 1) / (total + vocabulary + 1)
-        seen = np.maximum(n, 1)[group.context]
-        rest = np.where(n > 0, DISCOUNT * followers / np.maximum(n, 1), 1.0)[group.context]
-        weights = np.log10(np.maximum(pair_n - DISCOUNT, 0) / seen + rest * own[group.following])
+
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        group = _group(texts["text"])
+        order, _ = _by_bucket(group.keys, buckets)
+        counts = np.empty(len(order), np.int64)
+        counts[order] = np.concatenate(_unpack(answers.sort_by("bucket")["counts"]))
+        n = counts[: len(counts) - len(group.before)]
         starts = np.cumsum(group.lengths) - group.lengths
+        weights = Automaton.of(group, counts, total).walk(group)
+        new_words = answers["new_words"].to_numpy().sum()
         return pa.table(
             {
                 "doc_id": texts["doc_id"],
                 "n_tokens": group.lengths,
                 "n_known": np.add.reduceat((n > 0).astype(np.int64)[group.path], starts),
-                "train_tokens": np.full(len(starts), total),
-                "base_score": np.add.reduceat(np.log10(own)[group.path], starts),
-                "score": np.add.reduceat(weights[group.pair_at], starts),
+                "own": np.add.reduceat(np.log10(n + 1)[group.path], starts),
+                "score": np.add.reduceat(weights, starts),
+                "new_words": [new_words] + [0] * (len(starts) - 1),
             }
         )
 
-    return (
+    # The texts are shuffled once: both uses of ``grouped`` read the same shuffle files.
+    scored = saved(
         grouped.groupBy("part")
-        .cogroup(word_counts.unionByName(answers, allowMissingColumns=True).groupBy("part"))
+        .cogroup(_counts(grouped, buckets).groupBy("part"))
         .applyInArrow(
             score,
-            "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, "
-            "base_score double, score double",
+            "doc_id bigint, n_tokens bigint, n_known bigint, own double, score double, new_words bigint",
         )
     )
+    vocabulary = scored.agg(F.coalesce(F.sum("new_words"), F.lit(0))).first()[0]
+    base = F.col("own") - F.col("n_tokens") * math.log10(total + vocabulary + 1)
+    return scored.select(
+        "doc_id",
+        "n_tokens",
+        "n_known",
+        F.lit(total).cast("bigint").alias("train_tokens"),
+        base.alias("base_score"),
+        "score",
+    )

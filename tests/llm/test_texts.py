@@ -120,14 +120,13 @@ def test_language_model_knows_every_pair_seen_in_training(spark, monkeypatch, ch
     paths = [["", *text.split(), ""] for text in texts]
     words = Counter(word for path in paths[:3] for word in path[1:])
     pairs = Counter(pair for path in paths[:3] for pair in zip(path, path[1:]))
-    followers = Counter(first for first, _ in pairs)
 
     def probability(first, second):
-        own = (words[second] + 1) / (sum(words.values()) + len(words) + 1)
-        if not words[first]:
-            return own
-        return (max(pairs[first, second] - 0.75, 0) + 0.75 * followers[first] * own) / words[first]
+        own = max(words[second], 1) / (sum(words.values()) + 1)
+        return (pairs[first, second] + lm_scoring.PRIOR * own) / (words[first] + lm_scoring.PRIOR)
 
+    for first in ("", "b", "never seen"):
+        assert sum(probability(first, w) for w in [*words, "unseen"]) == pytest.approx(1)
     for i, path in enumerate(paths):
         want = sum(math.log10(probability(*pair)) for pair in zip(path, path[1:]))
         assert got[i] == pytest.approx(want, abs=1e-9)
