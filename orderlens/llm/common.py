@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -34,12 +33,14 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def hashed_sample(df: DataFrame, key: Column, rows: int, total: int) -> DataFrame:
+def hashed_sample(df: DataFrame, key: Column, rows: int, total: int | Column) -> DataFrame:
     """About ``rows`` of the ``total`` rows of ``df``, chosen by a hash of ``key``.
 
-    The choice is the same in every run and needs no shuffle. All rows are kept if there are
-    fewer; the number exceeds ``rows`` by chance only, by a few times its square root.
+    ``total`` may be a column, such as the number of rows in each row's own group. The choice is
+    the same in every run and needs no shuffle. All rows are kept if there are fewer; the number
+    exceeds ``rows`` by chance only, by a few times its square root.
     """
     buckets = 1 << 30
-    share = min(buckets, math.ceil(buckets * rows / max(total, 1)))
+    total = total if isinstance(total, Column) else F.lit(max(total, 1))
+    share = F.ceil(F.lit(buckets * rows) / total)
     return df.where(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(buckets)) < share)

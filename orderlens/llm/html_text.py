@@ -37,6 +37,8 @@ BLOCK_TAGS = frozenset(
     "h3 h4 h5 h6 hr html li main ol p pre section summary table tbody td tfoot th thead tr "
     "ul".split()
 )
+#: Elements without a meaning of their own.
+PLAIN_TAGS = frozenset("a address center div font hr img small span".split())
 VOID_TAGS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
 )
@@ -74,7 +76,7 @@ class _Tree(HTMLParser):
             self._end(ENDED_BY[tag])
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
         node = _Node(tag, self.at, self.at.dropped or tag in DROPPED_TAGS)
-        node.named = tag not in ("html", "body", "main", "article") and any(
+        node.named = tag not in ("html", "body", "main") and any(
             map(_DROPPED_NAME.fullmatch, names.split())
         )
         if not node.dropped:
@@ -103,22 +105,49 @@ class _Tree(HTMLParser):
             self.at.parts.append(data)
 
 
+def _text_length(node: _Node) -> int:
+    """Characters below ``node`` without those in elements with a dropped name."""
+    length, stack = 0, [node]
+    while stack:
+        for part in stack.pop().parts:
+            if isinstance(part, str):
+                length += len(part.strip())
+            elif not part.named:
+                stack.append(part)
+    return length
+
+
 def _drop_named(top: _Node) -> None:
-    """Takes out elements with a dropped name, unless they hold the page's article."""
-    nodes = [(top, False)]
-    for node, in_article in nodes:
-        inside = in_article or node.tag == "article"
-        nodes += [(part, inside) for part in node.parts if isinstance(part, _Node)]
-    holders: set[int] = set()
-    for node, in_article in reversed(nodes):
-        if node.tag == "article" or id(node) in holders:
-            holders.add(id(node.parent))
-        if node.named and (in_article or id(node) not in holders):
-            node.dropped = True
+    """Takes out elements with a dropped name, unless they hold the page's main article.
+
+    That is the longest article outside such elements (comments and teasers in sidebars are often
+    articles as well), or of all outer ones if every article lies in one.
+    """
+    nodes, free, named = [(top, False)], [], []
+    for node, below_named in nodes:
+        if node.tag == "article":
+            (named if below_named or node.named else free).append(node)
+        below = below_named or node.named
+        nodes += [(part, below) for part in node.parts if isinstance(part, _Node)]
+    outer = [node for node in named if not _within_article(node)]
+    holders = set()
+    at = max(free or outer, key=_text_length, default=None)
+    while at is not None:
+        holders.add(id(at))
+        at = at.parent
+    for node, _ in nodes:
+        node.dropped = node.named and id(node) not in holders
     for node, _ in nodes:
         node.parts = [p for p in node.parts if isinstance(p, str) or not p.dropped]
 
 
+def _within_article(node: _Node) -> bool:
+    while (node := node.parent) is not None:
+        if node.tag == "article":
+            return True
+    return False
+
+
 def _measured(top: _Node) -> list[_Node]:
     """All nodes below and with ``top``, parents first, with the counts of their subtrees."""
     nodes = [top]
@@ -150,12 +179,11 @@ def _density(node: _Node, body: _Node) -> float:
 
 
 def _main_parts(body: _Node) -> list[_Node]:
-    """The subtree whose children have the largest sum of densities, with its article.
+    """The subtree whose children have the largest sum of densities, with what belongs to it.
 
     Inside an article element the whole article is the text. The least density on the way from
     the body to it is the threshold: subtrees beside the way that reach it belong to the text as
-    well, in page order. Without an article, everything beside the way does but blocks that are
-    mostly links.
+    well, in page order. Without an article element, see ``_widened``.
     """
     nodes = _measured(body)
     density = {id(node): _density(node, body) for node in nodes}
@@ -167,17 +195,11 @@ def _main_parts(body: _Node) -> list[_Node]:
     way = [best]
     while way[-1] is not body:
         way.append(way[-1].parent)
-    if articles := [node for node in way if node.tag == "article"]:
-        best = articles[-1]
-        way = way[way.index(best) :]
-    else:
-        for node in way[1:]:
-            node.parts = [
-                p
-                for p in node.parts
-                if isinstance(p, str) or p in way or p.tag not in BLOCK_TAGS or 2 * p.link_chars <= p.chars
-            ]
-        return [body]
+    articles = [node for node in way if node.tag == "article"]
+    if not articles:
+        return [_widened(way, density)]
+    best = articles[-1]
+    way = way[way.index(best) :]
     threshold = min(density[id(node)] for node in way)
     before, after = [], []
     for node, below in zip(way[:0:-1], way[-2::-1]):
@@ -191,6 +213,41 @@ def _main_parts(body: _Node) -> list[_Node]:
     return [*before, best, *after]
 
 
+def _widened(way: list[_Node], density: dict[int, float]) -> _Node:
+    """The densest subtree, first on its ``way`` to the body, or the outermost element on the way
+    that adds at least a quarter to its text, so that thinner sections of one text stay together.
+
+    Blocks that are mostly links are no text. If the text lies in the body itself, so do greetings
+    and copyright lines: plain blocks before and after it that are less dense than the page go.
+    """
+
+    def is_text(part: _Node | str) -> bool:
+        return isinstance(part, str) or part.tag not in BLOCK_TAGS or 2 * part.link_chars <= part.chars
+
+    best = way[0]
+    for below, node in zip(way, way[1:]):
+        added = sum(
+            len(p.strip()) if isinstance(p, str) else p.chars
+            for p in node.parts
+            if p is not below and is_text(p)
+        )
+        if added and 4 * added >= best.chars:
+            best = node
+    for node in way[: way.index(best) + 1]:
+        node.parts = [p for p in node.parts if p in way or is_text(p)]
+    if best is way[-1]:
+        for end in (0, -1):
+            while len(best.parts) > 1 and _is_furniture(best.parts[end], density, density[id(best)]):
+                del best.parts[end]
+    return best
+
+
+def _is_furniture(part: _Node | str, density: dict[int, float], threshold: float) -> bool:
+    if isinstance(part, str):
+        return not part.strip()
+    return part.tag in PLAIN_TAGS and density[id(part)] < threshold
+
+
 def _blocks(node: _Node, out: list[list[str]]) -> None:
     """Appends the text below ``node`` to ``out``, a list for each block (without recursion, as
     pages may nest deeply)."""
@@ -236,7 +293,11 @@ def _main_text(html: pa.Array) -> pa.Array:
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
-    """(page_id, url, text, n_chars) for every row of ``pages`` (page_id, url, html, ...)."""
+    """(page_id, url, text, n_chars) for every row of ``pages`` (page_id, url, html, ...).
+
+    Null and empty pages have an empty text. Repeated rows stay, each with its text; columns that
+    ``pages`` has beside these are left out, whatever their names.
+    """
     return pages.select(
         "page_id", "url", _main_text(F.col("html").cast("string")).alias("text")
     ).withColumn("n_chars", F.length("text").cast("bigint"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import cache
 from typing import NamedTuple
@@ -11,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.common import hashed_sample, saved
+from orderlens.llm.common import hashed_sample
 
 #: n-grams of one to four characters are counted in this many hashed fields.
 FIELDS_LOG2 = 13
@@ -19,9 +20,9 @@ FIELDS = 1 << FIELDS_LOG2
 #: Labelled texts per language that the centroids are fitted on (a bound up to chance).
 SAMPLE_PER_LANGUAGE = 1_000
 CENTROIDS_PER_LANGUAGE = 4
-#: Texts less similar than this to every centroid are rejected: their letters are common to none
-#: of the languages. Single words of a known language lie above it.
-LEAST_SIMILARITY = 0.05
+#: A text is rejected if it is less similar to every centroid than this share of what all but one
+#: in a hundred training texts reach that have about as many different n-grams.
+LEAST_SHARE = 0.6
 #: Letters of a text counted at once, which bounds the memory for a very long text.
 LETTERS_AT_ONCE = 1 << 20
 
@@ -29,11 +30,17 @@ UNKNOWN = "und"
 
 
 class LanguageModel(NamedTuple):
-    """Inverse document frequency per field and unit centroids with the language of each."""
+    """Inverse document frequency per field, unit centroids with the language of each, and the
+    least similarity by the number of different n-grams (its binary logarithm, rounded down)."""
 
     idf: np.ndarray
     centroids: np.ndarray
     languages: list[str]
+    least: np.ndarray
+
+
+def _sizes(counts: list[np.ndarray]) -> np.ndarray:
+    return np.log2([np.count_nonzero(c) for c in counts]).astype(int)
 
 
 @cache
@@ -89,60 +96,106 @@ def _cluster(vectors: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
     return centroids
 
 
-def fit_languages(docs: DataFrame, training: Column) -> LanguageModel:
-    """Fits centroids on the ``training`` rows of ``docs`` (doc_id, text, lang) with a language.
+def _seen(labelled: DataFrame) -> tuple[dict[str, int], np.ndarray]:
+    """Number of texts of each language, and in how many texts of all each field occurs."""
 
-    A bounded sample of each language is used, so its share of the corpus does not matter. Only
-    per-field sums and the centroids of each language reach the driver.
-    """
-    labelled = docs.where(training & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    totals = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    if not totals:
-        return LanguageModel(np.ones(FIELDS, np.float32), np.zeros((0, FIELDS), np.float32), [])
-    parts = [
-        hashed_sample(
-            labelled.where(F.col("lang") == lang), F.col("doc_id"), SAMPLE_PER_LANGUAGE, n
-        ).select("lang", "text")
-        for lang, n in sorted(totals.items())
-    ]
-    sample = parts[0]
-    for part in parts[1:]:
-        sample = sample.union(part)
-    sample = saved(sample)
-
-    def seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts, present = 0, np.zeros(FIELDS, np.int64)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts: Counter[str] = Counter()
+        present = np.zeros(FIELDS, np.int64)
         for batch in batches:
-            for text in batch.column(0):
+            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                texts[lang] += 1
                 if (counts := ngram_counts(text.as_py())) is not None:
-                    texts, present = texts + 1, present + (counts > 0)
+                    present += counts > 0
         yield pa.RecordBatch.from_arrays(
-            [pa.array([texts]), pa.array([present.tolist()])], ["texts", "present"]
+            [
+                pa.array([*texts, *[None] * FIELDS], pa.string()),
+                pa.array([*[None] * len(texts), *range(FIELDS)], pa.int32()),
+                pa.array([*texts.values(), *present.tolist()], pa.int64()),
+            ],
+            ["lang", "field", "n"],
         )
 
-    rows = sample.select("text").mapInArrow(seen, "texts bigint, present array<bigint>").collect()
-    texts, present = sum(r["texts"] for r in rows), sum(np.array(r["present"]) for r in rows)
+    rows = (
+        labelled.select("lang", "text")
+        .mapInArrow(count, "lang string, field int, n bigint")
+        .groupBy("lang", "field")
+        .agg(F.sum("n").alias("n"))
+        .collect()
+    )
+    present = np.zeros(FIELDS, np.int64)
+    for r in rows:
+        if r["field"] is not None:
+            present[r["field"]] = r["n"]
+    return {r["lang"]: r["n"] for r in rows if r["field"] is None}, present
+
+
+def _least_similarity(texts: list[str], idf: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """What 99 of 100 beginnings of ``texts`` reach, by their size; NaN where there are too few.
+
+    Beginnings of 4, 8, 16, ... letters stand for shorter texts of the language."""
+    sizes, cosines = [], []
+    for letters in (4 << i for i in range(20)):
+        begun = [t[:letters] for t in texts if 2 * len(t) > letters]
+        counts = [c for c in map(ngram_counts, begun) if c is not None]
+        if counts:
+            sizes.append(_sizes(counts))
+            cosines.append((_vectors(counts, idf) @ centroids.T).max(axis=1))
+    size, cosine = np.concatenate(sizes), np.concatenate(cosines)
+    return np.array(
+        [
+            np.quantile(cosine[size == i], 0.01) if (size == i).sum() >= 20 else np.nan
+            for i in range(FIELDS_LOG2 + 1)
+        ]
+    )
+
+
+def fit_languages(docs: DataFrame, training: Column) -> LanguageModel:
+    """Fits centroids on the ``training`` rows of ``docs`` (doc_id, text, lang) with a language.
+
+    The weights of n-grams come from all these rows, the centroids and the limit of rejection from
+    a bounded sample of each language, so its share of the corpus does not matter. Sums per field
+    and language and the centroids are all that reaches the driver. Without any labelled row the
+    model knows no language.
+    """
+    labelled = docs.where(training & F.col("lang").isNotNull() & F.col("text").isNotNull())
+    totals, present = _seen(labelled)
+    if not totals:
+        nothing = np.zeros((0, FIELDS), np.float32)
+        return LanguageModel(np.ones(FIELDS, np.float32), nothing, [], np.zeros(FIELDS_LOG2 + 1))
+    texts = sum(totals.values())
     idf = np.log((1 + texts) / (1 + present)).astype(np.float32) + np.float32(0.1)
+    of_language = F.create_map(*[F.lit(x) for pair in totals.items() for x in pair])[F.col("lang")]
+    sample = hashed_sample(labelled, F.col("doc_id"), SAMPLE_PER_LANGUAGE, of_language)
 
     def fit(table: pa.Table) -> pa.Table:
-        counts = [ngram_counts(text.as_py()) for text in table.column("text")]
-        counts = [c for c in counts if c is not None]
+        texts = table.column("text").to_pylist()
+        counts = [c for c in map(ngram_counts, texts) if c is not None]
         centroids = _cluster(_vectors(counts, idf), CENTROIDS_PER_LANGUAGE) if counts else []
+        least = _least_similarity(texts, idf, centroids).tolist() if counts else []
         return pa.table(
             {
                 "lang": pa.array([table.column("lang")[0].as_py()] * len(centroids), pa.string()),
                 "centroid": pa.array([c.tolist() for c in centroids], pa.list_(pa.float32())),
+                "least": pa.array([least] * len(centroids), pa.list_(pa.float64())),
             }
         )
 
     fitted = (
-        sample.groupBy("lang").applyInArrow(fit, "lang string, centroid array<float>").collect()
+        sample.select("lang", "text")
+        .groupBy("lang")
+        .applyInArrow(fit, "lang string, centroid array<float>, least array<double>")
+        .collect()
     )
     fitted.sort(key=lambda r: (r["lang"], r["centroid"]))
+    least = np.array([r["least"] for r in fitted]).reshape(-1, FIELDS_LOG2 + 1)
+    least = np.nan_to_num(least, nan=np.inf).min(axis=0, initial=np.inf)
     return LanguageModel(
         idf,
         np.array([r["centroid"] for r in fitted], np.float32).reshape(-1, FIELDS),
         [r["lang"] for r in fitted],
+        # Sizes that the sample lacks take the limit of the next smaller one.
+        LEAST_SHARE * np.maximum.accumulate(np.where(np.isinf(least), 0, least)),
     )
 
 
@@ -151,24 +204,28 @@ def nearest_language(text: Column, model: LanguageModel) -> Column:
 
     ``lang_pred`` is the language of the most similar centroid (ties: the first by name), score
     its cosine. Null texts and texts without a letter are ``und`` with score 0. ``rejected``
-    marks those and texts too far from every centroid.
+    marks those and texts too far from every centroid for their number of different n-grams. A
+    model without languages rejects no text that has a letter.
     """
     shared = SparkSession.active().sparkContext.broadcast(model)
 
     @F.arrow_udf("lang_pred string, score double, rejected boolean")
     def nearest(texts: pa.Array) -> pa.Array:
-        idf, centroids, languages = shared.value
+        idf, centroids, languages, least = shared.value
         predicted, score = [UNKNOWN] * len(texts), np.zeros(len(texts))
+        rejected = np.ones(len(texts), bool)
         for start in range(0, len(texts), 512):
             counts = enumerate((ngram_counts(t.as_py()) for t in texts[start : start + 512]), start)
-            found = {i: c for i, c in counts if c is not None and languages}
-            if found:
+            found = {i: c for i, c in counts if c is not None}
+            rejected[list(found)] = False
+            if found and languages:
                 cosines = _vectors(list(found.values()), idf) @ centroids.T
                 for i, best in zip(found, cosines.argmax(axis=1)):
                     predicted[i] = languages[best]
                 score[list(found)] = np.clip(cosines.max(axis=1), 0, 1)
+                rejected[list(found)] = cosines.max(axis=1) < least[_sizes(list(found.values()))]
         return pa.StructArray.from_arrays(
-            [pa.array(predicted, pa.string()), pa.array(score), pa.array(score < LEAST_SIMILARITY)],
+            [pa.array(predicted, pa.string()), pa.array(score), pa.array(rejected)],
             ["lang_pred", "score", "rejected"],
         )
 

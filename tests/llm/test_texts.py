@@ -68,6 +68,35 @@ def test_page_text_in_wrappers_named_after_other_parts(page):
     assert html_text.main_text(f"<body>{page.format(article)}</body>") == "Text of the page"
 
 
+COMMENT = "<article class='comment'><p>A long reader comment that says more than the page.</p></article>"
+STORY = "<p>First paragraph of the story, long enough.</p><p>Short.</p><p>Third paragraph of the story, as long.</p>"
+STORY_TEXT = "First paragraph of the story, long enough.\nShort.\nThird paragraph of the story, as long."
+
+
+@pytest.mark.parametrize(
+    "page, want",
+    [
+        (f"<article><p>Short article.</p></article><div id='comments'>{COMMENT * 4}</div>", "Short article."),
+        (f"<article><p>Short article.</p></article>{COMMENT * 4}", "Short article."),
+        (f"<div class='sidebar'>{'<article><p>Another story to read next</p></article>' * 3}</div><article>{STORY}</article>", STORY_TEXT),
+        (f"<div>Welcome guest, sign in to continue</div><div>{STORY}</div><div>(c) 2020 Paper</div>", STORY_TEXT),
+        (f"<div>Welcome guest, sign in</div>{STORY}<div>(c) 2020 Paper</div>", STORY_TEXT),
+        (f"<div>Welcome</div><main><div><div>{STORY}</div></div><div>{STORY}</div></main><div>(c)</div>", f"{STORY_TEXT}\n{STORY_TEXT}"),
+    ],
+)
+def test_page_text_beside_comments_sidebars_and_notices(page, want):
+    assert html_text.main_text(f"<html><body>{page}</body></html>") == want
+
+
+def test_page_table_with_odd_rows(spark):
+    rows = [(1, None, None, "x", 1), (1, None, None, "x", 1), (2, "u", "<p>" + "word " * 200_000, "y", 2)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string, n_chars int")
+    got = html_text.extract_text(pages)
+    assert got.columns == ["page_id", "url", "text", "n_chars"]
+    assert sorted((r["page_id"], r["n_chars"]) for r in got.collect()) == [(1, 0), (1, 0), (2, 999_999)]
+    assert html_text.extract_text(pages.limit(0)).count() == 0
+
+
 def test_urls(spark):
     urls = {
         "http://www.Example.com/en/1?x=/fr/": ("www.example.com", "/en/1", "www.example.com/en/", "allow"),
@@ -187,6 +216,34 @@ def test_learned_scores_on_held_out_documents(spark, data_root):
     assert scored.agg(F.avg((F.col("toxic") == F.col("predicted")).cast("int"))).first()[0] > 0.95
 
 
+def test_unknown_languages_are_rejected(spark, data_root):
+    """Long texts in an unseen alphabet or with other letter sequences go, short known ones stay."""
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.1", "documents.parquet"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language_id.fit_languages(docs, ~held_out)
+    texts = docs.where(held_out & (F.length("text") >= 8)).select("doc_id", F.lower("text").alias("text"))
+    latin, other = "abcdefghijklmnopqrstuvwxyz", "qwkzxjvyuhgbfpmcldrsntioae"
+    cyrillic = "абвгдежзийклмнопрстуфхцчшщ"
+
+    def rejected(rows):
+        found = language_id.identify_languages(rows, model)
+        return found.agg(F.avg(F.col("rejected").cast("int"))).first()[0]
+
+    assert rejected(texts) < 0.002
+    assert rejected(texts.withColumn("text", F.substring("text", 1, 40))) < 0.01
+    long = texts.where("length(text) > 400 and size(array_distinct(split(text, ' '))) > 60")
+    for letters in (other, cyrillic):
+        assert rejected(long.withColumn("text", F.translate("text", latin, letters))) > 0.99
+    sentence = "Все счастливые семьи похожи друг на друга, каждая несчастливая семья несчастлива по-своему."
+    assert rejected(_docs(spark, [sentence])) == 1
+
+
+def test_without_labels_no_language_is_rejected(spark):
+    docs = _docs(spark, ["Some text", "123", None])
+    kept = language_id.in_known_language(docs, language_id.fit_languages(docs, F.lit(True)))
+    assert [r["text"] for r in kept.collect()] == ["Some text"]
+
+
 @pytest.mark.parametrize("texts", [[], [None, "", " ", "1 2 3", "x"]])
 def test_tables_without_usable_text(spark, texts):
     """No rows, or only null, blank and single-word texts: every row comes back, nothing fails."""
