@@ -16,8 +16,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Every round ties each node's larger neighbours, then its smaller ones, to the smallest node
     among them, so long chains shrink geometrically. Minima are aggregated before they are
-    joined back: a node with very many links costs one small row per task, and the join on it
-    can be split. Rounds are stored in the checkpoint folder.
+    joined back: a node with very many links costs one small row per task. They are stored
+    before the join, since Spark splits a large key only where neither side is an aggregate.
     """
     a, b = (F.col(c) for c in links.columns[:2])
     edges = saved(
@@ -45,7 +45,7 @@ def _tie_larger(edges: DataFrame) -> DataFrame:
     both = edges.select(F.col("high").alias("node"), F.col("low").alias("other")).union(
         edges.select(F.col("low").alias("node"), F.col("high").alias("other"))
     )
-    least = both.groupBy("node").agg(F.least(F.min("other"), F.first("node")).alias("least"))
+    least = saved(both.groupBy("node").agg(F.least(F.min("other"), F.first("node")).alias("least")))
     return (
         both.join(least, "node")
         .where("other > node")
@@ -55,7 +55,7 @@ def _tie_larger(edges: DataFrame) -> DataFrame:
 
 
 def _tie_smaller(edges: DataFrame) -> DataFrame:
-    least = edges.groupBy("high").agg(F.min("low").alias("least"))
+    least = saved(edges.groupBy("high").agg(F.min("low").alias("least")))
     return (
         edges.join(least, "high")
         .where("low != least")
