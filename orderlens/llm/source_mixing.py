@@ -6,6 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from orderlens.llm.common import saved
+
+#: Distributions of up to so many numbers altogether are sent to every task; with more, documents
+#: are shuffled to those of their source.
+MAX_BROADCAST_NUMBERS = 2_000_000
+
 
 def equal_weights(docs: DataFrame) -> DataFrame:
     """(source, weight): the same weight for every source of ``docs``, null included."""
@@ -33,9 +39,11 @@ def mix_sources(
     draws = docs.select(
         row, F.col("source").alias("from"), ((drawn + 0.5) / unit).alias("drawn")
     )
-    repeats = draws.join(
-        _distribution(docs, weights, size), F.col("from").eqNullSafe(F.col("source"))
-    )
+    sources = saved(_distribution(docs, weights, size))
+    numbers = sources.agg(F.sum(F.size("reached"))).first()[0] or 0
+    if numbers <= MAX_BROADCAST_NUMBERS:
+        sources = F.broadcast(sources)
+    repeats = draws.join(sources, F.col("from").eqNullSafe(F.col("source")))
     copies = F.size(F.filter("reached", lambda p: p <= F.col("drawn")))
     order = F.xxhash64(F.lit(seed), "row.doc_id", "row.text", "copy")
     return (
@@ -52,9 +60,8 @@ def mix_sources(
 def _distribution(docs: DataFrame, weights: DataFrame, size: float) -> DataFrame:
     """(source, reached): per source the probabilities of at most 0, 1, 2, ... copies.
 
-    The list ends where double precision reaches one. One row per source, so the table stays
-    small; Spark joins it by broadcast only below its size threshold. Logarithms keep very large
-    means from underflowing.
+    The list ends where double precision reaches one. Logarithms keep very large means from
+    underflowing.
     """
     all_rows = Window.partitionBy(F.lit(0))
     counts = (

@@ -161,7 +161,9 @@ def test_language_model_knows_every_pair_seen_in_training(spark, monkeypatch, ch
         assert got[i] == pytest.approx(want, abs=1e-9)
 
 
-def test_benchmark_items_in_documents(spark):
+@pytest.mark.parametrize("broadcast", [decontamination.MAX_BROADCAST_SHINGLES, 0])
+def test_benchmark_items_in_documents(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_SHINGLES", broadcast)
     item = " ".join(f"q{i}" for i in range(60))
     changed = item.replace("q30", "other")
     texts = [f"before {item.upper()} after", f"x y\n{changed}", "clean text of more than five words", item[:80], None, "", item]
@@ -176,7 +178,9 @@ def test_benchmark_items_in_documents(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [2, 3, 4, 5]
 
 
-def test_sources_reach_their_weights(spark):
+@pytest.mark.parametrize("broadcast", [source_mixing.MAX_BROADCAST_NUMBERS, 0])
+def test_sources_reach_their_weights(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(source_mixing, "MAX_BROADCAST_NUMBERS", broadcast)
     docs = spark.range(6000).select(
         F.col("id").alias("doc_id"), F.lit("t").alias("text"), F.lit("en").alias("lang"),
         F.when(F.col("id") < 4000, "big").when(F.col("id") < 5500, "small").alias("source"),
@@ -260,7 +264,8 @@ def test_tables_without_usable_text(spark, texts):
         toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels, every)),
     ]
     assert [r.count() for r in results] == [len(texts)] * len(results)
-    assert source_mixing.mix_sources(docs, source_mixing.equal_weights(docs)).count() >= 0
+    mixed = source_mixing.mix_sources(docs, source_mixing.equal_weights(docs))
+    assert mixed.columns == docs.columns and {r["text"] for r in mixed.collect()} <= set(texts)
 
 
 def test_pipeline(spark, data_root):
