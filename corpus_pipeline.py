@@ -1,7 +1,8 @@
 """From raw documents to a training mix, in stages that are written and read again.
 
 Each stage takes (spark, docs, tables_dir) and returns a DataFrame with the columns of
-``documents``. ``run`` applies them in order; a failed run can go on from the last stage written.
+``documents``. ``run`` applies them in order. If it fails, the stages written so far stay in its
+folder, and the functions of ``STAGES`` that are left can be applied to the last of them.
 """
 
 from __future__ import annotations
