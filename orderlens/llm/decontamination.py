@@ -20,6 +20,8 @@ BLOCK_FLIPS = MAX_DISTANCE // (64 // BLOCK_BITS)
 #: A benchmark of up to so many shingles (16 bytes each, and ids) is sent to every executor; a
 #: larger one is joined by shuffle.
 MAX_BROADCAST_SHINGLES = 2_000_000
+#: The same for windows of documents that share a shingle with the benchmark (about 50 bytes each).
+MAX_BROADCAST_WINDOWS = 1_000_000
 
 
 def word_list(text: Column) -> Column:
@@ -102,37 +104,18 @@ def _windows(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     Similar windows share a shingle with their item, so a window is laid wherever a document has
     a shingle of the benchmark, such that both shingles are in the same place. Nothing similar is
-    missed. The window is cut in the row where the shingle was found, so only windows are
-    shuffled; for a benchmark too large to send to every task, see ``_joined_windows``.
+    missed. The places are stored first; while they are few, they are sent to the documents
+    instead of the documents to them.
     """
     anchors = saved(
         items.select("n_words", F.posexplode("hashes").alias("at", "hash")).distinct()
     )
-    texts = docs.select(
-        "doc_id",
-        F.xxhash64("text").alias("text_hash"),
-        shingle_hashes(word_list(F.col("text"))).alias("hashes"),
-    )
-    if anchors.count() > MAX_BROADCAST_SHINGLES:
-        return _joined_windows(texts, anchors)
-    start = F.greatest(F.col("place") - F.col("at"), F.lit(0))
-    return (
-        texts.select("*", F.posexplode("hashes").alias("place", "hash"))
-        .join(F.broadcast(anchors), "hash")
-        .select("doc_id", "text_hash", start.alias("start"), "n_words", "hashes")
-        .withColumn("hashes", _window(F.col("hashes"), F.col("start"), F.col("n_words")))
-        .distinct()
-    )
-
-
-def _window(hashes: Column, start: Column, n_words: Column) -> Column:
-    return F.slice(hashes, start + 1, n_words - SHINGLE_WORDS + 1)
-
-
-def _joined_windows(texts: DataFrame, anchors: DataFrame) -> DataFrame:
-    """The same windows by a shuffle of all shingles, then of the texts whose shingles are hit."""
-    hits = (
-        texts.select("doc_id", "text_hash", F.posexplode("hashes").alias("place", "hash"))
+    if anchors.count() <= MAX_BROADCAST_SHINGLES:
+        anchors = F.broadcast(anchors)
+    text_hash = F.xxhash64("text").alias("text_hash")
+    hits = saved(
+        docs.select("doc_id", text_hash, shingle_hashes(word_list(F.col("text"))).alias("hashes"))
+        .select("doc_id", "text_hash", F.posexplode("hashes").alias("place", "hash"))
         .join(anchors, "hash")
         .select(
             F.col("doc_id").alias("hit_id"),
@@ -143,11 +126,25 @@ def _joined_windows(texts: DataFrame, anchors: DataFrame) -> DataFrame:
         .groupBy("hit_id", "hit_hash")
         .agg(F.collect_set("window").alias("windows"))
     )
+    if (hits.agg(F.sum(F.size("windows"))).first()[0] or 0) <= MAX_BROADCAST_WINDOWS:
+        hits = F.broadcast(hits)
+
+    def cut(hashes: Column) -> Column:
+        return F.transform(
+            "windows",
+            lambda w: F.struct(
+                w["start"].alias("start"),
+                w["n_words"].alias("n_words"),
+                F.slice(hashes, w["start"] + 1, w["n_words"] - SHINGLE_WORDS + 1).alias("hashes"),
+            ),
+        )
+
     same = F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.col("text_hash") == F.col("hit_hash"))
+    windows = F.inline(once(shingle_hashes(word_list(F.col("text"))), cut))
     return (
-        texts.join(hits, same)
-        .select("doc_id", "text_hash", "hashes", F.inline("windows"))
-        .withColumn("hashes", _window(F.col("hashes"), F.col("start"), F.col("n_words")))
+        docs.select("doc_id", "text", text_hash)
+        .join(hits, same)
+        .select("doc_id", "text_hash", windows)
         .distinct()
     )
 

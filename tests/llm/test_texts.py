@@ -161,9 +161,10 @@ def test_language_model_knows_every_pair_seen_in_training(spark, monkeypatch, ch
         assert got[i] == pytest.approx(want, abs=1e-9)
 
 
-@pytest.mark.parametrize("broadcast", [decontamination.MAX_BROADCAST_SHINGLES, 0])
+@pytest.mark.parametrize("broadcast", [1_000_000, 0])
 def test_benchmark_items_in_documents(spark, monkeypatch, broadcast):
     monkeypatch.setattr(decontamination, "MAX_BROADCAST_SHINGLES", broadcast)
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_WINDOWS", broadcast)
     item = " ".join(f"q{i}" for i in range(60))
     changed = item.replace("q30", "other")
     texts = [f"before {item.upper()} after", f"x y\n{changed}", "clean text of more than five words", item[:80], None, "", item]
