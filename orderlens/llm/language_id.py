@@ -135,10 +135,9 @@ def _least_similarity(texts: list[str], idf: np.ndarray, centroids: np.ndarray)
 
     Beginnings of 4, 8, 16, ... letters stand for shorter texts of the language."""
     sizes, cosines = [], []
-    for letters in (4 << i for i in range(20)):
-        begun = [t[:letters] for t in texts if 2 * len(t) > letters]
-        counts = [c for c in map(ngram_counts, begun) if c is not None]
-        if counts:
+    for start in range(0, len(texts), 20):
+        begun = [t[: 4 << i] for t in texts[start : start + 20] for i in range(20) if len(t) > 2 << i]
+        if counts := [c for c in map(ngram_counts, begun) if c is not None]:
             sizes.append(_sizes(counts))
             cosines.append((_vectors(counts, idf) @ centroids.T).max(axis=1))
     size, cosine = np.concatenate(sizes), np.concatenate(cosines)
@@ -170,9 +169,13 @@ def fit_languages(docs: DataFrame, training: Column) -> LanguageModel:
 
     def fit(table: pa.Table) -> pa.Table:
         texts = table.column("text").to_pylist()
-        counts = [c for c in map(ngram_counts, texts) if c is not None]
-        centroids = _cluster(_vectors(counts, idf), CENTROIDS_PER_LANGUAGE) if counts else []
-        least = _least_similarity(texts, idf, centroids).tolist() if counts else []
+        parts = (
+            [c for c in map(ngram_counts, texts[i : i + 50]) if c is not None]
+            for i in range(0, len(texts), 50)
+        )
+        vectors = [_vectors(counts, idf) for counts in parts if counts]
+        centroids = _cluster(np.concatenate(vectors), CENTROIDS_PER_LANGUAGE) if vectors else []
+        least = _least_similarity(texts, idf, centroids).tolist() if vectors else []
         return pa.table(
             {
                 "lang": pa.array([table.column("lang")[0].as_py()] * len(centroids), pa.string()),
