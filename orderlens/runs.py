@@ -12,7 +12,19 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import cleaning, customers, findings, forecasts, products, sales, supply
+from orderlens.operators import (
+    cleaning,
+    customers,
+    explain,
+    findings,
+    forecasts,
+    people,
+    products,
+    reorder_points,
+    retention,
+    sales,
+    supply,
+)
 from orderlens.operators.cleaning import AUDIT_AS_OF
 from orderlens.plans import audit, load, publish
 from orderlens.session import output_root
@@ -325,6 +337,55 @@ def customer_return_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecasts.customer_return_scores(t.orders)
 
 
+def customer_survival_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = SalesTables(spark, tables_dir)
+    return retention.customer_survival_curves(t.orders, AUDIT_AS_OF)
+
+
+def next_order_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = SalesTables(spark, tables_dir)
+    return retention.next_order_products(t.orders, t.lines)
+
+
+def customer_product_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = SalesTables(spark, tables_dir)
+    return retention.customer_product_offers(t.orders, t.lines, "2023-01-01")
+
+
+def order_line_purchase_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = SalesTables(spark, tables_dir)
+    return explain.order_line_purchase_margin(
+        t.lines, t.orders, t.purchase_order_header, t.purchase_order_detail
+    )
+
+
+def discount_effect_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = SalesTables(spark, tables_dir)
+    return explain.discount_effect_by_category(t.lines, t.orders, t.product, t.product_subcategory)
+
+
+def revenue_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = SalesTables(spark, tables_dir)
+    return explain.revenue_change_drivers(t.orders, t.sales_territory, AUDIT_AS_OF)
+
+
+def outlier_order_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = SalesTables(spark, tables_dir)
+    return explain.outlier_order_review(t.orders, t.lines)
+
+
+def product_reorder_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = SalesTables(spark, tables_dir)
+    return reorder_points.product_reorder_points(
+        t.purchase_order_header, t.purchase_order_detail, t.orders, t.lines, t.product_inventory, AUDIT_AS_OF.date()
+    )
+
+
+def same_person_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = SalesTables(spark, tables_dir)
+    return people.same_person_groups(t.person)
+
+
 def vendor_fill_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = SalesTables(spark, tables_dir)
     return supply.vendor_fill_rate(t.purchase_order_header, t.vendor, t.purchase_order_detail)
