@@ -7,8 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.session import checkpoint_dir
-
 #: Runs of anything but ASCII white space (space, tab, line feed, vertical tab, form feed, return).
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
@@ -27,12 +25,6 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def saved(df: DataFrame) -> DataFrame:
-    """``df`` computed once and stored in the shared checkpoint folder, cutting its lineage."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
-
-
 def hashed_sample(df: DataFrame, key: Column, rows: int, total: int | Column) -> DataFrame:
     """About ``rows`` of the ``total`` rows of ``df``, chosen by a hash of ``key``.
 

@@ -7,7 +7,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.common import WHITE_SPACE, once, saved
+from orderlens.llm.common import WHITE_SPACE, once
+from orderlens.session import saved
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
