@@ -53,12 +53,13 @@ def latest_order_date(orders: DataFrame) -> dt.datetime | None:
 
 
 def resolve_as_of(orders: DataFrame, as_of: dt.datetime | str | None) -> dt.datetime:
-    """The given snapshot time, or the latest order date when none is given."""
+    """The given snapshot time, or the latest order date when none is given.
+
+    Without any order date it is the start of 2000, so that reports over an empty header come out
+    empty.
+    """
     if as_of is None:
-        latest = latest_order_date(orders)
-        if latest is None:
-            raise ValueError("as_of is unset and the order header is empty")
-        return latest
+        return latest_order_date(orders) or dt.datetime(2000, 1, 1)
     if isinstance(as_of, str):
         return dt.datetime.fromisoformat(as_of)
     return as_of

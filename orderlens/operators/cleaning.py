@@ -16,6 +16,7 @@ from orderlens.functions.dates import ts_literal
 from orderlens.functions.numeric import dec, div_round, duck_div_round, half_up
 from orderlens.functions.text import full_name, phone_digits10, phone_last12, standardized_title
 from orderlens.functions.totals import with_scalars
+from orderlens.session import saved
 
 # Lowest plausible order year; earlier dates are data-entry faults.
 MIN_VALID_YEAR = 2000
@@ -419,10 +420,10 @@ FROM product
 """
 
 
-def _store_key() -> Column:
-    """store_id; where it is null, a negative number that no store has. Most customers have no
-    store, and null keys would all meet in one task of a join."""
-    return F.coalesce("store_id", -1 - F.abs("customer_id"))
+def _link(column: str) -> Column:
+    """``column``, an id; where it is null, a negative number that no entity has. Most customers have
+    no store and many no person, and null keys would all meet in one task of a join."""
+    return F.coalesce(column, -1 - F.abs("customer_id"))
 
 
 def customer_completeness(customer: DataFrame, person: DataFrame, store: DataFrame) -> DataFrame:
@@ -430,12 +431,12 @@ def customer_completeness(customer: DataFrame, person: DataFrame, store: DataFra
 
     The id lists are de-duplicated before the outer joins so each customer gets exactly one row.
     """
-    persons = person.select(F.col("business_entity_id").alias("person_id")).distinct().withColumn("_p", F.lit(True))
+    persons = person.select(F.col("business_entity_id").alias("_person")).distinct().withColumn("_p", F.lit(True))
     stores = store.select(F.col("business_entity_id").alias("_store")).distinct().withColumn("_s", F.lit(True))
     flagged = (
         customer.select("customer_id", "person_id", "store_id")
-        .join(persons, "person_id", "left")
-        .join(stores, _store_key() == F.col("_store"), "left")
+        .join(persons, _link("person_id") == F.col("_person"), "left")
+        .join(stores, _link("store_id") == F.col("_store"), "left")
         .select(
             "customer_id",
             F.coalesce("_p", F.lit(False)).alias("has_person"),
@@ -457,10 +458,10 @@ FROM sales_customer c
 
 def orphan_customer_rows(customer: DataFrame, person: DataFrame, store: DataFrame) -> DataFrame:
     """Whole customer rows whose person_id matches no person and store_id no store."""
-    persons = person.select(F.col("business_entity_id").alias("person_id"))
+    persons = person.select(F.col("business_entity_id").alias("_person"))
     stores = store.select(F.col("business_entity_id").alias("_store"))
-    nobody = customer.join(persons, "person_id", "left_anti")
-    return nobody.join(stores, _store_key() == F.col("_store"), "left_anti").select(*customer.columns)
+    nobody = customer.join(persons, _link("person_id") == F.col("_person"), "left_anti")
+    return nobody.join(stores, _link("store_id") == F.col("_store"), "left_anti").select(*customer.columns)
 
 
 def orphan_customers(
@@ -594,11 +595,13 @@ def duplicate_email_holders(person: DataFrame) -> DataFrame:
 
     Addresses are compared in lower case, untrimmed; a NULL address is never a duplicate. Only
     the least and the greatest id per address are needed, so a widely shared address costs one
-    small row per task.
+    small row per task. These are stored before the join back, where Spark can then split such an
+    address; people without one are spread by their id.
     """
-    holders = person.select("business_entity_id", "email_address", F.lower("email_address").alias("_address"))
-    shared = (
-        holders.where(F.col("_address").isNotNull())
+    address = F.coalesce(F.lower("email_address"), F.concat(F.lit("\n"), "business_entity_id"))
+    holders = person.select("business_entity_id", "email_address", address.alias("_address"))
+    shared = saved(
+        holders.where(F.col("email_address").isNotNull())
         .groupBy("_address")
         .agg(F.min("business_entity_id").alias("_low"), F.max("business_entity_id").alias("_high"))
         .where("_low != _high")

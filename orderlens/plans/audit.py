@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators import cleaning
 from orderlens.plans.io import run_concurrently, write_table
-from orderlens.session import checkpoint_dir
+from orderlens.session import saved
 from orderlens.sources import SalesTables
 
 
@@ -67,10 +67,11 @@ def _fault(condition: Column, reason: str) -> Column:
 def header_faults(orders: DataFrame, customer: DataFrame, as_of: dt.datetime | str | None) -> DataFrame:
     """The header with a ``reasons`` column: its faults in a fixed order, comma-joined, '' if none.
 
-    The known-customer test joins against the de-duplicated customer ids.
+    The known-customer test joins against the de-duplicated customer ids. They are stored first,
+    so that Spark can split the orders of one very large customer.
     """
     t = cleaning._as_of(as_of)
-    known = customer.select("customer_id").distinct().withColumn("_known", F.lit(True))
+    known = saved(customer.select("customer_id").distinct().withColumn("_known", F.lit(True)))
     flagged = orders.join(known, "customer_id", "left")
     reasons = F.concat_ws(
         ",",
@@ -96,8 +97,7 @@ def order_header_quarantine(
     given, and both tables are written from the stored outcome.
     """
     t = SalesTables(spark, tables_dir)
-    checkpoint_dir(spark)
-    flagged = header_faults(t.orders, t.sales_customer, as_of).checkpoint()
+    flagged = saved(header_faults(t.orders, t.sales_customer, as_of))
     write_table(flagged.where(F.col("reasons") == "").drop("reasons"), f"{out_dir}/clean_orders")
     write_table(flagged.where(F.col("reasons") != ""), f"{out_dir}/quarantine")
     return spark.read.parquet(f"{out_dir}/quarantine").select("sales_order_id", "reasons")

@@ -10,9 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import resolve_as_of
-from orderlens.operators import cleaning, customers, findings, products, sales, supply
+from orderlens.operators import (
+    cleaning,
+    customers,
+    explain,
+    findings,
+    forecasts,
+    people,
+    products,
+    reorder_points,
+    retention,
+    sales,
+    supply,
+)
 from orderlens.plans.io import run_concurrently, write_table
 from orderlens.sources import SalesTables
+from orderlens.sources.tables import table_path
 
 
 def _row_count(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -101,9 +114,10 @@ def analysis_reports(t: SalesTables, as_of: dt.datetime) -> dict[str, DataFrame]
     ranked = products.territory_profit_rank(terr, o, lines, p).checkpoint()
     scores = customers.rfm_scores(o, as_of)
     forecast = supply.inventory_forecast(lines, o, inv, as_of).checkpoint()
-    retention = customers.cohort_retention(o).checkpoint()
+    cohorts = customers.cohort_retention(o).checkpoint()
     yoy = sales.yoy_growth(o).checkpoint()
     anomalies = sales.order_anomalies(o).checkpoint()
+    quotas = t.spark.read.parquet(table_path(t.tables_dir, "sales_person_quota"))
     return {
         "total_revenue": sales.total_revenue(o),
         "average_order_value": sales.average_order_value(o),
@@ -128,8 +142,8 @@ def analysis_reports(t: SalesTables, as_of: dt.datetime) -> dict[str, DataFrame]
         "top_customers_by_revenue": customers.top_customers_by_revenue(t.sales_customer, t.person, o),
         "churned_customers": customers.churned_customers(o, t.sales_customer, t.person, as_of),
         "customer_lifetime_value": customers.customer_lifetime_value(t.sales_customer, o, t.person),
-        "cohort_retention": retention,
-        "first_year_churn": customers.first_year_churn(o, retention),
+        "cohort_retention": cohorts,
+        "first_year_churn": customers.first_year_churn(o, cohorts),
         "rfm_segments": customers.rfm_segments(o, as_of, scores),
         "rfm_segment_share": customers.rfm_segment_share(o, as_of, scores),
         "win_back_customers": customers.win_back_customers(o, as_of=as_of, scores=scores),
@@ -158,6 +172,21 @@ def analysis_reports(t: SalesTables, as_of: dt.datetime) -> dict[str, DataFrame]
         "product_performance_profile": findings.product_performance_profile(
             p, lines, o, inv, as_of, forecast, per_product
         ),
+        "products_bought_together": products.products_bought_together(lines),
+        "next_order_products": retention.next_order_products(o, lines),
+        "overstock_return_list": supply.overstock_return_list(lines, o, inv, p, poh, pod, v, as_of),
+        "product_reorder_points": reorder_points.product_reorder_points(poh, pod, o, lines, inv, as_of.date()),
+        "territory_margin_drivers": products.territory_margin_drivers(terr, o, lines, p),
+        "territory_revenue_forecast": forecasts.territory_revenue_forecast(o, terr, as_of),
+        "revenue_change_drivers": explain.revenue_change_drivers(o, terr, dt.datetime(as_of.year, 1, 1)),
+        "salesperson_quota_attainment": sales.salesperson_quota_attainment(o, quotas, t.person),
+        "customer_return_scores": forecasts.customer_return_scores(o, as_of),
+        "customer_survival_curves": retention.customer_survival_curves(o, as_of),
+        "customer_product_offers": retention.customer_product_offers(o, lines, as_of),
+        "order_line_purchase_margin": explain.order_line_purchase_margin(lines, o, poh, pod),
+        "discount_effect_by_category": explain.discount_effect_by_category(lines, o, p, t.product_subcategory),
+        "outlier_order_review": explain.outlier_order_review(o, lines),
+        "same_person_groups": people.same_person_groups(t.person),
     }
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import tempfile
 
 import pyarrow as pa
@@ -11,7 +12,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from orderlens import runs
 from orderlens.plans import audit, load, publish
+from orderlens.sources import SalesTables
 from orderlens.sources.tables import TABLE_NAMES, SchemaMismatch
 from tests.compare import normalized
 
@@ -95,3 +98,17 @@ def test_cleaned_views_are_queryable_by_name(spark, data_root):
     for name in names:
         assert spark.sql(f"SELECT count(*) AS n FROM {name}").first()["n"] >= 0
     assert spark.table("cleaned_products").count() == spark.read.parquet(f"{odd}/product.parquet").count()
+
+
+def test_every_analysis_is_part_of_the_report_run(spark, data_root):
+    """Each report of the analysis modules that has an entry of its own is in the full run."""
+    source = open(runs.__file__).read()
+    analyses = re.findall(
+        r"^def (\w+)\(spark[^\n]*\n(?:    [^\n]*\n)*?    return "
+        r"(?:customers|explain|findings|forecasts|people|products|reorder_points|retention|sales|supply)\.",
+        source,
+        re.M,
+    )
+    t = SalesTables(spark, os.path.join(data_root, "sf0.001"))
+    assert len(analyses) > 60
+    assert set(publish.analysis_reports(t, dt.datetime(2024, 1, 1))) == set(analyses)
