@@ -30,7 +30,7 @@ from orderlens.plans import audit, load, publish
 from orderlens.session import output_root
 from orderlens.sources import SalesTables
 from orderlens.sources.tables import table_path
-from orderlens.streaming import order_lines, territory_day
+from orderlens.streaming import order_lines, reorder_alerts, territory_day
 
 
 def yoy_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -463,3 +463,12 @@ def stream_revenue_by_territory_day(spark: SparkSession, tables_dir: str) -> Dat
         spark, tables_dir, f"{root}/table", f"{root}/checkpoint"
     ).awaitTermination()
     return spark.read.parquet(f"{root}/table")
+
+
+def stream_reorder_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = _job_dir(spark, "stream_reorder_alerts", tables_dir)
+    inventory = SalesTables(spark, tables_dir).product_inventory
+    reorder_alerts.start_reorder_alerts(
+        spark, tables_dir, inventory, f"{root}/table", f"{root}/checkpoint"
+    ).awaitTermination()
+    return reorder_alerts.current_alerts(spark, f"{root}/table")

@@ -1,21 +1,15 @@
-"""Streaming reads of extract tables that miss no file and notice replaced ones."""
+"""Streaming reads of extract tables that miss no file."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from orderlens.plans.io import path_exists
 from orderlens.sources.tables import SCHEMAS
 
 #: Files count however old they are; by default Spark skips those over a week older than the newest.
 ANY_AGE = "36500d"
 
 
-class ReplacedFile(ValueError):
-    """A file that the stream has read was written anew; its new rows would go unnoticed."""
-
-
 def _pattern(source_dir: str, table: str) -> str:
     """Every file ``<table>*.parquet``, and every file in folders of such names."""
     return f"{source_dir.rstrip('/')}/{table}*.parquet"
@@ -24,35 +18,12 @@ def _pattern(source_dir: str, table: str) -> str:
 def extract_stream(
     spark: SparkSession, source_dir: str, table: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Streaming read of one extract table, stored as single files or as folders of part files."""
+    """Streaming read of one extract table, stored as single files or as folders of part files.
+
+    Files are known by their path: new rows must arrive in new files, since one that is replaced
+    under its old name is not read again.
+    """
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(_pattern(source_dir, table))
-
-
-def refuse_replaced_files(spark: SparkSession, source_dir: str, table: str, checkpoint: str) -> None:
-    """Raise ``ReplacedFile`` if a file read before this restart has changed since.
-
-    A file source knows files by their path only. The checkpoint records when each file it has
-    read was modified; that is compared with the files as they are now.
-    """
-    log = f"{checkpoint.rstrip('/')}/sources/0"
-    if not path_exists(spark, log):
-        return
-    path = F.regexp_replace(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))), "^file:/+", "/")
-    entry = F.from_json("value", "path string, timestamp bigint")
-    read = (
-        spark.read.text(log)
-        .select(F.inline(F.array(entry)))
-        .where("path is not null")
-        .groupBy(path.alias("file"))
-        .agg(F.max("timestamp").alias("read_at"))
-    )
-    now = spark.read.format("binaryFile").load(_pattern(source_dir, table)).select(
-        F.regexp_replace("path", "^file:/+", "/").alias("file"),
-        F.unix_millis("modificationTime").alias("changed_at"),
-    )
-    replaced = now.join(read, "file").where("changed_at > read_at").select("file").take(1)
-    if replaced:
-        raise ReplacedFile(f"{replaced[0]['file']} was replaced after the stream had read it")

@@ -1,314 +1,65 @@
-"""The current order-line table, kept up to date from a stream of line versions.
+"""The current order lines and product totals, kept up to date from a stream of line versions.
 
-Layout under a table root:
-
-* ``line_versions/batch_id=<k>/`` - the line versions batch k accepted: for each line id in
-  the batch, its latest version in the batch, kept only if it is newer than every version
-  committed by earlier batches. A version arriving after a newer one is never accepted.
-* ``product_deltas/batch_id=<k>/`` - per product, what batch k changed: +1 line, +qty and
-  +line_total for each accepted version, and the same subtracted for the version it replaced.
-
-* ``snapshots/upto=<k>/lines`` and ``.../products`` - every ``compact_every`` batches, the
-  latest accepted version per line id and the summed product deltas over batches 0..k. A
-  snapshot counts once its ``products`` folder carries the ``_SUCCESS`` marker. Snapshot lines
-  sit in id blocks, ``lines/id_block=<b>/``, where block b holds the line ids with
-  ``id div w = b``. A snapshot writes only the blocks that changed since the one before; its
-  ``blocks`` table names, for every block, the snapshot that holds its newest lines.
-
-The current table is the latest accepted version per line id; product totals are the sums of
-the deltas. Readers start from the newest complete snapshot and add only the batch folders after
-it, so the work per batch follows the batch and the batches since the last snapshot, not the
-whole history. Each batch reads only the snapshot blocks its line ids fall in (no other folder is
-listed, whether the revised ids are new or scattered over old orders), and within them
-only its id range (files are sorted by line id, so row-group statistics skip the rest). Batch
-folders at or below a snapshot are no longer read, nor are blocks that a later snapshot wrote anew;
-a retention policy on the store can expire them.
-
-Each batch writes only its own folders (overwrite) and looks only at folders of earlier batches;
-a snapshot is written once and never rewritten. Replaying a batch after a failure therefore
-rewrites identical output.
+Spark's streaming state holds the latest version of every line, so one that arrives after a newer
+one never replaces it. Each batch writes the state of the lines it touched to its own folder,
+``<root>/batch_id=<k>``, and writes the same again when it is replayed. The current table is the
+latest version per line over these folders; product totals are summed from it.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
 
 from orderlens.functions.numeric import dec
 from orderlens.operators.sales import ORDER_LINE_CURRENT_SQL, current_lines
 from orderlens.plans.io import child_names, path_exists, write_table
 from orderlens.sources.tables import SCHEMAS
-from orderlens.streaming.files import extract_stream, refuse_replaced_files
+from orderlens.streaming.files import extract_stream
 
 LINE_SCHEMA = SCHEMAS["sales_order_detail"]
-LINE_COLUMNS = LINE_SCHEMA.fieldNames()
-_LOGGED_SCHEMA = StructType(LINE_SCHEMA.fields + [StructField("batch_id", LongType())])
-_DELTA_SCHEMA = StructType(
-    [
-        StructField("product_id", LongType()),
-        StructField("line_count", LongType()),
-        StructField("total_quantity", LongType()),
-        StructField("revenue", dec(38, 6)),
-        StructField("batch_id", LongType()),
-    ]
-)
-_PRODUCT_SCHEMA = StructType(_DELTA_SCHEMA.fields[:-1])
-
-
-# Batches between two snapshots of the current table.
-COMPACT_EVERY = 20
-# Line ids per snapshot block: one block is one folder of at most this many lines (a few
-# hundred MB of Parquet), written by one task.
-BLOCK_IDS = 1 << 22
-_ID = "sales_order_detail_id"
-_BLOCKS_SCHEMA = "id_block bigint, block_ids bigint, upto bigint"
-
-
-def _batches(spark: SparkSession, path: str) -> list[int]:
-    return sorted(int(n.split("=", 1)[1]) for n in child_names(spark, path) if n.startswith("batch_id="))
-
-
-def _read_batches(
-    spark: SparkSession, path: str, schema: StructType, after: int | None, before: int | None
-) -> DataFrame | None:
-    """Rows of the batch folders with after < batch_id < before (open ends when None)."""
-    ids = [
-        b
-        for b in _batches(spark, path)
-        if (after is None or b > after) and (before is None or b < before)
-    ]
-    if not ids:
-        return None
-    folders = [f"{path}/batch_id={b}" for b in ids]
-    return spark.read.schema(schema).option("basePath", path).parquet(*folders)
-
 
-def _snapshot(root: str, upto: int) -> str:
-    return f"{root}/snapshots/upto={upto}"
 
+def latest_versions(lines: DataFrame) -> DataFrame:
+    """The latest version of every line of a stream (or table), with all its columns."""
+    version = F.max_by(F.struct(*LINE_SCHEMA.fieldNames()), "modified_date").alias("line")
+    return lines.groupBy("sales_order_detail_id").agg(version).select("line.*")
 
-def _snapshot_complete(spark: SparkSession, root: str, upto: int) -> bool:
-    return path_exists(spark, f"{_snapshot(root, upto)}/products/_SUCCESS")
 
-
-def latest_snapshot(spark: SparkSession, root: str, before: int | None = None) -> int | None:
-    """The newest complete snapshot covering only batches below ``before`` (any when None)."""
-    names = child_names(spark, f"{root}/snapshots")
-    ids = sorted((int(n.split("=", 1)[1]) for n in names if n.startswith("upto=")), reverse=True)
-    for upto in ids:
-        if (before is None or upto < before) and _snapshot_complete(spark, root, upto):
-            return upto
-    return None
-
-
-def _block_of(width: int):
-    """The snapshot block of a line id: integer division by the block width; -1 for no id."""
-    return F.coalesce(F.expr(f"{_ID} div {int(width)}"), F.lit(-1)).cast("long")
-
-
-def _blocks_hit(lines: DataFrame, width: int) -> set[int]:
-    """The blocks that line ids fall in; at most one number per ``width`` ids of the table."""
-    return {r[0] for r in lines.select(_block_of(width)).distinct().collect()}
-
-
-def _newest_blocks(spark: SparkSession, root: str, upto: int | None) -> tuple[dict[int, int], int | None]:
-    """For every block the snapshot that holds its lines as of snapshot ``upto``, and the width."""
-    if upto is None:
-        return {}, None
-    rows = spark.read.schema(_BLOCKS_SCHEMA).parquet(f"{_snapshot(root, upto)}/blocks").collect()
-    return {r["id_block"]: r["upto"] for r in rows}, rows[0]["block_ids"] if rows else None
-
-
-def _snapshot_lines(spark: SparkSession, root: str, upto: int, touching: DataFrame | None) -> DataFrame:
-    """The snapshot's lines; with ``touching`` (rows with a line id), only the blocks they hit."""
-    newest, width = _newest_blocks(spark, root, upto)
-    if touching is not None and newest:
-        hit = _blocks_hit(touching, width)
-        newest = {block: at for block, at in newest.items() if block in hit}
-    if not newest:
+def current_line_table(spark: SparkSession, root: str) -> DataFrame:
+    """One row per line id: its latest version, all ten columns unchanged."""
+    if not path_exists(spark, root):
         return spark.createDataFrame([], LINE_SCHEMA)
-    folders = [f"{_snapshot(root, at)}/lines/id_block={block}" for block, at in sorted(newest.items())]
-    return spark.read.schema(LINE_SCHEMA).parquet(*folders)
+    written = spark.read.schema(LINE_SCHEMA).parquet(f"{root}/batch_id=*")
+    return current_lines(written)
 
 
-def committed_versions(
-    spark: SparkSession, root: str, before: int | None = None, touching: DataFrame | None = None
-) -> DataFrame | None:
-    """Accepted line versions of the batches before ``before`` (all when None); None if none.
-
-    The newest snapshot below ``before`` stands in for the batches it covers. With
-    ``touching``, snapshot blocks holding none of its line ids are left out.
-    """
-    base = latest_snapshot(spark, root, before)
-    parts = []
-    if base is not None:
-        parts.append(_snapshot_lines(spark, root, base, touching))
-    later = _read_batches(spark, f"{root}/line_versions", _LOGGED_SCHEMA, base, before)
-    if later is not None:
-        parts.append(later.select(*LINE_COLUMNS))
-    return reduce(DataFrame.unionByName, parts) if parts else None
-
-
-def _product_sums(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    """Summed product deltas of the batches before ``before`` (all when None); None if none."""
-    base = latest_snapshot(spark, root, before)
-    parts = []
-    if base is not None:
-        parts.append(spark.read.schema(_PRODUCT_SCHEMA).parquet(f"{_snapshot(root, base)}/products"))
-    later = _read_batches(spark, f"{root}/product_deltas", _DELTA_SCHEMA, base, before)
-    if later is not None:
-        parts.append(later.drop("batch_id"))
-    if not parts:
-        return None
+def product_quantities(spark: SparkSession, root: str) -> DataFrame:
+    """Per product among current lines: line count, total quantity and exact revenue."""
     return (
-        reduce(DataFrame.unionByName, parts)
+        current_line_table(spark, root)
         .groupBy("product_id")
         .agg(
-            F.sum("line_count").cast("bigint").alias("line_count"),
-            F.sum("total_quantity").cast("bigint").alias("total_quantity"),
-            F.sum("revenue").cast(dec(38, 6)).alias("revenue"),
+            F.count(F.lit(1)).alias("line_count"),
+            F.sum("order_qty").alias("total_quantity"),
+            F.sum("line_total").cast(dec(38, 6)).alias("revenue"),
         )
     )
 
 
-def compact(spark: SparkSession, root: str, upto: int, block_ids: int = BLOCK_IDS) -> None:
-    """Write the snapshot of batches 0..``upto``: latest version per line and product sums.
-
-    Only blocks with lines accepted since the last snapshot are read and written; the others stay
-    where they are. The first snapshot with lines fixes the block width of the table.
-
-    A complete snapshot is left as it is (its content is fixed by the committed batches), so a
-    replayed batch never rewrites a snapshot a reader may be using. Lines are shuffled by their
-    id block and deduplicated within it (one shuffle; a block holds at most ``block_ids`` line
-    ids, so no task gets more), so each task writes whole blocks: one file per block, sorted
-    by line id so that id-range filters skip row groups.
-    """
-    if _snapshot_complete(spark, root, upto):
-        return
-    target, base = _snapshot(root, upto), latest_snapshot(spark, root, before=upto)
-    later = _read_batches(spark, f"{root}/line_versions", _LOGGED_SCHEMA, base, upto + 1)
-    if later is None:
-        return
-    newest, width = _newest_blocks(spark, root, base)
-    width = width or int(block_ids)
-    changed = _blocks_hit(later, width)
-    if changed:
-        versions = committed_versions(spark, root, before=upto + 1, touching=later)
-        blocked = versions.select("*", _block_of(width).alias("id_block")).repartition("id_block")
-        latest = current_lines(blocked, keys=["id_block"]).sortWithinPartitions("id_block", _ID)
-        write_table(latest, f"{target}/lines", partition_by=["id_block"])
-    newest |= dict.fromkeys(changed, upto)
-    rows = [(block, width, at) for block, at in sorted(newest.items())]
-    write_table(spark.createDataFrame(rows, _BLOCKS_SCHEMA).coalesce(1), f"{target}/blocks")
-    write_table(_product_sums(spark, root, before=upto + 1), f"{target}/products")
-
-
-def apply_line_batch(
-    spark: SparkSession,
-    batch: DataFrame,
-    batch_id: int,
-    root: str,
-    compact_every: int = COMPACT_EVERY,
-    block_ids: int = BLOCK_IDS,
-) -> None:
-    """Merge one batch of line rows into the table at ``root`` (idempotent per batch_id).
+def merge_lines(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
+    """Merge a table of line versions into the current lines at ``root`` and return these.
 
-    After every ``compact_every``-th batch the table is compacted into a snapshot with
-    ``block_ids`` line ids per block.
+    Merging the same rows again, in any order or split, gives the same table. A merge that stopped
+    before its folder was complete is done again under the same number.
     """
-    # Read four times below (touched blocks, id range, lookup of earlier versions, join); kept once.
-    latest = current_lines(batch.select(*LINE_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        _merge(spark, latest, batch_id, root)
-    finally:
-        latest.unpersist()
-    if compact_every > 0 and (batch_id + 1) % compact_every == 0:
-        compact(spark, root, batch_id, block_ids)
-
-
-def _merge(spark: SparkSession, latest: DataFrame, batch_id: int, root: str) -> None:
-    """Write batch ``batch_id``'s accepted versions and product deltas, given its latest rows."""
-    previous = committed_versions(spark, root, before=batch_id, touching=latest)
-    old_cols = ["product_id", "order_qty", "line_total", "modified_date"]
-    if previous is None:
-        joined = latest.select("*", *[F.lit(None).alias("_old_" + c) for c in old_cols])
-    else:
-        # The batch's id range as literals, so the scan of earlier versions skips row groups.
-        low, high = latest.agg(F.min(_ID), F.max(_ID)).first()
-        if low is not None:
-            previous = previous.where(F.col(_ID).between(low, high))
-        touched = previous.join(latest.select(_ID), _ID, "left_semi")
-        prior = current_lines(touched.select(*LINE_COLUMNS)).select(
-            "sales_order_detail_id", *[F.col(c).alias("_old_" + c) for c in old_cols]
-        )
-        joined = latest.join(prior, "sales_order_detail_id", "left")
-    accepted_flag = F.col("_old_modified_date").isNull() | (F.col("modified_date") > F.col("_old_modified_date"))
-    changes = joined.where(accepted_flag).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_table(changes.select(*LINE_COLUMNS), f"{root}/line_versions/batch_id={batch_id}")
-        added = changes.select(
-            "product_id",
-            F.lit(1).cast("long").alias("n"),
-            F.col("order_qty").cast("long").alias("q"),
-            F.col("line_total").alias("r"),
-        )
-        removed = changes.where(F.col("_old_modified_date").isNotNull()).select(
-            F.col("_old_product_id").alias("product_id"),
-            F.lit(-1).cast("long").alias("n"),
-            (-F.col("_old_order_qty")).cast("long").alias("q"),
-            (-F.col("_old_line_total")).alias("r"),
-        )
-        deltas = (
-            added.unionByName(removed)
-            .groupBy("product_id")
-            .agg(
-                F.sum("n").alias("line_count"),
-                F.sum("q").alias("total_quantity"),
-                F.sum("r").cast(dec(38, 6)).alias("revenue"),
-            )
-        )
-        write_table(deltas, f"{root}/product_deltas/batch_id={batch_id}")
-    finally:
-        changes.unpersist()
-
-
-def current_line_table(spark: SparkSession, root: str) -> DataFrame:
-    """One row per line id: its latest accepted version, all ten columns unchanged."""
-    versions = committed_versions(spark, root)
-    if versions is None:
-        return spark.createDataFrame([], LINE_SCHEMA)
-    return current_lines(versions)
-
-
-def product_quantities(spark: SparkSession, root: str) -> DataFrame:
-    """Per product among current lines: line count, total quantity and exact revenue."""
-    sums = _product_sums(spark, root)
-    if sums is None:
-        return spark.createDataFrame([], _PRODUCT_SCHEMA)
-    return sums.where(F.col("line_count") > 0)
-
-
-def merge_lines(
-    spark: SparkSession,
-    lines: DataFrame,
-    root: str,
-    compact_every: int = COMPACT_EVERY,
-    block_ids: int = BLOCK_IDS,
-) -> DataFrame:
-    """Batch upsert: merge ``lines`` into the table at ``root`` as the next batch.
-
-    Merging the same rows again accepts nothing new, so a rerun leaves the table unchanged. A
-    batch counts once its product totals, written last, are complete; a merge that stopped
-    earlier is done again under the same number. Returns the current table.
-    """
-    deltas = f"{root}/product_deltas"
-    done = [b for b in _batches(spark, deltas) if path_exists(spark, f"{deltas}/batch_id={b}/_SUCCESS")]
-    apply_line_batch(spark, lines, (done[-1] + 1) if done else 0, root, compact_every, block_ids)
+    done = [
+        int(name.split("=")[1])
+        for name in child_names(spark, root)
+        if name.startswith("batch_id=") and path_exists(spark, f"{root}/{name}/_SUCCESS")
+    ]
+    write_table(latest_versions(lines), f"{root}/batch_id={max(done, default=-1) + 1}")
     return current_line_table(spark, root)
 
 
@@ -325,24 +76,21 @@ def start_line_upsert(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     processing_time: str = "1 minute",
-    compact_every: int = COMPACT_EVERY,
-    block_ids: int = BLOCK_IDS,
 ) -> StreamingQuery:
-    """Start the stream that merges each micro-batch into the current-lines table at ``root``.
+    """Start the stream that keeps the current lines at ``root``.
 
     With ``available_now`` it processes what has arrived and stops; otherwise it runs on a
     ``processing_time`` trigger. Restarting with the same ``checkpoint`` resumes after the last
-    committed batch. Every ``compact_every`` batches the table is compacted into a snapshot
-    with ``block_ids`` line ids per block. Refuses to start if a file it has read was replaced.
+    committed batch with the state as it was.
     """
-    refuse_replaced_files(spark, source_dir, "sales_order_detail", checkpoint)
 
-    def each_batch(df: DataFrame, batch_id: int) -> None:
-        apply_line_batch(df.sparkSession, df, batch_id, root, compact_every, block_ids)
+    def each_batch(changed: DataFrame, batch_id: int) -> None:
+        write_table(changed, f"{root}/batch_id={batch_id}")
 
     writer = (
-        line_stream(spark, source_dir, max_files_per_trigger)
-        .writeStream.foreachBatch(each_batch)
+        latest_versions(line_stream(spark, source_dir, max_files_per_trigger))
+        .writeStream.outputMode("update")
+        .foreachBatch(each_batch)
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.functions.numeric import dec
 from orderlens.plans.io import write_table
-from orderlens.streaming.files import extract_stream, refuse_replaced_files
+from orderlens.streaming.files import extract_stream
 
 
 def order_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -50,11 +50,7 @@ def start_revenue_by_territory_day(
     max_files_per_trigger: int | None = None,
     processing_time: str = "1 minute",
 ) -> StreamingQuery:
-    """Start the running aggregate; after each micro-batch ``out_path`` holds the full result.
-
-    Refuses to start if a file it has read was replaced.
-    """
-    refuse_replaced_files(spark, source_dir, "sales_order_header", checkpoint)
+    """Start the running aggregate; after each micro-batch ``out_path`` holds the full result."""
 
     def each_batch(df: DataFrame, batch_id: int) -> None:
         write_table(df, out_path)

@@ -84,7 +84,7 @@ def test_report_run_matches_each_report_alone(spark, data_root, out):
 
     odd = os.path.join(data_root, "odd")
     summary = {r["report_name"]: r["row_count"] for r in publish.analysis_report_run(spark, odd, out).collect()}
-    assert len(summary) == 51
+    assert len(summary) == 66
     for name, count in summary.items():
         alone = normalized(getattr(runs, name)(spark, odd).collect())
         written = normalized(spark.read.parquet(f"{out}/{name}").collect())

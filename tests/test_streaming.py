@@ -7,12 +7,12 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from orderlens.operators.sales import current_lines
-from orderlens.streaming import order_lines, territory_day
-from orderlens.streaming.files import ReplacedFile
-from tests.compare import normalized
+from orderlens.streaming import order_lines, reorder_alerts, territory_day
+from tests.compare import duck, normalized
 
 
 def _split(src: str, table: str, parts: int, seed: int) -> list:
@@ -36,133 +36,75 @@ def workdir():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
 
-# Block width 1000 spreads the table's line ids over a few dozen snapshot blocks, so the
-# shuffled batches revise lines in many old blocks at once.
-@pytest.mark.parametrize(
-    "parts,compact_every,block_ids",
-    [(1, 20, order_lines.BLOCK_IDS), (5, 20, order_lines.BLOCK_IDS), (5, 2, order_lines.BLOCK_IDS), (5, 2, 1000)],
-)
-def test_line_upsert_and_product_totals_survive_restart(spark, data_root, workdir, parts, compact_every, block_ids):
+def _product_totals(lines):
+    return lines.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.sum("order_qty").alias("total_quantity"),
+        F.sum("line_total").alias("revenue"),
+    )
+
+
+@pytest.mark.parametrize("parts", [1, 5])
+def test_line_upsert_and_product_totals_survive_restart(spark, data_root, workdir, parts):
     src = os.path.join(data_root, "odd", "sales_order_detail.parquet")
     chunks = _split(src, "sales_order_detail", parts, seed=parts)
     incoming, root, ckpt = (os.path.join(workdir, d) for d in ("in", "table", "ckpt"))
     os.makedirs(incoming)
     half = max(1, parts // 2)
     _write(chunks[:half], incoming, "sales_order_detail", 0)
-    start = dict(max_files_per_trigger=1, compact_every=compact_every, block_ids=block_ids)
-    order_lines.start_line_upsert(spark, incoming, root, ckpt, **start).awaitTermination()
+    order_lines.start_line_upsert(spark, incoming, root, ckpt, max_files_per_trigger=1).awaitTermination()
     # Stop, more files land, restart from the same checkpoint.
     _write(chunks[half:], incoming, "sales_order_detail", half)
-    order_lines.start_line_upsert(spark, incoming, root, ckpt, **start).awaitTermination()
-    if compact_every == 2:
-        # Batches 0..4: snapshots after batches 1 and 3; readers start from the newer one.
-        assert order_lines.latest_snapshot(spark, root) == 3
+    order_lines.start_line_upsert(spark, incoming, root, ckpt, max_files_per_trigger=1).awaitTermination()
 
-    all_rows = spark.read.parquet(src)
-    want_lines = current_lines(all_rows)
+    want_lines = current_lines(spark.read.parquet(src))
     assert normalized(order_lines.current_line_table(spark, root).collect()) == normalized(want_lines.collect())
+    totals = order_lines.product_quantities(spark, root).collect()
+    assert normalized(totals) == normalized(_product_totals(want_lines).collect())
 
-    want_products = want_lines.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("line_count"),
-        F.sum("order_qty").alias("total_quantity"),
-        F.sum("line_total").alias("revenue"),
-    )
-    assert normalized(order_lines.product_quantities(spark, root).collect()) == normalized(
-        want_products.collect()
-    )
 
-
-def test_replayed_batch_changes_nothing(spark, data_root, workdir):
+def test_batch_stopped_before_its_commit_is_done_again(spark, data_root, workdir, monkeypatch):
+    """The stream dies after a batch has written its lines; the restart replays that batch."""
     src = os.path.join(data_root, "odd", "sales_order_detail.parquet")
-    chunks = _split(src, "sales_order_detail", 3, seed=7)
     incoming, root, ckpt = (os.path.join(workdir, d) for d in ("in", "table", "ckpt"))
     os.makedirs(incoming)
-    _write(chunks, incoming, "sales_order_detail", 0)
-    order_lines.start_line_upsert(spark, incoming, root, ckpt, max_files_per_trigger=1).awaitTermination()
-    before_lines = normalized(order_lines.current_line_table(spark, root).collect())
-    before_products = normalized(order_lines.product_quantities(spark, root).collect())
-    # Re-deliver batch 1 as after a crash between its write and its commit.
-    again = spark.read.parquet(os.path.join(incoming, "sales_order_detail-001.parquet"))
-    order_lines.apply_line_batch(spark, again, 1, root)
-    assert normalized(order_lines.current_line_table(spark, root).collect()) == before_lines
-    assert normalized(order_lines.product_quantities(spark, root).collect()) == before_products
+    _write(_split(src, "sales_order_detail", 3, seed=7), incoming, "sales_order_detail", 0)
+    write = order_lines.write_table
 
+    def stopped(df, path, *args, **kwargs):
+        write(df, path, *args, **kwargs)
+        if path.endswith("batch_id=1"):
+            raise InterruptedError("stopped")
 
-def test_replay_after_snapshot_changes_nothing(spark, data_root, workdir):
-    src = os.path.join(data_root, "odd", "sales_order_detail.parquet")
-    chunks = _split(src, "sales_order_detail", 4, seed=11)
-    incoming, root, ckpt = (os.path.join(workdir, d) for d in ("in", "table", "ckpt"))
-    os.makedirs(incoming)
-    _write(chunks, incoming, "sales_order_detail", 0)
-    order_lines.start_line_upsert(
-        spark, incoming, root, ckpt, max_files_per_trigger=1, compact_every=2
-    ).awaitTermination()
-    assert order_lines.latest_snapshot(spark, root) == 3
-    before_lines = normalized(order_lines.current_line_table(spark, root).collect())
-    before_products = normalized(order_lines.product_quantities(spark, root).collect())
-    # Re-deliver batch 3, which wrote the newest snapshot: it must read only the older one.
-    again = spark.read.parquet(os.path.join(incoming, "sales_order_detail-003.parquet"))
-    order_lines.apply_line_batch(spark, again, 3, root, compact_every=2)
-    assert normalized(order_lines.current_line_table(spark, root).collect()) == before_lines
-    assert normalized(order_lines.product_quantities(spark, root).collect()) == before_products
+    monkeypatch.setattr(order_lines, "write_table", stopped)
+    with pytest.raises(StreamingQueryException):
+        order_lines.start_line_upsert(spark, incoming, root, ckpt, max_files_per_trigger=1).awaitTermination()
+    monkeypatch.undo()
+    order_lines.start_line_upsert(spark, incoming, root, ckpt, max_files_per_trigger=1).awaitTermination()
     want = current_lines(spark.read.parquet(src))
-    assert before_lines == normalized(want.collect())
+    assert normalized(order_lines.current_line_table(spark, root).collect()) == normalized(want.collect())
 
 
-def test_snapshot_scan_takes_the_id_range(spark, data_root, workdir):
-    lines = spark.read.parquet(os.path.join(data_root, "odd", "sales_order_detail.parquet"))
-    root = os.path.join(workdir, "current")
-    order_lines.merge_lines(spark, lines, root, compact_every=1)
-    assert order_lines.latest_snapshot(spark, root) == 0
-    previous = order_lines.committed_versions(spark, root, before=1)
-    plan = previous.where(F.col("sales_order_detail_id").between(10, 20))._jdf.queryExecution().executedPlan().toString()
-    assert "snapshots/upto=0/lines" in plan
-    assert "GreaterThanOrEqual(sales_order_detail_id,10)" in plan
-
-
-def _blocks_of(df, width: int) -> set:
-    return {r[0] for r in df.select(F.expr(f"sales_order_detail_id div {width}")).distinct().collect()}
-
-
-def test_snapshot_scan_reads_only_touched_blocks(spark, data_root, workdir):
-    lines = spark.read.parquet(os.path.join(data_root, "odd", "sales_order_detail.parquet"))
-    root = os.path.join(workdir, "current")
-    order_lines.merge_lines(spark, lines, root, compact_every=1, block_ids=1000)
-    assert len(_blocks_of(lines, 1000)) > 10
-    # Three revised lines far apart: one near the start, one in the middle, one near the end.
-    ids = [r[0] for r in lines.select("sales_order_detail_id").distinct().orderBy("sales_order_detail_id").collect()]
-    picked = [ids[1], ids[len(ids) // 2], ids[-2]]
-    touching = lines.where(F.col("sales_order_detail_id").isin(picked))
-    previous = order_lines.committed_versions(spark, root, before=1, touching=touching)
-    # Only the three blocks are read, and they hold the current version of every picked line.
-    assert _blocks_of(previous, 1000) == {i // 1000 for i in picked}
-    want = current_lines(lines).where(F.col("sales_order_detail_id").isin(picked))
-    got = previous.where(F.col("sales_order_detail_id").isin(picked))
-    assert normalized(got.collect()) == normalized(want.collect())
-
-
-def test_snapshot_writes_only_changed_blocks(spark, data_root, workdir):
-    lines = spark.read.parquet(os.path.join(data_root, "odd", "sales_order_detail.parquet"))
-    root = os.path.join(workdir, "current")
-    order_lines.merge_lines(spark, lines, root, compact_every=1, block_ids=1000)
-    one = lines.where("sales_order_detail_id is not null").orderBy("sales_order_detail_id").limit(1)
-    revised = one.withColumn("modified_date", F.expr("modified_date + interval 9000 days"))
-    got = order_lines.merge_lines(spark, revised, root, compact_every=1, block_ids=1000)
-    assert order_lines.latest_snapshot(spark, root) == 1
-    written = [n for n in os.listdir(f"{root}/snapshots/upto=1/lines") if n.startswith("id_block=")]
-    assert written == [f"id_block={one.first()['sales_order_detail_id'] // 1000}"]
-    assert normalized(got.collect()) == normalized(current_lines(lines.union(revised)).collect())
-
-
-def test_empty_batch_snapshot_then_lines(spark, data_root, workdir):
-    lines = spark.read.parquet(os.path.join(data_root, "odd", "sales_order_detail.parquet"))
-    root = os.path.join(workdir, "current")
-    # The first batch is empty, so its snapshot has no block folders at all.
-    empty = spark.createDataFrame([], order_lines.LINE_SCHEMA)
-    order_lines.merge_lines(spark, empty, root, compact_every=1, block_ids=1000)
-    assert order_lines.latest_snapshot(spark, root) == 0
-    got = order_lines.merge_lines(spark, lines, root, compact_every=1, block_ids=1000)
-    assert normalized(got.collect()) == normalized(current_lines(lines).collect())
+@pytest.mark.parametrize("seed", [1, 2])
+def test_reorder_alerts_are_corrected_by_late_lines(spark, data_root, workdir, seed):
+    """Any order of arrival, with a restart half-way, ends in the alerts of the whole table."""
+    folder = os.path.join(data_root, "odd")
+    inventory = spark.read.parquet(f"{folder}/product_inventory.parquet")
+    chunks = _split(f"{folder}/sales_order_detail.parquet", "sales_order_detail", 4, seed)
+    incoming, root, ckpt = (os.path.join(workdir, d) for d in ("in", "table", "ckpt"))
+    os.makedirs(incoming)
+    seen = []
+    for start in (0, 2):
+        _write(chunks[start : start + 2], incoming, "sales_order_detail", start)
+        reorder_alerts.start_reorder_alerts(
+            spark, incoming, inventory, root, ckpt, max_files_per_trigger=1
+        ).awaitTermination()
+        got = normalized(reorder_alerts.current_alerts(spark, root).collect())
+        con = duck(folder)
+        con.execute(f"CREATE OR REPLACE VIEW sales_order_detail AS SELECT * FROM '{incoming}/*.parquet'")
+        assert got == normalized(con.execute(reorder_alerts.STREAM_REORDER_ALERTS_SQL).fetchall())
+        seen.append(got)
+    assert seen[0] and seen[0] != seen[1]
 
 
 def test_batch_merge_is_idempotent(spark, data_root, workdir):
@@ -213,34 +155,17 @@ def test_old_files_and_folders_of_part_files_count(spark, data_root, workdir):
     assert got == normalized(territory_day.revenue_by_territory_day(src).collect())
 
 
-def test_replaced_file_is_refused(spark, data_root, workdir):
-    orders, incoming = _orders(data_root), os.path.join(workdir, "in")
-    os.makedirs(incoming)
-    path = f"{incoming}/sales_order_header.parquet"
-    pq.write_table(orders.slice(0, 100), path)
-    _territory_days(spark, incoming, workdir)
-    _territory_days(spark, incoming, workdir)  # nothing new is fine
-    pq.write_table(orders, path)
-    later = os.path.getmtime(path) + 5
-    os.utime(path, (later, later))
-    with pytest.raises(ReplacedFile):
-        _territory_days(spark, incoming, workdir)
-
-
-def test_merge_stopped_between_its_writes_is_done_again(spark, data_root, workdir, monkeypatch):
+def test_merge_that_stopped_is_done_again(spark, data_root, workdir, monkeypatch):
     lines = spark.read.parquet(os.path.join(data_root, "odd", "sales_order_detail.parquet"))
-    write = order_lines.write_table
 
     def stopped(df, path, *args, **kwargs):
-        if "product_deltas" in path:
-            raise InterruptedError("stopped")
-        write(df, path, *args, **kwargs)
+        os.makedirs(f"{path}/_temporary")
+        raise InterruptedError("stopped")
 
     monkeypatch.setattr(order_lines, "write_table", stopped)
     with pytest.raises(InterruptedError):
         order_lines.merge_lines(spark, lines, workdir)
     monkeypatch.undo()
     current = order_lines.merge_lines(spark, lines, workdir)
-    totals = order_lines.product_quantities(spark, workdir)
-    assert current.count() == current_lines(lines).count()
-    assert totals.agg(F.sum("line_count")).first()[0] == current.count()
+    assert normalized(current.collect()) == normalized(current_lines(lines).collect())
+    assert [n for n in os.listdir(workdir) if n.startswith("batch_id=")] == ["batch_id=0"]
