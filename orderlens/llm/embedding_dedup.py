@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlens.llm.common import hashed_sample
 from orderlens.operators.components import connected_components
@@ -20,7 +21,7 @@ SAMPLE_VECTORS = 10_000
 #: Share of the pairs at the least cosine whose cells the traversal must reach.
 TARGET_RECALL = 0.999
 #: Vectors in a cell of the grid, on average over all labels, and at most in a block of a cell.
-VECTORS_PER_CELL, VECTORS_PER_BLOCK = 512, 512
+VECTORS_PER_CELL, VECTORS_PER_BLOCK = 2048, 512
 
 
 class MultiIndex(NamedTuple):
@@ -37,22 +38,24 @@ class MultiIndex(NamedTuple):
             unit[:, half:], self.second
         )
 
-    def cells_near(self, cell: int) -> list[int]:
-        """Cells in the order of their distance from ``cell``, as far as the index reaches.
+    def cells_near(self, vector: np.ndarray) -> list[int]:
+        """Cells in the order of their distance from ``vector``, as far beyond the nearest as the
+        index reaches.
 
         Codewords of each half are sorted by distance; the walk keeps the next candidate of each
         row of the grid and takes the nearest of them, so no cell beyond the reach is visited.
         """
-        one, two = divmod(cell, len(self.second))
-        rows = ((self.first - self.first[one]) ** 2).sum(axis=1)
-        columns = ((self.second - self.second[two]) ** 2).sum(axis=1)
+        half = len(vector) // 2
+        rows = ((self.first - vector[:half]) ** 2).sum(axis=1)
+        columns = ((self.second - vector[half:]) ** 2).sum(axis=1)
         row_order, column_order = rows.argsort(kind="stable"), columns.argsort(kind="stable")
         found, place = [], np.zeros(len(rows), np.int64)
-        ends = np.append(columns[column_order], np.inf)
+        rows, ends = rows[row_order], np.append(columns[column_order], np.inf)
+        limit = rows[0] + ends[0] + self.reach
         while True:
-            ahead = rows[row_order] + ends[place]
+            ahead = rows + ends[place]
             nearest = int(ahead.argmin())
-            if ahead[nearest] > self.reach:
+            if ahead[nearest] > limit:
                 return found
             column = column_order[place[nearest]]
             found.append(int(row_order[nearest] * len(self.second) + column))
@@ -90,11 +93,15 @@ def fit_index(unit: np.ndarray, size: int, min_cosine: float = MIN_COSINE) -> Mu
     away = rng.normal(size=unit.shape)
     away -= (away * unit).sum(axis=1, keepdims=True) * unit
     away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-12)
-    pairs = index.cells(unit), index.cells(min_cosine * unit + (1 - min_cosine**2) ** 0.5 * away)
-    (a1, a2), (b1, b2) = (np.divmod(cell, len(index.second)) for cell in pairs)
-    apart = ((index.first[a1] - index.first[b1]) ** 2).sum(axis=1)
-    apart += ((index.second[a2] - index.second[b2]) ** 2).sum(axis=1)
-    return index._replace(reach=float(np.quantile(apart, TARGET_RECALL)) + 1e-9)
+    other = index.cells(min_cosine * unit + (1 - min_cosine**2) ** 0.5 * away)
+
+    def apart(cells: np.ndarray) -> np.ndarray:
+        one, two = np.divmod(cells, len(index.second))
+        centres = np.concatenate([index.first[one], index.second[two]], axis=1)
+        return ((unit - centres) ** 2).sum(axis=1)
+
+    beyond = apart(other) - apart(index.cells(unit))
+    return index._replace(reach=float(np.quantile(beyond, TARGET_RECALL)) + 1e-9)
 
 
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
@@ -156,11 +163,13 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -
     link with nothing. ``n_links`` counts the other vectors linked directly, ``component_id`` is
     the smallest vec_id reachable, ``kept`` marks the one vector that represents it.
 
-    Equal vectors are one entry of the index. Blocks of neighbouring cells are compared as
-    matrices; a full cell is several blocks, so no task needs all vectors of a cell, and the rows
-    that leave a comparison grow with the vectors, not the pairs.
+    Equal vectors are one entry of the index. Each vector is sent to the cells that its walk visits
+    and compared there with blocks of their vectors; a full cell is several blocks, so no task
+    needs all vectors of a cell, and the rows that leave a comparison grow with the vectors, not
+    the pairs. Repeated rows are vectors of their own.
     """
-    vector = F.col("embedding").cast("array<double>")
+    single = vectors.schema["embedding"].dataType == T.ArrayType(T.FloatType())
+    vector = F.col("embedding").cast("array<float>" if single else "array<double>")
     rows = vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), "label", vector.alias("vector"))
     usable = F.col("label").isNotNull() & _usable(F.col("vector"))
     entries = saved(
@@ -205,45 +214,63 @@ def _linked(entries: DataFrame, min_cosine: float) -> tuple[DataFrame, DataFrame
             )
 
     keys = ["label", "length", "cell"]
-    placed = (
-        entries.select("label", F.size("vector").alias("length"), "id", "copies", "vector")
-        .mapInArrow(
-            place,
-            f"label {entries.schema['label'].dataType.simpleString()}, length int, id bigint, "
-            "copies bigint, vector array<double>, cell bigint",
+    label, vector = (entries.schema[c].dataType.simpleString() for c in ("label", "vector"))
+    placed = saved(
+        entries.select("label", F.size("vector").alias("length"), "id", "copies", "vector").mapInArrow(
+            place, f"label {label}, length int, id bigint, copies bigint, vector {vector}, cell bigint"
         )
     )
-    placed = saved(placed)
-    sizes = placed.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / VECTORS_PER_BLOCK).alias("parts"))
+    sizes = saved(placed.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / VECTORS_PER_BLOCK).alias("parts")))
+    columns = ["id", "copies", "vector"]
     blocks = saved(
         placed.join(sizes, keys)
         .withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
         .groupBy(*keys, "part")
-        .agg(F.collect_list(F.struct("id", "copies", "vector")).alias("entries"))
-        .select(*keys, "part", F.struct(*[F.col(f"entries.{c}").alias(c) for c in ("id", "copies", "vector")]).alias("block"))
+        .agg(F.collect_list(F.struct(*columns)).alias("entries"))
+        .select(*keys, "part", F.struct(*[F.col(f"entries.{c}").alias(c) for c in columns]).alias("block"))
     )
 
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For every cell with a higher number, one row with the vectors of a batch that visit it."""
         for batch in batches:
-            near = [[c for c in index.cells_near(cell.as_py())] for cell in batch.column(0)]
+            unit = _matrix(batch.column("vector"), width) if len(batch) else []
+            own = batch.column("cell").to_pylist()
+            rows = [(i, c) for i, x in enumerate(unit) for c in index.cells_near(x) if c > own[i]]
+            if not rows:
+                continue
+            at, cell = np.array(rows, np.int64).T
+            label_code = batch.column("label").dictionary_encode().indices.to_numpy()[at]
+            length = batch.column("length").to_numpy()[at]
+            order = np.lexsort((cell, length, label_code))
+            group = np.stack([label_code, length, cell])[:, order]
+            first = np.flatnonzero(np.append(True, (group[:, 1:] != group[:, :-1]).any(axis=0)))
+            bounds = pa.array(np.append(first, len(order)), pa.int32())
+            taken = batch.take(pa.array(at[order]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(near, pa.list_(pa.int64()))], ["cell", "near"]
+                [
+                    taken.column("label").take(pa.array(first)),
+                    taken.column("length").take(pa.array(first)),
+                    pa.array(cell[order][first]),
+                    pa.StructArray.from_arrays(
+                        [pa.ListArray.from_arrays(bounds, taken.column(c)) for c in columns], columns
+                    ),
+                ],
+                [*keys, "a"],
             )
 
-    neighbours = (
-        placed.select("cell").distinct().mapInArrow(walk, "cell bigint, near array<bigint>")
-        .select("cell", F.explode("near").alias("other")).where("other >= cell")
-    )
-    a = blocks.join(neighbours, "cell").select(
-        F.col("label"), F.col("length"), F.col("other").alias("cell"),
-        F.struct("cell", "part").alias("at_a"), F.col("block").alias("a"),
+    visitors = placed.mapInArrow(
+        visit,
+        f"label {label}, length int, cell bigint, "
+        f"a struct<id: array<bigint>, copies: array<bigint>, vector: array<{vector}>>",
     )
-    pairs = a.join(blocks, keys).where(
-        (F.col("at_a.cell") < F.col("cell")) | (F.col("at_a.part") <= F.col("part"))
-    ).select(
-        "a", F.col("block").alias("b"),
-        ((F.col("at_a.cell") == F.col("cell")) & (F.col("at_a.part") == F.col("part"))).alias("same"),
+    across = visitors.join(blocks, keys).select("a", F.col("block").alias("b"), F.lit(False).alias("same"))
+    others = blocks.select(*keys, F.col("part").alias("other_part"), F.col("block").alias("b"))
+    within = (
+        blocks.join(others, keys)
+        .where("part <= other_part")
+        .select(F.col("block").alias("a"), "b", (F.col("part") == F.col("other_part")).alias("same"))
     )
+    pairs = across.union(within)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
