@@ -21,7 +21,7 @@ MIN_RATIO = 10
 #: Letters are counted in so many groups, by their code point modulo this number.
 LETTER_GROUPS = 16
 #: Words searched by one task, and words of one group that are searched together.
-WORDS_PER_PART, WORDS_PER_SLICE = 25_000, 50_000
+WORDS_PER_PART, WORDS_PER_SLICE = 15_000, 50_000
 #: Words that descend the trie together, which bounds the memory of a search.
 WORDS_AT_ONCE = 2_000
 
@@ -62,9 +62,8 @@ class _Words:
         """How many letters of each group every word has."""
         word = np.repeat(np.arange(len(self.lengths)), self.lengths)
         cells = word * LETTER_GROUPS + self.letters % LETTER_GROUPS
-        return np.bincount(cells, minlength=len(self.lengths) * LETTER_GROUPS).reshape(
-            -1, LETTER_GROUPS
-        )
+        counts = np.bincount(cells, minlength=len(self.lengths) * LETTER_GROUPS)
+        return counts.astype(np.int32).reshape(-1, LETTER_GROUPS)
 
     def first_difference(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """For words ``a`` and the words ``b`` in the same places, as long or one letter longer:
@@ -105,7 +104,7 @@ class _Trie:
             new[1:] |= count[1:] != count[:-1]
             node, first = np.cumsum(new) - 1, np.flatnonzero(new)
             # Values run from -1 to one above the highest, so that every step has a cell.
-            children = np.full((parent[-1] + 1, count.max() + 3), -1)
+            children = np.full((parent[-1] + 1, count.max() + 3), -1, np.int32)
             children[parent[first], count[first] + 1] = node[first]
             self.children.append(children)
         self.ends = np.append(np.flatnonzero(new), len(self.words))

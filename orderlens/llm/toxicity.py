@@ -17,6 +17,8 @@ from orderlens.session import saved
 
 #: Labelled documents that terms, label model and classifier are fitted on (a bound up to chance).
 SAMPLE_DOCUMENTS = 20_000
+#: Documents without a label whose votes the label model learns from as well (a bound up to chance).
+SAMPLE_UNLABELLED = 20_000
 #: Terms in the learned lexicons, and in how many toxic documents of the sample each must occur.
 MAX_TERMS, MIN_TOXIC_DOCUMENTS = 600, 5
 #: Beginnings of words by which inflected and compound forms are found.
@@ -196,11 +198,12 @@ def _tree(both: np.ndarray, totals: np.ndarray) -> list[int]:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Column) -> ToxicityModel:
-    """Fits the model on the ``training`` rows of ``docs`` (doc_id, text) that have a label.
+    """Fits the model on the ``training`` rows of ``docs`` (doc_id, text).
 
     ``labels`` has doc_id and toxic (0 or 1; other values and nulls count as no label). Terms that
     mark toxic documents form learned lexicons beside the fixed ones. Every lexicon and pattern
-    votes on every training document; the label model turns votes into probabilities, on which a
+    votes on a bounded sample of the labelled and of the unlabelled training documents; the label
+    model estimates how reliable the voters are and turns votes into probabilities, on which a
     linear classifier over the terms is trained.
     """
     known = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -222,7 +225,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Column) -> Toxici
         .limit(MAX_TERMS)
         .collect()
     ]
-    voted = _votes(sample, terms).groupBy("terms", "votes", "toxic").count().toArrow()
+    unlabelled = (
+        hashed_sample(rows, F.col("doc_id"), SAMPLE_UNLABELLED, docs.count())
+        .join(known.select("doc_id"), "doc_id", "left_anti")
+        .select("text", F.lit(-1).alias("toxic"))
+    )
+    both = sample.select("text", "toxic").union(unlabelled)
+    voted = _votes(both, terms).groupBy("terms", "votes", "toxic").count().toArrow()
     votes, toxic, n = (voted[c].to_numpy() for c in ("votes", "toxic", "count"))
     voters = len(_voters(terms)) + len(PATTERNS)
     if not len(votes):
