@@ -79,13 +79,34 @@ def test_weekly_alert_replaces_only_its_week(spark, data_root, out):
     assert stored.where(F.col("alert_week") == F.lit(dt.date(2023, 12, 4))).count() == len(other)
 
 
+#: Reports whose own entry has a fixed date instead of the latest order's.
+REPORTS_BY_DATE = {
+    "2024-01-01": {
+        "overstock_return_list", "customer_survival_curves", "revenue_change_drivers", "product_reorder_points",
+    },
+    "2023-01-01": {"territory_revenue_forecast", "customer_return_scores", "customer_product_offers"},
+}
+
+
+@pytest.mark.parametrize("date", REPORTS_BY_DATE)
+def test_dated_reports_are_the_same_in_the_report_run(spark, data_root, date):
+    odd = os.path.join(data_root, "odd")
+    reports = publish.analysis_reports(SalesTables(spark, odd), dt.datetime.fromisoformat(date))
+    for name in REPORTS_BY_DATE[date]:
+        alone = normalized(getattr(runs, name)(spark, odd).collect())
+        assert alone and normalized(reports[name].collect()) == alone, name
+
+
 def test_report_run_matches_each_report_alone(spark, data_root, out):
     from orderlens import runs
 
     odd = os.path.join(data_root, "odd")
     summary = {r["report_name"]: r["row_count"] for r in publish.analysis_report_run(spark, odd, out).collect()}
     assert len(summary) == 66
+    dated = set().union(*REPORTS_BY_DATE.values())
     for name, count in summary.items():
+        if name in dated:
+            continue
         alone = normalized(getattr(runs, name)(spark, odd).collect())
         written = normalized(spark.read.parquet(f"{out}/{name}").collect())
         assert written == alone, name
