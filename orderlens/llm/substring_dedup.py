@@ -171,7 +171,8 @@ def _pack(texts: pa.Table, packing: Packing, buckets: int) -> pa.Table:
     starts = np.flatnonzero(np.arange(len(ids)) + WINDOW_WORDS <= ends[text])
     repeated, later = _repeats(ids, starts)
 
-    by_number = np.concatenate([_hashes(packing.words), np.zeros(SPELLED + 1 - len(packing.words), np.uint64), _hashes(numbers.others)])
+    unused = np.zeros(SPELLED + 1 - len(packing.words), np.uint64)
+    by_number = np.concatenate([_hashes(packing.words), unused, _hashes(numbers.others)])
     least = _sequences(by_number[ids]) if len(starts) else np.zeros(0, np.uint64)
     shared = np.zeros(1 << 22, bool)
     shared[packing.frequent >> np.uint64(42)] = True
@@ -205,7 +206,9 @@ def _pack(texts: pa.Table, packing: Packing, buckets: int) -> pa.Table:
     offset = (ends - lengths)[owner]
     return pa.table(
         {
-            "bucket": np.concatenate([_mixed(least[first]) % np.uint64(buckets), text[one] % buckets]).astype(np.int64),
+            "bucket": np.concatenate(
+                [(_mixed(least[first]) % np.uint64(buckets)).astype(np.int64), text[one] % buckets]
+            ),
             "doc_id": texts["doc_id"].take(pa.array(owner)),
             "text_key": texts["text_key"].take(pa.array(owner)),
             "start": begin - offset,
