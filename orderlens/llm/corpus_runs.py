@@ -36,8 +36,11 @@ URL_RULES = (
     Rule("block", "net", "/es/"),
     Rule("block", "net", "/fr/"),
 )
-#: Words in host names of sites that sell pills, bets or adult content.
-UNWANTED_HOST = r"(?:^|[.-])(?:adult|bets?|casino|gambling|pills?|poker|porn|sex|viagra|xxx)(?:[.-]|$)"
+#: Words in host names of sites that sell pills, bets or adult content, serve adverts or farm links.
+UNWANTED_HOST = (
+    r"(?:^|[.-])(?:ads?|adserver|adult|bets?|casino|doubleclick|gambling|linkfarm|pills?|poker|porn"
+    r"|sex|spam|tracker|viagra|xxx)(?:[.-]|$)"
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

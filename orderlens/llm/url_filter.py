@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from orderlens.session import saved
 
-#: The cascade travels to every executor; a list that needs more is refused.
+#: All filters of a cascade travel to every executor; a list that needs more is refused.
 MAX_CASCADE_BYTES = 256 << 20
 #: Share of the other keys that the first filter lets through, and later filters.
 FIRST_FALSE_SHARE, NEXT_FALSE_SHARE = 0.1, 0.5
@@ -84,11 +84,13 @@ def _in_filter(level: int, one: Filter, first: Column, second: Column) -> Column
     return contained(first, second)
 
 
-def _filter_of(keys: DataFrame, n: int, level: int, false_share: float) -> Filter:
+def _filter_of(keys: DataFrame, n: int, level: int, false_share: float, free_bytes: int) -> Filter:
     """A Bloom filter of ``keys`` (a, b): tasks turn keys into bits, which are merged by word."""
     words = math.ceil(n * -math.log(false_share) / math.log(2) ** 2 / 64) + 1
-    if 8 * words > MAX_CASCADE_BYTES:
-        raise ValueError(f"a filter of {n} keys exceeds {MAX_CASCADE_BYTES} bytes")
+    if 8 * words > free_bytes:
+        raise ValueError(
+            f"filter {level + 1} of {n} keys takes the cascade beyond {MAX_CASCADE_BYTES} bytes"
+        )
     hashes = max(1, round(-math.log2(false_share)))
 
     def bits(batches):
@@ -116,6 +118,7 @@ def build_cascade(keys: DataFrame) -> list[Filter]:
     ``keys`` must hold every key that will be looked up. The first filter holds the listed keys,
     the second the others that pass the first, the third the listed keys that pass the second,
     and so on until none passes wrongly. A key that occurs as listed and not listed is listed.
+    Raises ValueError if all filters together exceed ``MAX_CASCADE_BYTES``.
     """
     sides = saved(
         keys.where("key is not null")
@@ -128,7 +131,8 @@ def build_cascade(keys: DataFrame) -> list[Filter]:
     while n := held.count():
         level = len(cascade)
         share = NEXT_FALSE_SHARE if level else FIRST_FALSE_SHARE
-        one = _filter_of(held, n, level, share)
+        free_bytes = MAX_CASCADE_BYTES - sum(one.words.nbytes for one in cascade)
+        one = _filter_of(held, n, level, share, free_bytes)
         cascade.append(one)
         held, others = others.where(_in_filter(level, one, F.col("a"), F.col("b"))), held
         if level % 4 == 3:

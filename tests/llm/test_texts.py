@@ -105,6 +105,8 @@ def test_urls(spark):
         "https://b.net/es/2#top": ("b.net", "/es/2", "net/es/", "block"),
         "https://big-bets.org": ("big-bets.org", "", None, "block"),
         "https://b.org/": ("b.org", "/", None, "allow"),
+        "https://ads-1.b.org/x": ("ads-1.b.org", "/x", None, "block"),
+        "https://reads.org/x": ("reads.org", "/x", None, "allow"),
         "no address": ("", "", None, "allow"),
     }
     rows = [*enumerate(urls), (99, None)]
@@ -123,6 +125,17 @@ def test_cascade_is_exact_for_all_its_keys(spark):
     assert keys.where(url_filter.is_listed(F.col("key"), cascade) != F.col("listed")).count() == 0
 
 
+def test_a_cascade_beyond_its_limit_is_refused(spark, monkeypatch):
+    """The limit holds for all filters together: the first alone would fit."""
+    keys = spark.range(5000).select(F.col("id").cast("string").alias("key"), (F.col("id") % 2 == 0).alias("listed"))
+    sizes = [one.words.nbytes for one in url_filter.build_cascade(keys)]
+    monkeypatch.setattr(url_filter, "MAX_CASCADE_BYTES", sum(sizes))
+    assert len(url_filter.build_cascade(keys)) == len(sizes)
+    monkeypatch.setattr(url_filter, "MAX_CASCADE_BYTES", max(sizes) + 1)
+    with pytest.raises(ValueError, match="cascade"):
+        url_filter.build_cascade(keys)
+
+
 def test_language_model_scores(spark):
     texts = ["a b a b a b"] * 30 + ["A c", None, "", "new words"]
     docs = _docs(spark, texts)
