@@ -26,7 +26,7 @@ from orderlens.operators import (
     supply,
 )
 from orderlens.operators.cleaning import AUDIT_AS_OF
-from orderlens.plans import audit, load, publish
+from orderlens.plans import audit, load, order_sketches, publish
 from orderlens.session import output_root
 from orderlens.sources import SalesTables
 from orderlens.sources.tables import table_path
@@ -437,6 +437,13 @@ def weekly_reorder_alert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish.weekly_reorder_alert(spark, tables_dir, _job_dir(spark, "weekly_reorder_alert", tables_dir))
 
 
+def rolling_year_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = _job_dir(spark, "daily_order_sketches", tables_dir)
+    orders = SalesTables(spark, tables_dir).orders
+    sketches = order_sketches.write_daily_sketches(orders, out, "2000-01-01", AUDIT_AS_OF)
+    return order_sketches.rolling_year_customers(sketches)
+
+
 def analysis_report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish.analysis_report_run(spark, tables_dir, _job_dir(spark, "analysis_report_run", tables_dir))
 
