@@ -160,6 +160,7 @@ def analysis_reports(t: SalesTables, as_of: dt.datetime) -> dict[str, DataFrame]
         "vendor_delay_rank": supply.vendor_delay_rank(poh, v, pod),
         "vendor_lead_time_summary": supply.vendor_lead_time_summary(poh, v, pod),
         "vendor_fill_rate": supply.vendor_fill_rate(poh, v, pod),
+        "faster_vendors": supply.faster_vendors(poh, v, pod),
         "high_inventory_products": supply.high_inventory_products(p, inv),
         "inventory_forecast": forecast,
         "inventory_alert_summary": supply.inventory_alert_summary(lines, o, inv, as_of, forecast),

@@ -386,6 +386,10 @@ def same_person_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return people.same_person_groups(t.person)
 
 
+def faster_vendors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = SalesTables(spark, tables_dir)
+    return supply.faster_vendors(t.purchase_order_header, t.vendor, t.purchase_order_detail)
+
 def vendor_fill_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = SalesTables(spark, tables_dir)
     return supply.vendor_fill_rate(t.purchase_order_header, t.vendor, t.purchase_order_detail)

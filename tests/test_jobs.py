@@ -102,7 +102,7 @@ def test_report_run_matches_each_report_alone(spark, data_root, out):
 
     odd = os.path.join(data_root, "odd")
     summary = {r["report_name"]: r["row_count"] for r in publish.analysis_report_run(spark, odd, out).collect()}
-    assert len(summary) == 66
+    assert len(summary) == 67
     dated = set().union(*REPORTS_BY_DATE.values())
     for name, count in summary.items():
         if name in dated:
