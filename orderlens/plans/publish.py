@@ -182,6 +182,7 @@ def analysis_reports(t: SalesTables, as_of: dt.datetime) -> dict[str, DataFrame]
         "revenue_change_drivers": explain.revenue_change_drivers(o, terr, dt.datetime(as_of.year, 1, 1)),
         "salesperson_quota_attainment": sales.salesperson_quota_attainment(o, quotas, t.person),
         "customer_return_scores": forecasts.customer_return_scores(o, as_of),
+        "retention_gains": retention.retention_gains(o, as_of),
         "customer_survival_curves": retention.customer_survival_curves(o, as_of),
         "customer_product_offers": retention.customer_product_offers(o, lines, as_of),
         "order_line_purchase_margin": explain.order_line_purchase_margin(lines, o, poh, pod),

@@ -337,6 +337,10 @@ def customer_return_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecasts.customer_return_scores(t.orders)
 
 
+def retention_gains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = SalesTables(spark, tables_dir)
+    return retention.retention_gains(t.orders, AUDIT_AS_OF)
+
 def customer_survival_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = SalesTables(spark, tables_dir)
     return retention.customer_survival_curves(t.orders, AUDIT_AS_OF)

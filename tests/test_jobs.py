@@ -83,6 +83,7 @@ def test_weekly_alert_replaces_only_its_week(spark, data_root, out):
 REPORTS_BY_DATE = {
     "2024-01-01": {
         "overstock_return_list", "customer_survival_curves", "revenue_change_drivers", "product_reorder_points",
+        "retention_gains",
     },
     "2023-01-01": {"territory_revenue_forecast", "customer_return_scores", "customer_product_offers"},
 }
@@ -102,7 +103,7 @@ def test_report_run_matches_each_report_alone(spark, data_root, out):
 
     odd = os.path.join(data_root, "odd")
     summary = {r["report_name"]: r["row_count"] for r in publish.analysis_report_run(spark, odd, out).collect()}
-    assert len(summary) == 67
+    assert len(summary) == 68
     dated = set().union(*REPORTS_BY_DATE.values())
     for name, count in summary.items():
         if name in dated:
