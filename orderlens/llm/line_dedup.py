@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -18,6 +17,8 @@ from orderlens.session import saved
 PASSAGE_WORDS = 50
 #: Shorter chunks ("Of.", "To.") repeat by chance and stay.
 MIN_CHUNK_WORDS = 12
+#: Of the hashes by which passages that may be equal find each other.
+HASH_BITS = 63
 
 _MASK = (1 << 64) - 1
 
@@ -87,11 +88,20 @@ def passages(text: str) -> set[tuple[int, int]]:
     return spans
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    text = F.col("text").cast("string")
+    return docs.select(
+        F.col("doc_id").cast("bigint"), F.xxhash64(text).alias("text_key"), text.alias("text")
+    )
+
+
 def _passage_rows(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_key, start, end, digest) for all ``passages`` of every text.
+    """(doc_id, text_key, start, end, hash) for all ``passages`` of every text.
 
-    The digest is a cryptographic one of 128 bits, so equal digests mean equal bytes.
+    Equal passages have equal hashes; whether those with equal hashes are equal is for their bytes
+    to tell.
     """
+    mask = (1 << HASH_BITS) - 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -99,42 +109,71 @@ def _passage_rows(docs: DataFrame) -> DataFrame:
             for doc_id, key, text in zip(*map(pa.Array.to_pylist, batch.columns)):
                 lines = [line.encode() for line in (text or "").split("\n")]
                 for start, end in passages(text or ""):
-                    digest = hashlib.blake2b(b"\n".join(lines[start:end]), digest_size=16).digest()
-                    rows.append((doc_id, key, start, end, digest))
+                    value = xxhash.xxh64_intdigest(b"\n".join(lines[start:end])) & mask
+                    rows.append((doc_id, key, start, end, value))
             columns = zip(*rows) if rows else [[]] * 5
-            types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
+            types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(column, kind) for column, kind in zip(columns, types)],
-                ["doc_id", "text_key", "start", "end", "digest"],
+                ["doc_id", "text_key", "start", "end", "hash"],
             )
 
-    text = F.col("text").cast("string")
-    return docs.select(
-        F.col("doc_id").cast("bigint"), F.xxhash64(text).alias("text_key"), text.alias("text")
-    ).mapInArrow(run, "doc_id bigint, text_key bigint, start int, end int, digest binary")
+    return _texts(docs).mapInArrow(
+        run, "doc_id bigint, text_key bigint, start int, end int, hash bigint"
+    )
+
+
+@F.arrow_udf(T.ArrayType(T.StringType()))
+def _cut_out(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+    found = []
+    for text, start, end in zip(texts.to_pylist(), starts.to_pylist(), ends.to_pylist()):
+        lines = text.split("\n")
+        found.append(["\n".join(lines[a:b]) for a, b in zip(start, end)])
+    return pa.array(found, pa.list_(pa.string()))
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """(doc_id, text_key, start, end) of every passage whose bytes occur earlier in the corpus.
 
     Earlier means a smaller doc_id, then a smaller place; rows without an id come last. A passage
-    that overlaps its own first occurrence stays. Digests are aggregated before the shuffle: a
-    passage in every third document costs one row per task. They are stored before the join, so
-    that Spark can split such a passage there.
+    that overlaps its own first occurrence stays. Hashes find the passages that may be repeated;
+    these are cut out of their texts and compared byte by byte. Should different ones ever share a
+    hash, they stay. Passages are aggregated before the shuffle: one in every third document costs
+    one row per task. The result is stored before the join, so that Spark can split it there.
     """
+    rows = _passage_rows(docs)
+    hashes = saved(
+        rows.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
+    )
+    spans = saved(
+        rows.join(hashes, "hash")
+        .groupBy(F.col("doc_id").alias("span_id"), F.col("text_key").alias("span_key"))
+        .agg(F.collect_set(F.struct("start", "end", "hash")).alias("span"))
+    )
     last = F.lit((1 << 63) - 1)
     text = F.struct(F.coalesce("doc_id", last).alias("doc_id"), F.col("text_key"))
-    place = F.struct(text.alias("text"), F.col("start"))
-    rows = _passage_rows(docs)
+    same_text = F.col("doc_id").eqNullSafe(F.col("span_id")) & (F.col("text_key") == F.col("span_key"))
+    cut_out = _cut_out("text", "span.start", "span.end").alias("passage")
+    found = (
+        _texts(docs)
+        .join(spans, same_text)
+        .select("doc_id", "text_key", F.arrays_zip("span", cut_out).alias("found"))
+        .select("doc_id", "text_key", F.inline("found"))
+    )
     repeated = saved(
-        rows.groupBy("digest")
-        .agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
-        .where("n > 1")
-        .select("digest", "first")
+        found.groupBy("span.hash")
+        .agg(
+            F.min(F.struct(text.alias("text"), F.col("span.start"))).alias("first"),
+            F.min("passage").alias("low"),
+            F.max("passage").alias("high"),
+        )
+        .where("low = high")
+        .select("hash", "first")
     )
     apart = F.col("start") >= F.col("first.start") + F.col("end") - F.col("start")
     return (
-        rows.join(repeated, "digest")
+        spans.select(F.col("span_id").alias("doc_id"), F.col("span_key").alias("text_key"), F.inline("span"))
+        .join(repeated, "hash")
         .where((text != F.col("first.text")) | apart)
         .select("doc_id", "text_key", "start", "end")
     )
@@ -175,13 +214,12 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
         F.struct("*").alias("row"),
         F.col("doc_id").cast("bigint").alias("row_id"),
         F.xxhash64(text).alias("row_key"),
-        text.alias("row_text"),
     ).join(
         cuts,
         F.col("row_id").eqNullSafe(F.col("cut_id")) & (F.col("row_key") == F.col("cut_key")),
         "left",
     )
-    shortened = rows.select("row", _without("row_text", "cut.start", "cut.end").alias("kept"))
+    shortened = rows.select("row", _without(F.col("row.text").cast("string"), "cut.start", "cut.end").alias("kept"))
     return shortened.select(
         *[
             F.col("kept.text") if name == "text" else F.col("row").getField(name).alias(name)

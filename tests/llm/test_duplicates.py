@@ -169,6 +169,14 @@ def test_indented_and_aligned_lines_stay(spark):
     assert {r["doc_id"]: r["text"] for r in out} == {r[0]: r[1] for r in rows}
 
 
+def test_passages_are_compared_by_their_bytes(spark, monkeypatch):
+    """An equal hash alone never cuts a passage."""
+    monkeypatch.setattr(line_dedup, "HASH_BITS", 0)
+    rows = [(i, f"start {i}\n" + " ".join(f"{i}.{k}" for k in range(60)), "x", 1) for i in range(6)]
+    out = line_dedup.without_repeated_passages(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r["doc_id"]: r["text"] for r in out} == {r[0]: r[1] for r in rows}
+
+
 def test_a_node_with_very_many_links_is_split(spark):
     """The join that follows the smallest neighbours is split where one node has most links."""
     low = {
