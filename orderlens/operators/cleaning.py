@@ -500,17 +500,19 @@ def sales_fact(lines: DataFrame, orders: DataFrame, product: DataFrame) -> DataF
 
     One product can hold a large share of all lines, so the lines of each product are spread over
     ``PRODUCT_PARTS`` join keys by their order; the far smaller catalogue is repeated for each.
+    Both joins hash the smaller side, whose ids are unique, so no task sorts its lines in memory.
     """
     names = product.select(
         "product_id",
         F.col("name").alias("cleaned_product_name"),
         F.explode(F.sequence(F.lit(0), F.lit(PRODUCT_PARTS - 1))).alias("_part"),
     )
+    headers = orders.select("sales_order_id", "order_date", "customer_id", "freight")
     return (
         lines.select("sales_order_id", "product_id", "line_total")
-        .join(orders.select("sales_order_id", "order_date", "customer_id", "freight"), "sales_order_id")
+        .join(headers.hint("shuffle_hash"), "sales_order_id")
         .withColumn("_part", F.pmod(F.hash("sales_order_id"), F.lit(PRODUCT_PARTS)))
-        .join(names, ["product_id", "_part"])
+        .join(names.hint("shuffle_hash"), ["product_id", "_part"])
         .select(
             "sales_order_id",
             "order_date",
