@@ -27,3 +27,11 @@ def _sorts_lines(df) -> bool:
 def test_sales_fact_sorts_no_lines(spark, sf001, no_broadcast):
     t = SalesTables(spark, sf001)
     assert not _sorts_lines(cleaning.sales_fact(t.lines, t.orders, t.product))
+
+
+def test_cleaned_sales_fact_sorts_no_lines(spark, sf001, no_broadcast):
+    t = SalesTables(spark, sf001)
+    fact = cleaning.cleaned_sales_fact(
+        t.lines, t.orders, t.product, t.sales_customer, t.person, t.store, "2024-01-01"
+    )
+    assert not _sorts_lines(fact)
