@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from orderlens.operators import cleaning
+from orderlens.plans import publish
 from orderlens.sources import SalesTables
 
 
@@ -35,3 +36,8 @@ def test_cleaned_sales_fact_sorts_no_lines(spark, sf001, no_broadcast):
         t.lines, t.orders, t.product, t.sales_customer, t.person, t.store, "2024-01-01"
     )
     assert not _sorts_lines(fact)
+
+
+def test_published_sales_fact_sorts_no_lines(spark, sf001, no_broadcast):
+    publish.register_cleaned_views(spark, sf001)
+    assert not _sorts_lines(spark.table("sales_fact"))
