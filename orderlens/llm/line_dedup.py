@@ -7,7 +7,7 @@ from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,6 +20,9 @@ MIN_CHUNK_WORDS = 12
 #: Of the hashes by which passages that may be equal find each other.
 HASH_BITS = 63
 
+#: Bits that tell which texts cannot hold a repeated passage: 8 MB, whatever the corpus.
+SIEVE_BITS = 1 << 26
+
 _MASK = (1 << 64) - 1
 
 
@@ -132,6 +135,28 @@ def _cut_out(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
     return pa.array(found, pa.list_(pa.string()))
 
 
+def texts_of(texts: DataFrame, spans: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose text_key is a span_key of ``spans``, and a few others.
+
+    Keys are looked up in a bitmap of fixed size, so that most texts without such a span need not
+    be moved to find that out. Different keys can share a bit; none of ``spans`` is missed.
+    """
+
+    def slot(key: str) -> Column:
+        return F.pmod(F.col(key), F.lit(SIEVE_BITS))
+
+    sieve = spans.groupBy(F.bitmap_bucket_number(slot("span_key")).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot("span_key"))).alias("bitmap")
+    )
+    place = F.bitmap_bit_position(slot("text_key"))
+    byte = F.conv(F.hex(F.substring("bitmap", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10)
+    return (
+        texts.join(F.broadcast(sieve), F.bitmap_bucket_number(slot("text_key")) == F.col("bucket"))
+        .where(F.getbit(byte.cast("int"), (place % 8).cast("int")) == 1)
+        .select(*texts.columns)
+    )
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """(doc_id, text_key, start, end) of every passage whose bytes occur earlier in the corpus.
 
@@ -155,7 +180,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     same_text = F.col("doc_id").eqNullSafe(F.col("span_id")) & (F.col("text_key") == F.col("span_key"))
     cut_out = _cut_out("text", "span.start", "span.end").alias("passage")
     found = (
-        _texts(docs)
+        texts_of(_texts(docs), spans)
         .join(spans, same_text)
         .select("doc_id", "text_key", F.arrays_zip("span", cut_out).alias("found"))
         .select("doc_id", "text_key", F.inline("found"))

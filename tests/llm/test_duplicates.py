@@ -177,6 +177,14 @@ def test_passages_are_compared_by_their_bytes(spark, monkeypatch):
     assert {r["doc_id"]: r["text"] for r in out} == {r[0]: r[1] for r in rows}
 
 
+def test_texts_without_repeated_passages_are_not_moved(spark):
+    texts = spark.range(20_000).selectExpr("id as doc_id", "xxhash64(id) as text_key", "'x' as text")
+    spans = texts.where("doc_id % 100 = 7").selectExpr("doc_id as span_id", "text_key as span_key")
+    moved = {r.doc_id for r in line_dedup.texts_of(texts, spans).collect()}
+    assert moved >= set(range(7, 20_000, 100))
+    assert len(moved) < 220
+
+
 def test_a_node_with_very_many_links_is_split(spark):
     """The join that follows the smallest neighbours is split where one node has most links."""
     low = {
