@@ -11,11 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.grouping import name_keys
+from orderlens.functions.grouping import dealt, name_keys
 from orderlens.functions.numeric import dec, div_round, duck_div_round, half_up
 from orderlens.functions.totals import with_scalars
 from orderlens.operators.ranking import with_dense_rank, with_small_dense_rank
 
+#: Order lines that one task holds, or whose pairs of products it holds.
+LINES_PER_PART = 200_000
+
 
 def line_totals_by_product(lines: DataFrame) -> DataFrame:
     """product_id, summed quantity and exact line revenue, over every detail row."""
@@ -424,18 +427,24 @@ def products_bought_together(lines: DataFrame, min_orders: int = 10) -> DataFram
 
     Repeated rows, later versions and quantities do not matter. Products in fewer orders than
     that cannot form such a pair and are dropped before orders are joined with themselves. A lift
-    above 1 means more often together than by chance.
+    above 1 means more often together than by chance. Orders and pairs are dealt into parts whose
+    number grows with the lines, which keeps the memory of a task.
     """
-    held = lines.select("sales_order_id", "product_id").distinct()
+    held = dealt(lines.select("sales_order_id", "product_id"), lines, LINES_PER_PART, "sales_order_id").distinct()
     orders_of = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders")).where(
         F.col("orders") >= min_orders
     )
-    common = held.join(orders_of.select("product_id"), "product_id", "left_semi")
+    common = dealt(
+        held.join(orders_of.select("product_id").hint("shuffle_hash"), "product_id", "left_semi"),
+        lines,
+        LINES_PER_PART,
+        "sales_order_id",
+    )
     a = common.select("sales_order_id", F.col("product_id").alias("product_a"))
     b = common.select("sales_order_id", F.col("product_id").alias("product_b"))
+    both = a.join(b, "sales_order_id").where("product_a < product_b").select("product_a", "product_b")
     pairs = (
-        a.join(b, "sales_order_id")
-        .where("product_a < product_b")
+        dealt(both, lines, LINES_PER_PART, "product_a", "product_b")
         .groupBy("product_a", "product_b")
         .agg(F.count(F.lit(1)).alias("order_count"))
         .where(F.col("order_count") >= min_orders)

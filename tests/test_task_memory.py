@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
+
 from orderlens import runs
-from orderlens.operators import retention
+from orderlens.operators import products, retention
 from orderlens.sources import SalesTables
 
 
@@ -20,3 +22,9 @@ def _ask(monkeypatch, module, name: str, rows: int) -> None:
 def test_next_order_products_deals_customers_and_pairs(spark, sf001, monkeypatch):
     _ask(monkeypatch, retention, "ORDERS_PER_PART", SalesTables(spark, sf001).orders.count())
     assert _parts(runs.next_order_products(spark, sf001)) >= 2
+
+
+@pytest.mark.parametrize("report", ["products_bought_together"])
+def test_reports_deal_orders_and_their_sums(spark, sf001, monkeypatch, report):
+    _ask(monkeypatch, products, "LINES_PER_PART", SalesTables(spark, sf001).lines.count())
+    assert _parts(getattr(runs, report)(spark, sf001)) >= 2
