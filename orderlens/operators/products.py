@@ -366,14 +366,21 @@ def revenue_by_category_month(
 
     Lines are summed per (order, product), mapped to their category and summed per
     (order, category) - one row per order and category - before meeting the order header, so
-    the distinct order count becomes a plain row count.
+    the distinct order count becomes a plain row count. Both sums are made in parts whose number
+    grows with the lines, which keeps the memory of a task.
     """
     cats = subcategory.select("product_subcategory_id", "category_name")
-    per_order_category = (
-        lines.groupBy("sales_order_id", "product_id")
+    sold = lines.select("sales_order_id", "product_id", "line_total", "order_qty")
+    by_product = (
+        dealt(sold, lines, LINES_PER_PART, "sales_order_id", "product_id")
+        .groupBy("sales_order_id", "product_id")
         .agg(F.sum("line_total").alias("revenue"), F.sum("order_qty").alias("qty"))
         .join(product.select("product_id", "product_subcategory_id"), "product_id")
         .join(F.broadcast(cats), "product_subcategory_id")
+        .select("sales_order_id", "category_name", "revenue", "qty")
+    )
+    per_order_category = (
+        dealt(by_product, lines, LINES_PER_PART, "sales_order_id")
         .groupBy("sales_order_id", "category_name")
         .agg(F.sum("revenue").alias("revenue"), F.sum("qty").alias("qty"))
     )

@@ -24,7 +24,7 @@ def test_next_order_products_deals_customers_and_pairs(spark, sf001, monkeypatch
     assert _parts(runs.next_order_products(spark, sf001)) >= 2
 
 
-@pytest.mark.parametrize("report", ["products_bought_together"])
+@pytest.mark.parametrize("report", ["products_bought_together", "revenue_by_category_month"])
 def test_reports_deal_orders_and_their_sums(spark, sf001, monkeypatch, report):
     _ask(monkeypatch, products, "LINES_PER_PART", SalesTables(spark, sf001).lines.count())
     assert _parts(getattr(runs, report)(spark, sf001)) >= 2
