@@ -114,6 +114,17 @@ def test_report_run_matches_each_report_alone(spark, data_root, out):
         assert count == len(alone), name
 
 
+def test_report_run_finds_the_current_lines_once(spark, data_root):
+    """Reports on current lines read the stored ones instead of looking for the latest versions again."""
+    t = SalesTables(spark, os.path.join(data_root, "sf0.001"))
+    reports = publish.analysis_reports(t, dt.datetime(2024, 1, 1))
+    for name in (
+        "order_total_reconciliation", "product_reorder_points", "order_line_purchase_margin",
+        "discount_effect_by_category", "outlier_order_review",
+    ):
+        assert "_version" not in reports[name]._jdf.queryExecution().optimizedPlan().toString(), name
+
+
 def test_cleaned_views_are_queryable_by_name(spark, data_root):
     odd = os.path.join(data_root, "odd")
     names = publish.register_cleaned_views(spark, odd)
