@@ -24,6 +24,11 @@ WINDOW_WORDS, MINIMISER_WORDS = 35, 2
 SAMPLE_TEXTS = 10_000
 #: A sequence in so many texts of the sample is frequent.
 FREQUENT_TEXTS = 20
+#: Words hashed together to tell whether a window can repeat. Most sequences of so many words
+#: that occur twice lie in a longer one that does.
+SIEVE_WORDS = 12
+#: Bits that tell which windows cannot repeat: 16 MB, whatever the corpus.
+SIEVE_BITS = 1 << 27
 #: Frequent words travel as two bytes; this number stands for a word that is spelled out.
 SPELLED = (1 << 16) - 1
 #: Characters of text that are packed at once, and that one bucket counts.
@@ -62,14 +67,24 @@ def _hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def _sequences(hashes: np.ndarray) -> np.ndarray:
-    """A hash of the words from each place on, as many as make a minimiser."""
-    out = hashes[: len(hashes) - MINIMISER_WORDS + 1].copy()
-    for i in range(1, MINIMISER_WORDS):
+def _sequences(hashes: np.ndarray, words: int = MINIMISER_WORDS) -> np.ndarray:
+    """A hash of the ``words`` words from each place on."""
+    out = hashes[: len(hashes) - words + 1].copy()
+    for i in range(1, words):
         out = out * _STEP + hashes[i : i + len(out)]
     return _mixed(out)
 
 
+def _least(values: np.ndarray, size: int) -> np.ndarray:
+    """The least of the ``size`` values from each place on."""
+    reach = 1
+    while reach < size:
+        step = min(reach, size - reach)
+        values = np.minimum(values[:-step], values[step:])
+        reach += step
+    return values
+
+
 def fit_packing(docs: DataFrame) -> Packing:
     """The most frequent words and the frequent sequences in a sample of ``docs`` (doc_id, text)."""
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
@@ -104,6 +119,81 @@ def fit_packing(docs: DataFrame) -> Packing:
     return Packing(words["word"].to_pylist(), frequent["sequence"].to_numpy().view(np.uint64))
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of ``batches`` (text, ...) in tables of about ``CHARS_AT_ONCE`` characters."""
+    for batch in batches:
+        sizes = np.array([len(t.as_py() or "") for t in batch.column("text")])
+        part = np.cumsum(sizes) // CHARS_AT_ONCE
+        bounds = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(sizes)]
+        for a, b in zip(bounds, bounds[1:]):
+            if a < b:
+                yield pa.table(batch[a:b])
+
+
+def _split(texts: pa.Table) -> tuple[list[list[bytes]], np.ndarray, np.ndarray, np.ndarray]:
+    """The words of each text, the end and the text of every word, and where windows start."""
+    words = [(text.as_py() or "").encode().split() for text in texts["text"]]
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    ends = np.cumsum(lengths)
+    text = np.repeat(np.arange(len(words)), lengths)
+    return words, ends, text, np.flatnonzero(np.arange(len(text)) + WINDOW_WORDS <= ends[text])
+
+
+def _window_marks(hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The mark of each window at ``starts``, and the marks at all places that gave one.
+
+    A window's mark is the least hash of ``SIEVE_WORDS`` words within it. Equal windows have equal
+    marks, at places of their own even where the windows overlap.
+    """
+    if not len(starts):
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+    size = WINDOW_WORDS - SIEVE_WORDS + 1
+    sequences = _sequences(hashes, SIEVE_WORDS)
+    marks = _least(sequences, size)[starts]
+    around = np.zeros(len(sequences) + size - 1, np.uint64)
+    around[starts + size - 1] = marks
+    greatest = ~_least(~around, size)
+    return marks, sequences[sequences == greatest]
+
+
+def fit_sieve(docs: DataFrame) -> np.ndarray:
+    """A bitmap of the marks that occur more than once in ``docs`` (text, ...).
+
+    A window whose mark is not in it occurs once. Different marks can share a bit, so a window
+    whose mark is in it may still occur once.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in _parts(batches):
+            words, _, _, starts = _split(texts)
+            _, marks = _window_marks(_hashes(list(chain.from_iterable(words))), starts)
+            marks, n = np.unique(marks, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(marks.view(np.int64)), pa.array(n)], ["mark", "n"])
+
+    # The bitmap functions count from 1.
+    slot = F.pmod("mark", F.lit(SIEVE_BITS)) + 1
+    bitmaps = (
+        docs.select("text")
+        .mapInArrow(count, "mark bigint, n bigint")
+        .groupBy("mark")
+        .agg(F.sum("n").alias("n"))
+        .where("n > 1")
+        .groupBy(F.bitmap_bucket_number(slot).alias("bucket"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bitmap"))
+        .toArrow()
+    )
+    sieve = np.zeros(SIEVE_BITS // 8, np.uint8)
+    for bucket, bitmap in zip(bitmaps["bucket"].to_pylist(), bitmaps["bitmap"]):
+        part = np.frombuffer(bitmap.as_buffer(), np.uint8)
+        sieve[(bucket - 1) * len(part) : bucket * len(part)] = part
+    return sieve
+
+
+def _in_sieve(marks: np.ndarray, sieve: np.ndarray) -> np.ndarray:
+    slot = (marks % np.uint64(8 * len(sieve))).astype(np.int64)
+    return (sieve[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
+
+
 def _repeats(ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For the windows of ``ids`` at ``starts``: which occur more than once, and which of these
     are not the first of their kind.
@@ -154,35 +244,30 @@ def _spans(places: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return _runs(np.append(False, next_to)[: len(places)])
 
 
-def _pack(texts: pa.Table, packing: Packing, buckets: int) -> pa.Table:
+def _pack(texts: pa.Table, packing: Packing, sieve: np.ndarray, buckets: int) -> pa.Table:
     """Packed strings of windows that share a minimiser, and spans that repeat within the texts.
 
-    Of equal windows within these texts only the first travels, so a passage in every third
-    document costs its bucket a few rows. Sequences that many texts share become minimisers only
-    where a window has no other; windows at the edges of such a passage spread over buckets.
+    Windows that the sieve tells to occur once do not travel. Of equal windows within these texts
+    only the first does, so a passage in every third document costs its bucket a few rows.
+    Sequences that many texts share become minimisers only where a window has no other; windows at
+    the edges of such a passage spread over buckets.
     """
     numbers = _Numbers({word: i for i, word in enumerate(packing.words)})
-    words = [(text.as_py() or "").encode().split() for text in texts["text"]]
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
-    flat = chain.from_iterable(words)
-    ids = np.fromiter(map(numbers.__getitem__, flat), np.int64, lengths.sum())
-    ends = np.cumsum(lengths)
-    text = np.repeat(np.arange(len(words)), lengths)
-    starts = np.flatnonzero(np.arange(len(ids)) + WINDOW_WORDS <= ends[text])
-    repeated, later = _repeats(ids, starts)
+    words, ends, text, starts = _split(texts)
+    ids = np.fromiter(map(numbers.__getitem__, chain.from_iterable(words)), np.int64, len(text))
 
     unused = np.zeros(SPELLED + 1 - len(packing.words), np.uint64)
     by_number = np.concatenate([_hashes(packing.words), unused, _hashes(numbers.others)])
-    least = _sequences(by_number[ids]) if len(starts) else np.zeros(0, np.uint64)
+    hashes = by_number[ids]
+    starts = starts[_in_sieve(_window_marks(hashes, starts)[0], sieve)]
+    repeated, later = _repeats(ids, starts)
+
+    least = _sequences(hashes) if len(starts) else np.zeros(0, np.uint64)
     shared = np.zeros(1 << 22, bool)
     shared[packing.frequent >> np.uint64(42)] = True
     top = np.uint64(1 << 63)
     least = np.where(shared[least >> np.uint64(42)], least | top, least & ~top)
-    reach, size = 1, WINDOW_WORDS - MINIMISER_WORDS + 1
-    while reach < size:
-        step = min(reach, size - reach)
-        least = np.minimum(least[:-step], least[step:])
-        reach += step
+    least = _least(least, WINDOW_WORDS - MINIMISER_WORDS + 1)
 
     kept = starts[~later]
     next_to = (kept[1:] == kept[:-1] + 1) & (text[kept[1:]] == text[kept[:-1]])
@@ -203,7 +288,7 @@ def _pack(texts: pa.Table, packing: Packing, buckets: int) -> pa.Table:
     one, end = found[one], found[end] + WINDOW_WORDS
     begin = np.concatenate([first, one])
     owner = text[begin]
-    offset = (ends - lengths)[owner]
+    offset = np.append(0, ends)[owner]
     return pa.table(
         {
             "bucket": np.concatenate(
@@ -265,15 +350,11 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("bigint"), F.hash(text).alias("text_key"), text.alias("text"))
     chars = rows.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = math.ceil((chars + 1) / CHARS_PER_BUCKET)
+    sieve = docs.sparkSession.sparkContext.broadcast(fit_sieve(rows))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = np.array([len(t.as_py() or "") for t in batch.column("text")])
-            part = np.cumsum(sizes) // CHARS_AT_ONCE
-            bounds = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(sizes)]
-            for a, b in zip(bounds, bounds[1:]):
-                if a < b:
-                    yield from _pack(pa.table(batch[a:b]), packing, buckets).to_batches()
+        for texts in _parts(batches):
+            yield from _pack(texts, packing, sieve.value, buckets).to_batches()
 
     return (
         rows.mapInArrow(

@@ -65,3 +65,16 @@ def test_windows_with_equal_hashes_are_told_apart(monkeypatch):
     repeated, later = substring_dedup._repeats(ids, np.arange(4) * 35)
     assert repeated.tolist() == [True, False, True, False]
     assert later.tolist() == [False, False, True, False]
+
+
+def test_windows_that_occur_once_are_not_moved(spark, monkeypatch):
+    columns = ["doc_id", "text_key", "start", "length"]
+    monkeypatch.setattr(substring_dedup, "_count", lambda moved: moved.select(columns))
+    shared = [f"shared{i}" for i in range(40)]
+    texts = [[f"own{i}x{j}" for j in range(200)] for i in range(40)]
+    for i in (3, 30):
+        texts[i][100:100] = shared
+    docs = spark.createDataFrame([(i, " ".join(w), "x", 1) for i, w in enumerate(texts)], DOCS)
+    moved = substring_dedup.repeated_spans(docs.repartition(5)).collect()
+    assert {r["doc_id"] for r in moved} == {3, 30}
+    assert all(100 - 35 < r["start"] and r["start"] + r["length"] < 140 + 35 for r in moved)
