@@ -85,3 +85,15 @@ def test_current_lines_are_found_once(spark, sf001):
     """Looking for the latest versions moves all lines, so the days to price do not ask for it again."""
     plan = runs.order_line_purchase_margin(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("AS _version") == 1
+
+
+def test_days_without_purchases_carry_only_a_price(spark):
+    """Nearly all days are like this, so they hold no list of purchases."""
+    days = spark.sql("SELECT 7L AS product_id, explode(array(date'2022-01-31', date'2022-02-03')) AS day")
+    purchases = spark.sql(
+        "SELECT 7L AS product_id, struct(timestamp_ntz'2022-02-01 08:00' AS at, 2.5 AS unit_price) AS price"
+    )
+    rows = explain.purchase_prices_by_day(days, purchases).orderBy("day").collect()
+    assert [(r["earlier_price"], r["today"] and len(r["today"])) for r in rows] == [
+        (None, None), (None, 1), (Decimal("2.5"), None)
+    ]
